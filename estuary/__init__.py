@@ -8,3 +8,11 @@ inside tasks only where no built-in expression exists.
 """
 
 __version__ = "0.1.0"
+
+import sys
+
+from pyspark import cloudpickle
+
+# Functions of this package that run inside tasks (pandas UDFs, grouped maps)
+# travel with the task by value, so executors need no copy of the package.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])
