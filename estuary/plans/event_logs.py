@@ -26,6 +26,7 @@ from estuary.sources.event_logs import (
     good_events,
     parse_events,
     read_log_files,
+    rebase_paths,
     task_ends,
 )
 
@@ -427,15 +428,18 @@ def task_rows(lines: DataFrame) -> DataFrame:
     return task_ends(lines).select(*TASK_TABLE_COLUMNS)
 
 
-def update_task_table(spark: SparkSession, log_root: str | list[str], table: str) -> DataFrame:
+def update_task_table(spark: SparkSession, log_root: str, table: str, *, canonical_root: str | None = None) -> DataFrame:
     """Add the task-end lines of new or grown log files to `table`; create it on first use.
 
     Each file's stored high-water line number (one small row per file) is
     joined to the freshly read lines, so only lines past it are parsed and
     appended. Files only grow at the end, so nothing is stored twice however
     often the job runs, including after a stop: an append commits as one job.
+    With `canonical_root`, paths are stored as `rebase_paths` reports them.
     """
     lines = read_log_files(spark, log_root)
+    if canonical_root is not None:
+        lines = rebase_paths(lines, log_root, canonical_root)
     if not tables.table_exists(spark, table):
         return tables.create_table(task_rows(lines), table, location=fresh_path(spark, "task-table"))
     stored = spark.table(table).groupBy("file_path").agg(F.max("line_no").alias("stored_to"))

@@ -564,6 +564,29 @@ REGISTRY_STATE_PARTITIONED_WRITE_SQL = "SELECT UF, count(*) AS rows FROM establi
 # ---------------------------------------------------------------- stored table
 
 
+def csv_to_table(spark: SparkSession, path: str | list[str], table: str = "raw.establishments") -> DataFrame:
+    """Load registry text files (plain or gzip) into the new table `table`.
+
+    Fields bind by position to the 30 text columns. Fails, changing nothing,
+    when the table already exists.
+    """
+    if tables.table_exists(spark, table):
+        raise tables.TableExistsError(f"table {table} already exists")
+    return tables.create_table(read_registry_file(spark, path), table, location=fresh_path(spark, "establishments"))
+
+
+def headerless_infer_load(spark: SparkSession, path: str | list[str], table: str = "raw.estab") -> DataFrame:
+    """Load registry text with positional names (_c0.._c29) and inferred types.
+
+    Inference reads the input twice and turns codes such as '007' into numbers;
+    `csv_to_table` is the lossless load. Fails if the table exists.
+    """
+    if tables.table_exists(spark, table):
+        raise tables.TableExistsError(f"table {table} already exists")
+    df = read_delimited(spark, path, infer=True, sep=";", quote='"', escape='"')
+    return tables.create_table(df, table, location=fresh_path(spark, "estab-inferred"))
+
+
 def store_registry(df: DataFrame, table: str = "raw.establishments") -> DataFrame:
     """Create the registry table from rows bound to the 30-column text schema."""
     spark = df.sparkSession

@@ -40,7 +40,9 @@ def shared_root(spark: SparkSession) -> str:
         except Exception:  # Connect sessions have no SparkContext
             root = None
     if not root:
-        raise RuntimeError("spark.checkpoint.dir is not set; point it at a shared folder")
+        # Without a checkpoint folder, use the warehouse: the other location
+        # every executor shares, and where catalog tables already live.
+        root = spark.conf.get("spark.sql.warehouse.dir") + "/_estuary_scratch"
     return root.rstrip("/")
 
 

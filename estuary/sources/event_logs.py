@@ -27,10 +27,6 @@ _S = T.StringType()
 _B = T.BooleanType()
 
 
-def _struct(**fields: T.DataType) -> T.StructType:
-    return T.StructType([T.StructField(k.replace("_", " "), v, True) for k, v in fields.items()])
-
-
 _STAGE_INFO = T.StructType(
     [
         T.StructField("Stage ID", _L),
@@ -175,3 +171,15 @@ def read_log_files(spark: SparkSession, root: str | list[str], *, with_line_numb
     numbered = raw.join(splits, ["file_path", "block_start"])
     line_no = F.col("row_id") - F.col("first_id") + F.col("lines_before") + F.lit(1)
     return numbered.select("file_path", line_no.cast("bigint").alias("line_no"), "line")
+
+
+def rebase_paths(lines: DataFrame, read_root: str, canonical_root: str) -> DataFrame:
+    """Report file paths under `canonical_root` instead of the folder they were read from.
+
+    For logs copied out of their original store: a file read as
+    `<read_root>/job-history/x` is reported as `<canonical_root>job-history/x`.
+    """
+    root = read_root.split(":", 1)[1] if read_root.startswith("file:") else read_root
+    root = "/" + root.lstrip("/")
+    pattern = r"^.*?\Q" + root.rstrip("/") + r"\E/?"
+    return lines.withColumn("file_path", F.regexp_replace("file_path", pattern, canonical_root))
