@@ -5,6 +5,23 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 
+def spread(df: DataFrame) -> DataFrame:
+    """Spread an input that scans as fewer splits than the cluster has cores.
+
+    A small table stored as one Parquet row group scans as a single task, and
+    every per-row step before the first shuffle (JSON parsing, regular
+    expressions) would run on one core. Such inputs are dealt round-robin to
+    all cores first. Large inputs already scan as many splits and pass
+    through untouched, so this never adds a shuffle at scale.
+    """
+    try:
+        splits = df.rdd.getNumPartitions()
+        cores = df.sparkSession.sparkContext.defaultParallelism
+    except Exception:  # sessions without an RDD API (Spark Connect) keep the scan as is
+        return df
+    return df.repartition(cores) if splits < cores else df
+
+
 def load(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """The Parquet table `name` stored in the folder `data_dir`."""
-    return spark.read.parquet(f"{data_dir.rstrip('/')}/{name}.parquet")
+    return spread(spark.read.parquet(f"{data_dir.rstrip('/')}/{name}.parquet"))

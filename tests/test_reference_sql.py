@@ -1,0 +1,30 @@
+"""Each job that reads the Parquet tables, against the DuckDB query stating its result."""
+
+import os
+
+import pytest
+
+from estuary.plans import event_logs, listings, products, registry, typed_rows
+from tests.support import assert_same
+
+MODULES = [event_logs, listings, products, registry, typed_rows]
+
+CASES = []
+for module in MODULES:
+    for attr in dir(module):
+        if not attr.endswith("_SQL"):
+            continue
+        job = getattr(module, attr[: -len("_SQL")].lower(), None)
+        if job is not None:
+            CASES.append(pytest.param(job, getattr(module, attr), id=attr[: -len("_SQL")].lower()))
+
+
+def test_every_module_has_cases():
+    assert len(CASES) >= 50
+
+
+@pytest.mark.parametrize("folder", ["sf0.01", "odd"])
+@pytest.mark.parametrize("job,sql", CASES)
+def test_job_matches_sql(spark, job, sql, folder):
+    data_dir = os.path.join(os.environ["TEST_DATA_DIR"], folder)
+    assert_same(job(spark, data_dir), data_dir, sql)
