@@ -649,6 +649,11 @@ def registry_table_schema(spark: SparkSession, data_dir: str) -> DataFrame:
     return tables.table_schema(spark, name)
 
 
+REGISTRY_TABLE_SCHEMA_SQL = "SELECT * FROM (VALUES {}) AS t(position, column_name, data_type, nullable)".format(
+    ", ".join(f"({i + 1}::INTEGER, '{c}', 'string', true)" for i, c in enumerate(REGISTRY_COLUMNS))
+)
+
+
 def append_release(spark: SparkSession, table: str, release: DataFrame) -> DataFrame:
     """Append a further registry release to the stored, backfilled table.
 
