@@ -250,7 +250,7 @@ WHERE coalesce(CASE WHEN json_valid(line) THEN json_type(line::JSON) END, '') <>
 
 def job_durations(lines: DataFrame) -> DataFrame:
     """Per (app, job) with a start event: submission, completion, duration, stages, result."""
-    ev = good_events(lines)
+    ev = good_events(lines, [JOB_START, JOB_END])
     starts = (
         ev.where(F.col("ev.Event") == JOB_START)
         .groupBy("app_id", F.col("ev.`Job ID`").alias("job_id"))
@@ -344,7 +344,7 @@ def stage_critical_path(lines: DataFrame) -> DataFrame:
     DataFrame API; only the per-job graph walk, a topological longest-path
     pass, runs in pandas, one job (a few hundred stages at most) per call.
     """
-    ev = good_events(lines)
+    ev = good_events(lines, [JOB_START, STAGE_SUBMITTED, STAGE_COMPLETED])
     jobs = ev.where(F.col("ev.Event") == JOB_START).select(
         "app_id", F.col("ev.`Job ID`").alias("job_id"), F.explode_outer("ev.`Stage IDs`").alias("stage_id")
     ).dropDuplicates(["app_id", "job_id", "stage_id"])

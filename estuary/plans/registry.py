@@ -540,17 +540,27 @@ FROM establishments
 """
 
 
-def partitioned_write_counts(df: DataFrame, path: str) -> DataFrame:
+# Salt values per state for the partitioned write: enough to cut the largest
+# state into many similar ranges, few enough to sample cheaply.
+WRITE_SALTS = 4096
+
+
+def partitioned_write_counts(df: DataFrame, path: str, partitions: int | None = None) -> DataFrame:
     """Write rows partitioned by state folder, replacing `path`, then count each partition read back.
 
-    No shuffle precedes the write: each task writes its own rows into the
-    state folders, so the state holding a third of the rows is spread over
-    every task instead of landing on one. The read-back passes the schema so
-    folder values stay text (no '01' -> 1 inference); the NULL state reads
-    back from Spark's default-partition folder as NULL.
+    Rows are range-partitioned on (state, salt) first: each task then holds a
+    contiguous run of one or two states and writes one file per state it
+    holds, so files stay few and large, while the salt lets the state with a
+    third of all rows spread over many tasks instead of one. The read-back
+    passes the schema so folder values stay text ('01' is not read as 1); the
+    NULL state reads back from Spark's default-partition folder as NULL.
     """
-    df.select(*REGISTRY_COLUMNS).write.mode("overwrite").partitionBy("UF").parquet(path)
-    back = df.sparkSession.read.schema(REGISTRY_SCHEMA).parquet(path)
+    spark = df.sparkSession
+    n = partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
+    salt = F.pmod(F.xxhash64(*[F.col(c) for c in REGISTRY_COLUMNS]), F.lit(WRITE_SALTS))
+    laid_out = df.select(*REGISTRY_COLUMNS).withColumn("_salt", salt).repartitionByRange(n, "UF", "_salt").drop("_salt")
+    laid_out.write.mode("overwrite").partitionBy("UF").parquet(path)
+    back = spark.read.schema(REGISTRY_SCHEMA).parquet(path)
     return back.groupBy("UF").agg(F.count(F.lit(1)).alias("rows"))
 
 
@@ -605,7 +615,7 @@ def registry_state_rows(spark: SparkSession, data_dir: str, state: str = "RS") -
     """Store the registry as raw.establishments, then list one state's rows from it."""
     name = tables.free_table_name(spark, "raw.establishments")
     store_registry(establishments(spark, data_dir), name)
-    return state_rows(spark, name, state, show=False)
+    return state_rows(spark, name, state)
 
 
 REGISTRY_STATE_ROWS_SQL = "SELECT * FROM establishments WHERE UF = 'RS'"

@@ -114,13 +114,27 @@ def parse_events(lines: DataFrame) -> DataFrame:
     return lines.withColumns({"app_id": app_id_of("file_path"), "ok": ok}).withColumn("ev", ev)
 
 
-def good_events(lines: DataFrame) -> DataFrame:
-    return parse_events(lines).where(F.col("ok"))
+def good_events(lines: DataFrame, kinds: list[str] | None = None) -> DataFrame:
+    """Parsable events; with `kinds`, only events whose Event is one of them.
+
+    Spark's event logging writes the event name as plain text, so a line of
+    one of `kinds` contains that name literally. Lines without any of the names
+    are dropped by a substring test before any JSON work; the bulky
+    environment and task-start lines are never parsed. The parsed Event
+    decides for every line that passes.
+    """
+    if kinds:
+        mentions = F.lit(False)
+        for kind in kinds:
+            mentions = mentions | F.col("line").contains(kind)
+        lines = lines.where(mentions)
+    ev = parse_events(lines).where(F.col("ok"))
+    return ev.where(F.col("ev.Event").isin(*kinds)) if kinds else ev
 
 
 def task_ends(lines: DataFrame) -> DataFrame:
     """Task-end events with their fields as flat columns."""
-    ev = good_events(lines).where(F.col("ev.Event") == TASK_END)
+    ev = good_events(lines, [TASK_END])
     info = F.col("ev.`Task Info`")
     metrics = F.col("ev.`Task Metrics`")
     cols = {
