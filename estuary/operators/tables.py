@@ -147,6 +147,20 @@ def replace_contents(spark: SparkSession, name: str, df: DataFrame) -> str:
     return old
 
 
+def get_property(spark: SparkSession, name: str, key: str) -> str | None:
+    """A table property's value, or None when unset."""
+    rows = spark.sql(f"SHOW TBLPROPERTIES {quote_name(name)}").where(F.col("key") == key).collect()
+    return rows[0]["value"] if rows else None
+
+
+def _sql_text(value: str) -> str:
+    return "'" + value.replace("\\", "\\\\").replace("'", "\\'") + "'"
+
+
+def set_property(spark: SparkSession, name: str, key: str, value: str) -> None:
+    spark.sql(f"ALTER TABLE {quote_name(name)} SET TBLPROPERTIES ({_sql_text(key)} = {_sql_text(value)})")
+
+
 def table_schema(spark: SparkSession, name: str) -> DataFrame:
     """One row per column: 1-based position, name as stored, SQL type, nullability."""
     rows = [

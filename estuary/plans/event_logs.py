@@ -9,6 +9,8 @@ application holding a large share of the lines is pre-aggregated on every task.
 
 from __future__ import annotations
 
+import datetime as dt
+
 import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -428,6 +430,13 @@ def task_rows(lines: DataFrame) -> DataFrame:
     return task_ends(lines).select(*TASK_TABLE_COLUMNS)
 
 
+# Table property holding the modification-time cut-off for the next run's
+# file listing, and the margin kept below each run's start for clock skew
+# between the driver and the store.
+READ_FROM = "estuary.logs_modified_after"
+LISTING_MARGIN = dt.timedelta(hours=1)
+
+
 def update_task_table(spark: SparkSession, log_root: str, table: str, *, canonical_root: str | None = None) -> DataFrame:
     """Add the task-end lines of new or grown log files to `table`; create it on first use.
 
@@ -435,16 +444,26 @@ def update_task_table(spark: SparkSession, log_root: str, table: str, *, canonic
     joined to the freshly read lines, so only lines past it are parsed and
     appended. Files only grow at the end, so nothing is stored twice however
     often the job runs, including after a stop: an append commits as one job.
-    With `canonical_root`, paths are stored as `rebase_paths` reports them.
+    Files untouched since the previous run (less a margin) are not even listed
+    for reading; that cut-off is only an optimization, the high-water marks
+    keep the result exact. With `canonical_root`, paths are stored as
+    `rebase_paths` reports them.
     """
-    lines = read_log_files(spark, log_root)
+    started = dt.datetime.now(dt.timezone.utc)
+    exists = tables.table_exists(spark, table)
+    since = tables.get_property(spark, table, READ_FROM) if exists else None
+    lines = read_log_files(spark, log_root, modified_after=since)
     if canonical_root is not None:
         lines = rebase_paths(lines, log_root, canonical_root)
-    if not tables.table_exists(spark, table):
-        return tables.create_table(task_rows(lines), table, location=fresh_path(spark, "task-table"))
-    stored = spark.table(table).groupBy("file_path").agg(F.max("line_no").alias("stored_to"))
-    fresh = lines.join(stored, "file_path", "left").where(F.col("stored_to").isNull() | (F.col("line_no") > F.col("stored_to")))
-    tables.append(task_rows(fresh.drop("stored_to")), table)
+    if not exists:
+        tables.create_table(task_rows(lines), table, location=fresh_path(spark, "task-table"))
+    else:
+        stored = spark.table(table).groupBy("file_path").agg(F.max("line_no").alias("stored_to"))
+        fresh = lines.join(stored, "file_path", "left").where(
+            F.col("stored_to").isNull() | (F.col("line_no") > F.col("stored_to"))
+        )
+        tables.append(task_rows(fresh.drop("stored_to")), table)
+    tables.set_property(spark, table, READ_FROM, (started - LISTING_MARGIN).strftime("%Y-%m-%dT%H:%M:%S"))
     return spark.table(table)
 
 

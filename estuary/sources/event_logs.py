@@ -157,7 +157,9 @@ def task_ends(lines: DataFrame) -> DataFrame:
     return ev.withColumns(cols)
 
 
-def read_log_files(spark: SparkSession, root: str | list[str], *, with_line_numbers: bool = True) -> DataFrame:
+def read_log_files(
+    spark: SparkSession, root: str | list[str], *, with_line_numbers: bool = True, modified_after: str | None = None
+) -> DataFrame:
     """Every line of every event-log file below `root`: (file_path, line_no, line).
 
     Files are split across tasks like any text input. Line numbers are exact
@@ -165,11 +167,15 @@ def read_log_files(spark: SparkSession, root: str | list[str], *, with_line_numb
     consecutive `monotonically_increasing_id` values, so a line's number is its
     offset in the split plus the line count of the file's earlier splits,
     which a small per-split table (one row per split) provides.
+
+    `modified_after` ('YYYY-MM-DDTHH:mm:ss', UTC) skips files not modified since.
     """
     paths = [root] if isinstance(root, str) else list(root)
+    reader = spark.read.option("recursiveFileLookup", "true")
+    if modified_after:
+        reader = reader.option("modifiedAfter", modified_after).option("timeZone", "UTC")
     raw = (
-        spark.read.option("recursiveFileLookup", "true")
-        .text(paths)
+        reader.text(paths)
         .select(
             F.col("_metadata.file_path").alias("file_path"),
             F.col("_metadata.file_block_start").alias("block_start"),

@@ -25,13 +25,15 @@ def start_file_ingest(
     table_path: str,
     checkpoint: str,
     fmt: str = "csv",
-    max_files_per_trigger: int | None = None,
+    max_files_per_trigger: int | None = 1000,
     **options: str,
 ) -> StreamingQuery:
     """Start a stream appending every new file under `source` to `table`.
 
     The table is registered over `table_path` on first use. The returned query
-    stops by itself once all files present at its start are processed.
+    stops by itself once all files present at its start are processed, in
+    micro-batches of at most `max_files_per_trigger` files, so a large
+    backlog never becomes one oversized batch.
     """
     reader = spark.readStream.schema(schema).format(fmt)
     for key, value in options.items():

@@ -78,3 +78,11 @@ def test_table_schema_rows(spark, tmp_path):
     tables.create_table(spark.createDataFrame([(1, "a")], "Key_Col long, v string"), name, location=str(tmp_path / "g0"))
     rows = [tuple(r) for r in tables.table_schema(spark, name).collect()]
     assert rows == [(1, "Key_Col", "bigint", True), (2, "v", "string", True)]
+
+
+def test_table_properties_round_trip(spark, tmp_path):
+    name = fresh(spark, "t_props.items")
+    tables.create_table(spark.createDataFrame([(1,)], "k int"), name, location=str(tmp_path / "g0"))
+    assert tables.get_property(spark, name, "estuary.mark") is None
+    tables.set_property(spark, name, "estuary.mark", "it's 2024-01-01T00:00:00")
+    assert tables.get_property(spark, name, "estuary.mark") == "it's 2024-01-01T00:00:00"
