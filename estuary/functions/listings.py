@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from estuary.functions.text import WS, as_column, trim_ws
+from estuary.functions.text import WS, trim_ws
 
 # A pound amount: digits, optionally grouped by commas in threes, then
 # optionally '.' and one or two decimals.
@@ -74,15 +74,3 @@ def offer_parts(item: Column) -> tuple[Column, Column]:
     seller = F.when(ok, trim_ws(F.regexp_extract(item, OFFER, 1)))
     price = F.when(ok, _decimal(F.regexp_extract(item, OFFER, 2)))
     return seller, price
-
-
-__all__ = [
-    "AMOUNT",
-    "price_bounds",
-    "price_parsed",
-    "stock_parts",
-    "review_count",
-    "rating",
-    "offer_parts",
-    "as_column",
-]

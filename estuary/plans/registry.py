@@ -37,7 +37,7 @@ def read_registry_file(spark: SparkSession, path: str | list[str], **options: st
     return read_delimited(spark, path, schema=REGISTRY_SCHEMA, sep=";", **opts)
 
 
-def _is_active(df: DataFrame | None = None):
+def _is_active():
     return F.col("SITUACAO_CADASTRAL") == ACTIVE
 
 

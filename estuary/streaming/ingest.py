@@ -21,16 +21,15 @@ def start_file_ingest(
     source: str,
     *,
     schema: T.StructType,
-    table: str,
     table_path: str,
     checkpoint: str,
     fmt: str = "csv",
     max_files_per_trigger: int | None = 1000,
     **options: str,
 ) -> StreamingQuery:
-    """Start a stream appending every new file under `source` to `table`.
+    """Start a stream appending every new file under `source` to the folder `table_path`.
 
-    The table is registered over `table_path` on first use. The returned query
+    The returned query
     stops by itself once all files present at its start are processed, in
     micro-batches of at most `max_files_per_trigger` files, so a large
     backlog never becomes one oversized batch.
@@ -74,7 +73,7 @@ def ingest_available(
 ) -> DataFrame:
     """Process every file that has landed so far, then return the table."""
     query = start_file_ingest(
-        spark, source, schema=schema, table=table, table_path=table_path, checkpoint=checkpoint, fmt=fmt, **options
+        spark, source, schema=schema, table_path=table_path, checkpoint=checkpoint, fmt=fmt, **options
     )
     query.awaitTermination()
     return register_table(spark, table, table_path, schema)

@@ -4,7 +4,6 @@ import math
 import os
 import unicodedata
 
-import duckdb
 import pytest
 from pyspark.sql import functions as F
 

@@ -28,3 +28,10 @@ def test_every_module_has_cases():
 def test_job_matches_sql(spark, job, sql, folder):
     data_dir = os.path.join(os.environ["TEST_DATA_DIR"], folder)
     assert_same(job(spark, data_dir), data_dir, sql)
+
+
+@pytest.mark.parametrize("folder", ["sf0.01", "odd"])
+def test_state_counts_over_the_table(spark, folder):
+    data_dir = os.path.join(os.environ["TEST_DATA_DIR"], folder)
+    df = registry.state_counts(registry.establishments(spark, data_dir), "SP")
+    assert_same(df, data_dir, registry.REGISTRY_STATE_COUNTS_SQL)
