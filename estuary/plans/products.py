@@ -14,6 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from estuary.operators import tables
+from estuary.operators.sql import create_table_as_select
 from estuary.plans.common import load
 from estuary.schemas import PRODUCT_COLUMNS, PRODUCT_REQUIRED
 from estuary.session import fresh_path
@@ -46,10 +47,22 @@ def today_utc() -> dt.date:
     return dt.datetime.now(dt.timezone.utc).date()
 
 
+# Phase one as SQL: the listings that carry every required column and a price.
+PHASE_ONE_QUERY = """
+SELECT uniq_id, product_name, manufacturer, price, number_available_in_stock,
+       amazon_category_and_sub_category, description, sellers
+FROM listings
+WHERE uniq_id IS NOT NULL AND price IS NOT NULL
+  AND description IS NOT NULL AND number_available_in_stock IS NOT NULL
+"""
+
+
 def create_products(listings: DataFrame, table: str = PRODUCTS) -> DataFrame:
     """Phase one: create `table` from complete priced listings; fail if it exists."""
     spark = listings.sparkSession
-    return tables.create_table(complete_priced(listings), table, location=fresh_path(spark, "products"))
+    return create_table_as_select(
+        spark, PHASE_ONE_QUERY, table, views={"listings": listings}, location=fresh_path(spark, "products")
+    )
 
 
 def append_unpriced(listings: DataFrame, table: str = PRODUCTS, as_of: dt.date | None = None) -> DataFrame:

@@ -86,3 +86,29 @@ def test_table_properties_round_trip(spark, tmp_path):
     assert tables.get_property(spark, name, "estuary.mark") is None
     tables.set_property(spark, name, "estuary.mark", "it's 2024-01-01T00:00:00")
     assert tables.get_property(spark, name, "estuary.mark") == "it's 2024-01-01T00:00:00"
+
+
+def test_sql_with_parameters_and_create_as_select(spark, tmp_path):
+    from estuary.operators.sql import create_table_as_select, run_sql
+
+    rows = spark.createDataFrame([("SP", "1"), ("RS", "2"), ("SP", None)], "UF string, id string")
+    got = run_sql(spark, "SELECT count(id) AS n FROM regs WHERE UF = :state", views={"regs": rows}, args={"state": "SP"})
+    assert got.first()["n"] == 1
+    name = fresh(spark, "t_ctas.items")
+    out = create_table_as_select(spark, "SELECT * FROM regs WHERE UF = :state", name, views={"regs": rows}, args={"state": "RS"}, location=str(tmp_path / "g0"))
+    assert [tuple(r) for r in out.collect()] == [("RS", "2")]
+    with pytest.raises(tables.TableExistsError):
+        create_table_as_select(spark, "SELECT 1 AS x", name)
+
+
+def test_raw_scan_reads_the_header_as_data(spark, tmp_path):
+    from estuary.sources.files import read_delimited, write_delimited
+
+    # Made-up listing rows with a quote, a comma and a line break inside values.
+    df = spark.createDataFrame([("a1", 'say "hi", then\nleave'), ("a2", " spaced ")], "uniq_id string, description string")
+    path = str(tmp_path / "csv")
+    write_delimited(df.coalesce(1), path, header=True)
+    raw = read_delimited(spark, path, multiLine="true", quote='"', escape='"')
+    assert raw.columns == ["_c0", "_c1"] and raw.count() == 3
+    headed = read_delimited(spark, path, header=True, multiLine="true", quote='"', escape='"')
+    assert sorted(tuple(r) for r in headed.collect()) == [("a1", 'say "hi", then\nleave'), ("a2", " spaced ")]
