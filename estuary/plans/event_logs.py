@@ -219,6 +219,51 @@ def event_log_run_time_percentiles(spark: SparkSession, data_dir: str) -> DataFr
     )
 
 
+def event_log_executor_loss(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per application: task ends lost with their executor, executors lost, run time lost.
+
+    A task end whose reason is 'ExecutorLostFailure' names the lost executor;
+    its run time (0 when not recorded) is work the application paid twice.
+    """
+    t = task_ends(log_lines(spark, data_dir)).where(F.col("end_reason") == "ExecutorLostFailure")
+    return t.groupBy("app_id").agg(
+        F.count(F.lit(1)).alias("lost_task_ends"),
+        F.count_distinct("lost_executor").alias("lost_executors"),
+        F.sum(_z("run_ms")).alias("lost_run_ms"),
+    )
+
+
+EVENT_LOG_EXECUTOR_LOSS_SQL = f"""
+SELECT app_id, count(*) AS lost_task_ends, count(DISTINCT lost_executor) AS lost_executors,
+       sum(coalesce(run_ms, 0))::BIGINT AS lost_run_ms
+FROM (SELECT *, j->>'$."Task End Reason"."Executor Id"' AS lost_executor FROM (
+  SELECT app_id, (j->>'$."Task Metrics"."Executor Run Time"')::BIGINT AS run_ms, j
+  FROM ({_D_EVENTS}) WHERE j->>'$.Event' = 'SparkListenerTaskEnd'
+    AND j->>'$."Task End Reason"."Reason"' = 'ExecutorLostFailure'))
+GROUP BY app_id
+"""
+
+
+def event_log_killed_task_cost(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per stage attempt with killed or speculative tasks: how many, and the run time killed tasks used."""
+    t = task_ends(log_lines(spark, data_dir))
+    out = t.groupBy("app_id", "stage_id", "stage_attempt").agg(
+        F.count_if(F.col("speculative")).alias("speculative_tasks"),
+        F.count_if(F.col("killed")).alias("killed_tasks"),
+        F.sum(F.when(F.col("killed"), _z("run_ms")).otherwise(F.lit(0))).alias("killed_run_ms"),
+    )
+    return out.where((F.col("speculative_tasks") > 0) | (F.col("killed_tasks") > 0))
+
+
+EVENT_LOG_KILLED_TASK_COST_SQL = f"""
+SELECT app_id, stage_id, stage_attempt, count(*) FILTER (WHERE speculative) AS speculative_tasks,
+       count(*) FILTER (WHERE killed) AS killed_tasks,
+       coalesce(sum(CASE WHEN killed THEN coalesce(run_ms, 0) ELSE 0 END), 0)::BIGINT AS killed_run_ms
+FROM ({_D_TASKS}) GROUP BY 1, 2, 3
+HAVING count(*) FILTER (WHERE speculative) > 0 OR count(*) FILTER (WHERE killed) > 0
+"""
+
+
 # ---------------------------------------------------------------- bad lines
 
 

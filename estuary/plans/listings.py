@@ -149,6 +149,29 @@ FROM ({_D_PRICES}) WHERE price_low IS NOT NULL GROUP BY 1
 """
 
 
+def listings_price_range_width(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per top category: how often parsed prices are ranges, and how wide the ranges are."""
+    df = with_prices(_top_category(listings(spark, data_dir))).where(F.col("parsed"))
+    is_range = trim_ws("price").rlike("-")
+    width = F.when(is_range, F.col("price_high") - F.col("price_low"))
+    out = df.groupBy("top_category").agg(
+        F.count(F.lit(1)).alias("priced_rows"),
+        F.count_if(is_range).alias("range_rows"),
+        F.avg(width.cast("double")).alias("avg_width"),
+        F.max(width).alias("max_width"),
+    )
+    return out.withColumn("range_share", (F.col("range_rows") / F.col("priced_rows")).cast("double"))
+
+
+LISTINGS_PRICE_RANGE_WIDTH_SQL = f"""
+SELECT {_D_TOP} AS top_category, count(*) AS priced_rows, count(*) FILTER (WHERE t LIKE '%-%') AS range_rows,
+       avg(CASE WHEN t LIKE '%-%' THEN (price_high - price_low)::DOUBLE END) AS avg_width,
+       max(CASE WHEN t LIKE '%-%' THEN price_high - price_low END) AS max_width,
+       (count(*) FILTER (WHERE t LIKE '%-%'))::DOUBLE / count(*) AS range_share
+FROM ({_D_PRICES}) WHERE price_low IS NOT NULL GROUP BY 1
+"""
+
+
 def listings_approx_price_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
     """Approximate median and 90th percentile of the low price per top category.
 

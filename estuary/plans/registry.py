@@ -508,6 +508,35 @@ WHERE rn = 1
 """
 
 
+CLOSED = "08"  # registration status code of a closed establishment
+
+
+def registry_company_status_mix(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Companies whose current establishments are partly active and partly closed.
+
+    Each establishment counts with its current row (`latest_per_establishment`),
+    so an establishment re-listed with a newer status counts once, as it is now.
+    """
+    current = latest_per_establishment(establishments(spark, data_dir))
+    status = F.col("SITUACAO_CADASTRAL")
+    per_company = current.groupBy("CNPJ_BASICO").agg(
+        F.count(F.lit(1)).alias("establishments"),
+        F.count_if(status == ACTIVE).alias("active"),
+        F.count_if(status == CLOSED).alias("closed"),
+    )
+    return per_company.where((F.col("active") > 0) & (F.col("closed") > 0))
+
+
+REGISTRY_COMPANY_STATUS_MIX_SQL = f"""
+WITH cur AS ({REGISTRY_LATEST_PER_ESTABLISHMENT_SQL})
+SELECT CNPJ_BASICO, count(*) AS establishments,
+       count(*) FILTER (WHERE SITUACAO_CADASTRAL = '02') AS active,
+       count(*) FILTER (WHERE SITUACAO_CADASTRAL = '08') AS closed
+FROM cur GROUP BY CNPJ_BASICO
+HAVING count(*) FILTER (WHERE SITUACAO_CADASTRAL = '02') > 0 AND count(*) FILTER (WHERE SITUACAO_CADASTRAL = '08') > 0
+"""
+
+
 def trade_name_search(df: DataFrame, term: str) -> DataFrame:
     """Rows whose trade name contains `term`, ignoring case, accents and spacing."""
     needle = fold_text_value(term) or ""

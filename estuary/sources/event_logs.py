@@ -51,7 +51,7 @@ EVENT_SCHEMA = T.StructType(
         T.StructField("Stage ID", _L),
         T.StructField("Stage Attempt ID", _L),
         T.StructField("Stage Info", _STAGE_INFO),
-        T.StructField("Task End Reason", T.StructType([T.StructField("Reason", _S)])),
+        T.StructField("Task End Reason", T.StructType([T.StructField("Reason", _S), T.StructField("Executor Id", _S)])),
         T.StructField(
             "Task Info",
             T.StructType(
@@ -149,6 +149,7 @@ def task_ends(lines: DataFrame) -> DataFrame:
         "killed": info["Killed"],
         "speculative": info["Speculative"],
         "end_reason": F.col("ev.`Task End Reason`.Reason"),
+        "lost_executor": F.col("ev.`Task End Reason`.`Executor Id`"),
         "run_ms": metrics["Executor Run Time"],
         "bytes_read": metrics["Input Metrics"]["Bytes Read"],
         "shuffle_bytes": metrics["Shuffle Write Metrics"]["Shuffle Bytes Written"],
