@@ -481,6 +481,9 @@ def task_rows(lines: DataFrame) -> DataFrame:
 READ_FROM = "estuary.logs_modified_after"
 LISTING_MARGIN = dt.timedelta(hours=1)
 
+# Largest number of per-file high-water rows broadcast to every task (~40 MB).
+MAX_BROADCAST_FILES = 200_000
+
 
 def update_task_table(spark: SparkSession, log_root: str, table: str, *, canonical_root: str | None = None) -> DataFrame:
     """Add the task-end lines of new or grown log files to `table`; create it on first use.
@@ -504,6 +507,12 @@ def update_task_table(spark: SparkSession, log_root: str, table: str, *, canonic
         tables.create_table(task_rows(lines), table, location=fresh_path(spark, "task-table"))
     else:
         stored = spark.table(table).groupBy("file_path").agg(F.max("line_no").alias("stored_to"))
+        # One row per log file. Broadcast it when a count proves it small, so
+        # the lines are never shuffled by file (one long-running application's
+        # file can hold a large share of them); beyond that the join is left to
+        # adaptive execution, which splits skewed partitions.
+        if stored.count() <= MAX_BROADCAST_FILES:
+            stored = F.broadcast(stored)
         fresh = lines.join(stored, "file_path", "left").where(
             F.col("stored_to").isNull() | (F.col("line_no") > F.col("stored_to"))
         )

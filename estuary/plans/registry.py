@@ -720,7 +720,11 @@ def upsert_release(spark: SparkSession, table: str, release: DataFrame) -> DataF
     stored = spark.table(table)
     typed = TYPED_STATUS_DATE in stored.columns
     incoming = latest_per_establishment(release).drop("status_date")
-    kept = stored.join(incoming.select(*REGISTRY_ID), REGISTRY_ID, "left_anti")
+    complete = F.col("CNPJ_BASICO").isNotNull() & F.col("CNPJ_ORDEM").isNotNull() & F.col("CNPJ_DV").isNotNull()
+    # Rows with an incomplete id can never match; they skip the join, so NULL
+    # keys (however many) are not shuffled into one partition.
+    kept = stored.where(complete).join(incoming.select(*REGISTRY_ID), REGISTRY_ID, "left_anti")
+    kept = kept.unionByName(stored.where(~complete))
     if typed:
         incoming = incoming.withColumn(TYPED_STATUS_DATE, usable_date("DATA_SITUACAO_CADASTRAL"))
     merged = kept.select(*stored.columns).unionByName(incoming.select(*stored.columns))

@@ -158,6 +158,21 @@ def task_ends(lines: DataFrame) -> DataFrame:
     return ev.withColumns(cols)
 
 
+# Largest per-split table (one row per input split) broadcast to every task.
+MAX_BROADCAST_SPLITS = 200_000
+
+
+def _split_bound(df: DataFrame) -> int:
+    """Upper bound on a file scan's splits: one per file plus one per scan partition.
+
+    Both numbers come from the driver's file listing; nothing is read.
+    """
+    try:
+        return len(df.inputFiles()) + df.rdd.getNumPartitions()
+    except Exception:  # no RDD API (Spark Connect): leave the join to the planner
+        return MAX_BROADCAST_SPLITS + 1
+
+
 def read_log_files(
     spark: SparkSession, root: str | list[str], *, with_line_numbers: bool = True, modified_after: str | None = None
 ) -> DataFrame:
@@ -167,7 +182,9 @@ def read_log_files(
     without a shuffle of the lines: rows of one split arrive in file order with
     consecutive `monotonically_increasing_id` values, so a line's number is its
     offset in the split plus the line count of the file's earlier splits,
-    which a small per-split table (one row per split) provides.
+    which a small per-split table (one row per split) provides. That table is
+    broadcast when the file listing bounds its size; for folders with more
+    splits than that the lines are joined to it by (file, split) instead.
 
     `modified_after` ('YYYY-MM-DDTHH:mm:ss', UTC) skips files not modified since.
     """
@@ -189,6 +206,8 @@ def read_log_files(
     splits = raw.groupBy("file_path", "block_start").agg(F.min("row_id").alias("first_id"), F.count(F.lit(1)).alias("n"))
     before = Window.partitionBy("file_path").orderBy("block_start").rowsBetween(Window.unboundedPreceding, -1)
     splits = splits.withColumn("lines_before", F.coalesce(F.sum("n").over(before), F.lit(0)))
+    if _split_bound(raw) <= MAX_BROADCAST_SPLITS:
+        splits = F.broadcast(splits)
     numbered = raw.join(splits, ["file_path", "block_start"])
     line_no = F.col("row_id") - F.col("first_id") + F.col("lines_before") + F.lit(1)
     return numbered.select("file_path", line_no.cast("bigint").alias("line_no"), "line")
