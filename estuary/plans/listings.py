@@ -412,12 +412,22 @@ FROM listings ORDER BY {_ORDER_C} LIMIT 20
 
 
 def listings_top_reviewed(spark: SparkSession, data_dir: str, k: int = 10) -> DataFrame:
-    """The k most reviewed distinct listings, ties broken by id then name."""
+    """The k most reviewed distinct listings, ties broken by id then name.
+
+    Exact repeats count once, but de-duplicating every full row (descriptions
+    run to thousands of words) would shuffle the whole export. The k-th
+    distinct row's sort key is at most the k-th smallest distinct key, so the
+    job first finds the k smallest distinct (count, id, name) keys from those
+    three short columns, then de-duplicates full rows only among rows carrying
+    one of them: at most k keys, broadcast.
+    """
     df = listings(spark, data_dir).select(*LISTING_COLUMNS)
     counted = df.withColumn("review_count", review_count("number_of_reviews")).where(F.col("review_count").isNotNull())
-    distinct_rows = counted.dropDuplicates(LISTING_COLUMNS)
     order = [F.col("review_count").desc(), F.col("uniq_id").asc_nulls_last(), F.col("product_name").asc()]
-    top = distinct_rows.orderBy(*order).limit(k)
+    key = ["review_count", "uniq_id", "product_name"]
+    top_keys = counted.select(*key).dropDuplicates().orderBy(*order).limit(k)
+    candidates = counted.join(F.broadcast(top_keys), [counted[c].eqNullSafe(top_keys[c]) for c in key], "left_semi")
+    top = candidates.dropDuplicates(LISTING_COLUMNS).orderBy(*order).limit(k)
     return top.select(
         F.row_number().over(Window.orderBy(*order)).cast("int").alias("rank"), "uniq_id", "product_name", "review_count"
     )
