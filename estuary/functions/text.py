@@ -48,7 +48,7 @@ def fold_text_value(s: str | None) -> str | None:
     if s is None:
         return None
     decomposed = unicodedata.normalize("NFD", s)
-    bare = "".join(ch for ch in decomposed if not unicodedata.combining(ch))
+    bare = "".join(ch for ch in decomposed if not unicodedata.category(ch).startswith("M"))
     return " ".join(bare.casefold().split())
 
 

@@ -35,7 +35,7 @@ def test_trade_name_search_matches_python(spark, folder):
     got = sorted((tuple(r) for r in registry.registry_trade_name_search(spark, d).collect()), key=key)
 
     def fold(s):
-        bare = "".join(c for c in unicodedata.normalize("NFD", s) if not unicodedata.combining(c))
+        bare = "".join(c for c in unicodedata.normalize("NFD", s) if unicodedata.category(c)[0] != "M")
         return " ".join(bare.casefold().split())
 
     con = duck(d)
