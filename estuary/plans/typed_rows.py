@@ -30,7 +30,7 @@ def typed_rows_present(spark: SparkSession, data_dir: str, show: bool = True) ->
     return bound
 
 
-TYPED_ROWS_PRESENT_SQL = "SELECT a, b, c, d, e FROM typed_rows"
+TYPED_ROWS_PRESENT_SQL = "SELECT a, b, c, d, timezone('UTC', e) AS e FROM typed_rows"
 
 
 def _valid_b():
@@ -63,7 +63,7 @@ def typed_rows_exact_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
     return typed_rows(spark, data_dir).dropDuplicates(["a"])
 
 
-TYPED_ROWS_EXACT_DEDUP_SQL = "SELECT DISTINCT ON (a) a, b, c, d, e FROM typed_rows"
+TYPED_ROWS_EXACT_DEDUP_SQL = "SELECT DISTINCT ON (a) a, b, c, d, timezone('UTC', e) AS e FROM typed_rows"
 
 
 def typed_rows_b_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -103,7 +103,7 @@ def typed_rows_late_arrivals(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 TYPED_ROWS_LATE_ARRIVALS_SQL = """
-WITH r AS (SELECT DISTINCT ON (a) a, e FROM typed_rows),
+WITH r AS (SELECT DISTINCT ON (a) a, timezone('UTC', e) AS e FROM typed_rows),
 p AS (SELECT a, e, max(e) OVER (ORDER BY a ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING) AS prior FROM r)
 SELECT a, e, (epoch_us(prior) - epoch_us(e)) / 1000000.0 AS lateness_seconds
 FROM p WHERE e IS NOT NULL AND e < prior - INTERVAL 24 HOURS
