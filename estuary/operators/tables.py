@@ -28,6 +28,23 @@ def quote_name(name: str) -> str:
     return ".".join(f"`{part.replace('`', '``')}`" for part in name.split("."))
 
 
+def resolve_name(spark: SparkSession, name: str) -> str:
+    """The name to use for `name` in this session.
+
+    A three-part `catalog.namespace.table` is kept when that catalog is
+    configured (or is the session catalog); otherwise it becomes
+    `catalog__namespace.table` in the session catalog, which supports only
+    one namespace level.
+    """
+    parts = name.split(".")
+    if len(parts) != 3:
+        return name
+    catalog = parts[0]
+    if catalog == "spark_catalog" or spark.conf.get(f"spark.sql.catalog.{catalog}", None):
+        return name
+    return f"{catalog}__{parts[1]}.{parts[2]}"
+
+
 def ensure_namespace(spark: SparkSession, name: str) -> None:
     parts = name.split(".")
     if len(parts) >= 2:
@@ -36,6 +53,7 @@ def ensure_namespace(spark: SparkSession, name: str) -> None:
 
 
 def table_exists(spark: SparkSession, name: str) -> bool:
+    name = resolve_name(spark, name)
     return spark.catalog.tableExists(name)
 
 
@@ -45,6 +63,7 @@ def create_table(df: DataFrame, name: str, *, provider: str = "parquet", locatio
     Returns the table as a DataFrame read from the catalog.
     """
     spark = df.sparkSession
+    name = resolve_name(spark, name)
     if table_exists(spark, name):
         raise TableExistsError(f"table {name} already exists")
     ensure_namespace(spark, name)
@@ -58,6 +77,7 @@ def create_table(df: DataFrame, name: str, *, provider: str = "parquet", locatio
 
 
 def table_location(spark: SparkSession, name: str) -> str:
+    name = resolve_name(spark, name)
     rows = spark.sql(f"DESCRIBE TABLE EXTENDED {quote_name(name)}").where("col_name = 'Location'").collect()
     if not rows:
         raise ValueError(f"table {name} has no location")
@@ -70,6 +90,7 @@ def add_column(spark: SparkSession, name: str, column: str, dtype: str | T.DataT
     With `if_missing`, a column already present with the same type is kept and
     False is returned; a same-named column of another type is always an error.
     """
+    name = resolve_name(spark, name)
     want = T._parse_datatype_string(dtype) if isinstance(dtype, str) else dtype
     for field in spark.table(name).schema.fields:
         if field.name.lower() == column.lower():
@@ -91,6 +112,7 @@ def append(df: DataFrame, name: str, *, evolve: bool = False) -> None:
     conflict on a shared column is rejected before anything changes.
     """
     spark = df.sparkSession
+    name = resolve_name(spark, name)
     table_fields = {f.name.lower(): f for f in spark.table(name).schema.fields}
     extra = []
     for field in df.schema.fields:
@@ -121,6 +143,7 @@ def update(spark: SparkSession, name: str, assignments: dict[str, Column]) -> st
     moves there only after the write succeeds. Returns the previous location,
     which earlier DataFrames may still read; its owner can reclaim it.
     """
+    name = resolve_name(spark, name)
     table = spark.table(name)
     fields = {f.name.lower(): f for f in table.schema.fields}
     unknown = [c for c in assignments if c.lower() not in fields]
@@ -139,16 +162,18 @@ def replace_contents(spark: SparkSession, name: str, df: DataFrame) -> str:
     after that write succeeds does the table point there. Returns the previous
     location.
     """
+    name = resolve_name(spark, name)
     old = table_location(spark, name)
     new = f"{old.rstrip('/')}-g{uuid.uuid4().hex[:8]}"
     df.select(*spark.table(name).columns).write.mode("errorifexists").parquet(new)
-    spark.sql(f"ALTER TABLE {quote_name(name)} SET LOCATION '{new}'")
+    spark.sql(f"ALTER TABLE {quote_name(name)} SET LOCATION {_sql_text(new)}")
     spark.catalog.refreshTable(name)
     return old
 
 
 def get_property(spark: SparkSession, name: str, key: str) -> str | None:
     """A table property's value, or None when unset."""
+    name = resolve_name(spark, name)
     rows = spark.sql(f"SHOW TBLPROPERTIES {quote_name(name)}").where(F.col("key") == key).collect()
     return rows[0]["value"] if rows else None
 
@@ -158,11 +183,13 @@ def _sql_text(value: str) -> str:
 
 
 def set_property(spark: SparkSession, name: str, key: str, value: str) -> None:
+    name = resolve_name(spark, name)
     spark.sql(f"ALTER TABLE {quote_name(name)} SET TBLPROPERTIES ({_sql_text(key)} = {_sql_text(value)})")
 
 
 def table_schema(spark: SparkSession, name: str) -> DataFrame:
     """One row per column: 1-based position, name as stored, SQL type, nullability."""
+    name = resolve_name(spark, name)
     rows = [
         (i + 1, f.name, f.dataType.simpleString().lower(), bool(f.nullable))
         for i, f in enumerate(spark.table(name).schema.fields)

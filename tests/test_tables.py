@@ -112,3 +112,15 @@ def test_raw_scan_reads_the_header_as_data(spark, tmp_path):
     assert raw.columns == ["_c0", "_c1"] and raw.count() == 3
     headed = read_delimited(spark, path, header=True, multiLine="true", quote='"', escape='"')
     assert sorted(tuple(r) for r in headed.collect()) == [("a1", 'say "hi", then\nleave'), ("a2", " spaced ")]
+
+
+def test_three_part_names_map_to_the_session_catalog(spark, tmp_path):
+    name = "exploration.raw_t3.items"
+    assert tables.resolve_name(spark, name) == "exploration__raw_t3.items"
+    assert tables.resolve_name(spark, "spark_catalog.raw.items") == "spark_catalog.raw.items"
+    assert tables.resolve_name(spark, "raw.items") == "raw.items"
+    tables.create_table(spark.createDataFrame([(1,)], "k int"), name, location=str(tmp_path / "g0"))
+    assert tables.table_exists(spark, name)
+    tables.add_column(spark, name, "v", "string")
+    tables.append(spark.createDataFrame([(2, "b")], "k int, v string"), name)
+    assert spark.table(tables.resolve_name(spark, name)).count() == 2
