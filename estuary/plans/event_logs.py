@@ -12,7 +12,7 @@ from __future__ import annotations
 import datetime as dt
 
 import pandas as pd
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from estuary.operators import tables
@@ -178,21 +178,55 @@ FROM ({_D_TASKS}) GROUP BY 1, 2
 """
 
 
-def event_log_stage_skew(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Median and longest successful task run time per stage attempt, and their ratio.
+# Run times are bucketed by this many low bits (1024 ms) for the exact median.
+MEDIAN_BUCKET_BITS = 10
+
+
+def join_null_safe(left: DataFrame, right: DataFrame, keys: list[str], how: str = "inner") -> DataFrame:
+    """Join on `keys` where NULL matches NULL (a NULL app or stage is still a group)."""
+    renamed = right.select(*[F.col(k).alias(f"_r_{k}") for k in keys], *[c for c in right.columns if c not in keys])
+    cond = [left[k].eqNullSafe(renamed[f"_r_{k}"]) for k in keys]
+    joined = left.join(renamed, cond, how)
+    return joined if how in ("left_semi", "left_anti") else joined.drop(*[f"_r_{k}" for k in keys])
+
 
-    The median is exact: `percentile_disc(0.5)` returns the value at rank
-    ceil(n/2) and aggregates as a map of distinct run times per group, so a
-    stage's tasks are never gathered as rows in one place.
+def exact_lower_median(values: DataFrame, keys: list[str], value: str) -> DataFrame:
+    """Per group: n and the value at 1-based rank ceil(n/2) of its sorted integer values.
+
+    Exact, with bounded work per group however large a group is. Pass one
+    counts values per (group, bucket of 2^MEDIAN_BUCKET_BITS) and finds the
+    bucket holding the median rank; pass two counts the distinct values of
+    that one bucket only. Both counts aggregate map-side, and every window runs
+    over one group's buckets or one bucket's values, never over raw rows.
     """
+    bucketed = values.select(*keys, F.col(value).alias("v")).withColumn(
+        "bucket", F.shiftright(F.col("v"), MEDIAN_BUCKET_BITS)
+    )
+    per_bucket = bucketed.groupBy(*keys, "bucket").agg(F.count(F.lit(1)).alias("c"))
+    group = Window.partitionBy(*keys)
+    upto = group.orderBy("bucket").rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    ranked = per_bucket.withColumns({"n": F.sum("c").over(group), "cum": F.sum("c").over(upto)})
+    target = ranked.withColumn("r", F.ceil(F.col("n") / 2)).where(
+        (F.col("cum") >= F.col("r")) & (F.col("cum") - F.col("c") < F.col("r"))
+    ).select(*keys, "bucket", "n", (F.col("r") - (F.col("cum") - F.col("c"))).alias("r_in"))
+    inside = join_null_safe(bucketed, target, [*keys, "bucket"], "left_semi")
+    per_value = inside.groupBy(*keys, "v").agg(F.count(F.lit(1)).alias("c"))
+    upto_v = Window.partitionBy(*keys).orderBy("v").rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    picked = join_null_safe(per_value, target.drop("bucket"), keys).withColumn("cum", F.sum("c").over(upto_v))
+    return picked.where((F.col("cum") >= F.col("r_in")) & (F.col("cum") - F.col("c") < F.col("r_in"))).select(
+        *keys, "n", F.col("v").alias("median")
+    )
+
+
+def event_log_stage_skew(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Median and longest successful task run time per stage attempt, and their ratio."""
+    keys = ["app_id", "stage_id", "stage_attempt"]
     t = task_ends(log_lines(spark, data_dir)).where(
         (F.col("failed") == F.lit(False)) & (F.col("killed") == F.lit(False)) & F.col("run_ms").isNotNull()
     )
-    out = t.groupBy("app_id", "stage_id", "stage_attempt").agg(
-        F.count(F.lit(1)).alias("n"),
-        F.expr("percentile_disc(0.5) WITHIN GROUP (ORDER BY run_ms)").cast("bigint").alias("median_run_ms"),
-        F.max("run_ms").alias("max_run_ms"),
-    )
+    medians = exact_lower_median(t, keys, "run_ms")
+    longest = t.groupBy(*keys).agg(F.max("run_ms").alias("max_run_ms"))
+    out = join_null_safe(medians, longest, keys).select(*keys, "n", F.col("median").alias("median_run_ms"), "max_run_ms")
     ratio = F.when(F.col("median_run_ms") != 0, F.col("max_run_ms").cast("double") / F.col("median_run_ms"))
     return out.withColumn("skew_ratio", ratio)
 

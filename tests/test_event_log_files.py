@@ -88,3 +88,19 @@ def test_critical_path_on_a_known_graph(spark):
     )
     out = sorted((r["job_id"], r["critical_path_ms"]) for r in event_logs.stage_critical_path(lines).collect())
     assert out == [(0, 31), (1, 7)]
+
+
+def test_exact_median_matches_brute_force_with_null_keys(spark):
+    import math
+    import random
+
+    rng = random.Random(5)
+    rows = []
+    for g, n in [("a", 1), ("b", 2), ("c", 7), (None, 5), ("big", 3000)]:
+        for _ in range(n):
+            rows.append((g, rng.choice([0, 3, 1023, 1024, 5000, rng.randint(0, 100_000)])))
+    df = spark.createDataFrame(rows, "g string, v long")
+    got = {r["g"]: (r["n"], r["median"]) for r in event_logs.exact_lower_median(df, ["g"], "v").collect()}
+    for g in {r[0] for r in rows}:
+        vals = sorted(v for k, v in rows if k == g)
+        assert got[g] == (len(vals), vals[math.ceil(len(vals) / 2) - 1])
