@@ -418,13 +418,55 @@ def _longest_chain(pdf: pd.DataFrame) -> pd.DataFrame:
     )
 
 
-def stage_critical_path(lines: DataFrame) -> DataFrame:
+# Jobs with at most this many stages are walked in one pandas call each; the
+# walk of a larger job runs as rounds of DataFrame joins instead.
+MAX_STAGES_PER_CALL = 50_000
+
+
+def _relaxed_longest_paths(stages: DataFrame, scratch: str) -> DataFrame:
+    """Longest chains of large jobs by repeated relaxation over DataFrames.
+
+    Round i gives every stage its best chain of up to i+1 stages ending there:
+    its duration plus the best value among its parents in the same job. Values
+    only grow, so the rounds stop when none changes, at the latest after as
+    many rounds as the largest job has stages. Each round is written below
+    `scratch` and read back, which cuts the lineage.
+    """
+    spark = stages.sparkSession
+    keys = ["app_id", "job_id"]
+    nodes = stages.select(*keys, "stage_id", "duration_ms")
+    edges = stages.select(*keys, F.col("stage_id").alias("child"), F.explode("parents").alias("parent"))
+    edges = join_null_safe(edges, nodes.select(*keys, F.col("stage_id").alias("parent")), [*keys, "parent"], "left_semi")
+    edges = edges.where(F.col("child") != F.col("parent"))
+    best = nodes.select(*keys, "stage_id", F.col("duration_ms").alias("best"))
+    rounds = stages.groupBy(*keys).count().agg(F.max("count")).first()[0] or 0
+    for i in range(rounds):
+        reach = join_null_safe(edges, best.select(*keys, F.col("stage_id").alias("parent"), F.col("best").alias("pb")), [*keys, "parent"])
+        up = reach.groupBy(*keys, F.col("child").alias("stage_id")).agg(F.max("pb").alias("up"))
+        relaxed = join_null_safe(nodes, up, [*keys, "stage_id"], "left").select(
+            *keys, "stage_id", (F.col("duration_ms") + F.coalesce(F.col("up"), F.lit(0))).alias("best")
+        )
+        relaxed.write.parquet(f"{scratch}/round={i}")
+        relaxed = spark.read.parquet(f"{scratch}/round={i}")
+        previous = best.withColumnRenamed("best", "prev")
+        changed = join_null_safe(relaxed, previous, [*keys, "stage_id"]).where(F.col("best") != F.col("prev"))
+        best = relaxed
+        if not changed.limit(1).count():
+            break
+    return best.groupBy(*keys).agg(F.max("best").alias("critical_path_ms"))
+
+
+def stage_critical_path(lines: DataFrame, max_stages_per_call: int = MAX_STAGES_PER_CALL) -> DataFrame:
     """Per job, the largest summed stage duration along a chain of dependent stages.
 
     Stage durations and parent lists are aggregated per (app, stage) with the
-    DataFrame API; only the per-job graph walk, a topological longest-path
-    pass, runs in pandas, one job (a few hundred stages at most) per call.
+    DataFrame API and written once to the shared folder (one small row per job
+    stage). A job whose stage count is within `max_stages_per_call` is walked
+    by a topological longest-path pass in pandas, one job per call; larger
+    jobs, checked by a count, are walked by `_relaxed_longest_paths`.
     """
+    spark = lines.sparkSession
+    scratch = fresh_path(spark, "critical-path")
     ev = good_events(lines, [JOB_START, STAGE_SUBMITTED, STAGE_COMPLETED])
     jobs = ev.where(F.col("ev.Event") == JOB_START).select(
         "app_id", F.col("ev.`Job ID`").alias("job_id"), F.explode_outer("ev.`Stage IDs`").alias("stage_id")
@@ -439,13 +481,21 @@ def stage_critical_path(lines: DataFrame) -> DataFrame:
         ).alias("duration_ms"),
         F.array_distinct(F.flatten(F.collect_list(F.coalesce(F.col("si.`Parent IDs`"), F.array().cast("array<bigint>"))))).alias("parents"),
     )
-    per_stage = jobs.join(stages, ["app_id", "stage_id"], "left").select(
+    per_stage = join_null_safe(jobs, stages, ["app_id", "stage_id"], "left").select(
         "app_id", "job_id", "stage_id", F.coalesce("duration_ms", F.lit(0)).alias("duration_ms"), "parents"
     )
+    per_stage.write.parquet(f"{scratch}/job_stages")
+    per_stage = spark.read.parquet(f"{scratch}/job_stages")
     with_stage = per_stage.where(F.col("stage_id").isNotNull())
-    paths = with_stage.groupBy("app_id", "job_id").applyInPandas(
+    sizes = with_stage.groupBy("app_id", "job_id").agg(F.count(F.lit(1)).alias("job_stages"))
+    sized = join_null_safe(with_stage, sizes, ["app_id", "job_id"])
+    small = sized.where(F.col("job_stages") <= max_stages_per_call).drop("job_stages")
+    large = sized.where(F.col("job_stages") > max_stages_per_call).drop("job_stages")
+    paths = small.groupBy("app_id", "job_id").applyInPandas(
         _longest_chain, schema="app_id string, job_id bigint, critical_path_ms bigint"
     )
+    if large.limit(1).count():
+        paths = paths.unionByName(_relaxed_longest_paths(large, f"{scratch}/rounds"))
     # Jobs listing no stage still get a row, with an empty path.
     empty = per_stage.groupBy("app_id", "job_id").agg(F.count("stage_id").alias("k")).where("k = 0")
     return paths.unionByName(empty.select("app_id", "job_id", F.lit(0).cast("bigint").alias("critical_path_ms")))

@@ -88,6 +88,18 @@ def test_critical_path_on_a_known_graph(spark):
     )
     out = sorted((r["job_id"], r["critical_path_ms"]) for r in event_logs.stage_critical_path(lines).collect())
     assert out == [(0, 31), (1, 7)]
+    relaxed = event_logs.stage_critical_path(lines, max_stages_per_call=0)
+    assert sorted((r["job_id"], r["critical_path_ms"]) for r in relaxed.collect()) == out
+
+
+def test_both_critical_path_walks_agree_on_the_tables(spark):
+    import os
+
+    d = os.path.join(os.environ["TEST_DATA_DIR"], "sf0.01")
+    lines = event_logs.log_lines(spark, d)
+    a = sorted(tuple(r) for r in event_logs.stage_critical_path(lines).collect())
+    b = sorted(tuple(r) for r in event_logs.stage_critical_path(lines, max_stages_per_call=0).collect())
+    assert a == b and len(a) > 0
 
 
 def test_exact_median_matches_brute_force_with_null_keys(spark):
