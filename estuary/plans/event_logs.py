@@ -298,6 +298,25 @@ HAVING count(*) FILTER (WHERE speculative) > 0 OR count(*) FILTER (WHERE killed)
 """
 
 
+def event_log_stage_retries(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Stages that ran more than one attempt, with the task failures and run time across attempts."""
+    t = task_ends(log_lines(spark, data_dir))
+    out = t.groupBy("app_id", "stage_id").agg(
+        F.count_distinct("stage_attempt").alias("attempts"),
+        F.count(F.lit(1)).alias("task_ends"),
+        F.count_if(F.col("failed")).alias("failed_tasks"),
+        F.sum(_z("run_ms")).alias("total_run_ms"),
+    )
+    return out.where(F.col("attempts") > 1)
+
+
+EVENT_LOG_STAGE_RETRIES_SQL = f"""
+SELECT app_id, stage_id, count(DISTINCT stage_attempt) AS attempts, count(*) AS task_ends,
+       count(*) FILTER (WHERE failed) AS failed_tasks, sum(coalesce(run_ms, 0))::BIGINT AS total_run_ms
+FROM ({_D_TASKS}) GROUP BY 1, 2 HAVING count(DISTINCT stage_attempt) > 1
+"""
+
+
 # ---------------------------------------------------------------- bad lines
 
 

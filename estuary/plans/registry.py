@@ -380,6 +380,46 @@ def id_problems(df: DataFrame) -> DataFrame:
     return df.where(any_bad).select(*REGISTRY_ID, "UF", problem.alias("problem"))
 
 
+# Two-letter state codes of the registry: the 26 states, the federal district,
+# and EX for addresses abroad.
+STATE_CODES = [
+    "AC", "AL", "AP", "AM", "BA", "CE", "DF", "ES", "GO", "MA", "MT", "MS", "MG", "PA",
+    "PB", "PR", "PE", "PI", "RJ", "RN", "RS", "RO", "RR", "SC", "SP", "SE", "TO", "EX",
+]
+
+
+def registry_address_quality(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Rows whose postcode, state or municipality code is missing or malformed.
+
+    A postcode is 8 ASCII digits, a municipality code 4, and the state one of
+    `STATE_CODES`; problem names the failing columns in the order CEP, UF,
+    MUNICIPIO, joined by ','.
+    """
+    df = establishments(spark, data_dir)
+    bad = {
+        "CEP": F.coalesce(~F.col("CEP").rlike(r"^[0-9]{8}\z"), F.lit(True)),
+        "UF": F.coalesce(~F.col("UF").isin(*STATE_CODES), F.lit(True)),
+        "MUNICIPIO": F.coalesce(~F.col("MUNICIPIO").rlike(r"^[0-9]{4}\z"), F.lit(True)),
+    }
+    problem = F.concat_ws(",", *[F.when(b, F.lit(c)) for c, b in bad.items()])
+    return df.where(bad["CEP"] | bad["UF"] | bad["MUNICIPIO"]).select(
+        *REGISTRY_ID, "CEP", "UF", "MUNICIPIO", problem.alias("problem")
+    )
+
+
+REGISTRY_ADDRESS_QUALITY_SQL = """
+WITH b AS (
+  SELECT CNPJ_BASICO, CNPJ_ORDEM, CNPJ_DV, CEP, UF, MUNICIPIO,
+         coalesce(NOT regexp_full_match(CEP, '[0-9]{{8}}'), true) AS b1,
+         coalesce(UF NOT IN ({states}), true) AS b2,
+         coalesce(NOT regexp_full_match(MUNICIPIO, '[0-9]{{4}}'), true) AS b3
+  FROM establishments)
+SELECT CNPJ_BASICO, CNPJ_ORDEM, CNPJ_DV, CEP, UF, MUNICIPIO,
+       concat_ws(',', CASE WHEN b1 THEN 'CEP' END, CASE WHEN b2 THEN 'UF' END, CASE WHEN b3 THEN 'MUNICIPIO' END) AS problem
+FROM b WHERE b1 OR b2 OR b3
+""".format(states=", ".join(f"'{c}'" for c in STATE_CODES))
+
+
 def registry_malformed_id_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write rows with malformed ids to a quarantine table and return it."""
     out = id_problems(establishments(spark, data_dir))
