@@ -124,3 +124,23 @@ def test_three_part_names_map_to_the_session_catalog(spark, tmp_path):
     tables.add_column(spark, name, "v", "string")
     tables.append(spark.createDataFrame([(2, "b")], "k int, v string"), name)
     assert spark.table(tables.resolve_name(spark, name)).count() == 2
+
+
+def test_local_rows_bind_to_the_declared_schema(spark):
+    import datetime as dt
+
+    from estuary.schemas import TYPED_ROWS_DDL
+    from estuary.sources.files import from_rows
+
+    utc = dt.timezone.utc
+    rows = [
+        (1, 2.0, "string1", dt.date(2000, 1, 1), dt.datetime(2000, 1, 1, 12, 0, tzinfo=utc)),
+        (2, 3.0, "string2", dt.date(2000, 2, 1), dt.datetime(2000, 1, 2, 12, 0, tzinfo=utc)),
+        (4, 5.0, "string3", dt.date(2000, 3, 1), dt.datetime(2000, 1, 3, 12, 0, tzinfo=utc)),
+    ]
+    df = from_rows(spark, rows, TYPED_ROWS_DDL)
+    assert df.count() == 3
+    assert df.schema.simpleString() == "struct<a:bigint,b:double,c:string,d:date,e:timestamp>"
+    assert df.where("a = 4").selectExpr("hour(e) AS h").first()["h"] == 12
+    with pytest.raises(Exception):
+        from_rows(spark, [(1, 2, "x", None, None)], TYPED_ROWS_DDL).collect()
