@@ -107,11 +107,14 @@ def parse_events(lines: DataFrame) -> DataFrame:
     """Lines (file_path, line, ...) to events: adds app_id, ok and the parsed struct `ev`.
 
     `ok` is False for a line that is not one complete JSON object; such lines
-    keep `ev` NULL so no job counts them.
+    keep `ev` NULL so no job counts them. The parse sits in a one-element
+    explode: the optimizer cannot push a filter on `ev` below it, so each line
+    is parsed once, not once for the filter and again for the fields.
     """
     ok = is_json_object("line")
-    ev = F.when(ok, F.from_json(F.col("line"), EVENT_SCHEMA))
-    return lines.withColumns({"app_id": app_id_of("file_path"), "ok": ok}).withColumn("ev", ev)
+    base = lines.withColumns({"app_id": app_id_of("file_path"), "ok": ok})
+    parsed = F.when(F.col("ok"), F.from_json(F.col("line"), EVENT_SCHEMA))
+    return base.select("*", F.explode(F.array(parsed)).alias("ev"))
 
 
 def good_events(lines: DataFrame, kinds: list[str] | None = None) -> DataFrame:
