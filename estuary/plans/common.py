@@ -22,6 +22,12 @@ def spread(df: DataFrame) -> DataFrame:
     return df.repartition(cores) if splits < cores else df
 
 
-def load(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    """The Parquet table `name` stored in the folder `data_dir`."""
-    return spread(spark.read.parquet(f"{data_dir.rstrip('/')}/{name}.parquet"))
+def load(spark: SparkSession, data_dir: str, name: str, *, heavy: bool = False) -> DataFrame:
+    """The Parquet table `name` stored in the folder `data_dir`.
+
+    Jobs doing expensive work per row (JSON parsing, many regular
+    expressions, Python, unpivoting) pass `heavy=True` to have a single-split
+    input spread over all cores first; cheap aggregations skip that shuffle.
+    """
+    df = spark.read.parquet(f"{data_dir.rstrip('/')}/{name}.parquet")
+    return spread(df) if heavy else df

@@ -37,7 +37,8 @@ RUN_TIME_ACCURACY = 10_000
 
 
 def log_lines(spark: SparkSession, data_dir: str) -> DataFrame:
-    return load(spark, data_dir, "event_log_lines")
+    """Event-log lines; every report parses JSON per line, so the input is spread."""
+    return load(spark, data_dir, "event_log_lines", heavy=True)
 
 
 def _z(c: str):

@@ -23,8 +23,8 @@ from estuary.sources.files import read_delimited
 ACTIVE = "02"  # registration status code of an active establishment
 
 
-def establishments(spark: SparkSession, data_dir: str) -> DataFrame:
-    return load(spark, data_dir, "establishments")
+def establishments(spark: SparkSession, data_dir: str, *, heavy: bool = False) -> DataFrame:
+    return load(spark, data_dir, "establishments", heavy=heavy)
 
 
 def read_registry_file(spark: SparkSession, path: str | list[str], **options: str) -> DataFrame:
@@ -128,7 +128,7 @@ def secondary_activity_counts(df: DataFrame) -> DataFrame:
 
 
 def registry_secondary_activity_counts(spark: SparkSession, data_dir: str) -> DataFrame:
-    return secondary_activity_counts(establishments(spark, data_dir))
+    return secondary_activity_counts(establishments(spark, data_dir, heavy=True))
 
 
 REGISTRY_SECONDARY_ACTIVITY_COUNTS_SQL = """
@@ -495,7 +495,7 @@ def column_profile(df: DataFrame) -> DataFrame:
 
 
 def registry_column_profile(spark: SparkSession, data_dir: str) -> DataFrame:
-    return column_profile(establishments(spark, data_dir))
+    return column_profile(establishments(spark, data_dir, heavy=True))
 
 
 REGISTRY_COLUMN_PROFILE_SQL = " UNION ALL ".join(
@@ -510,7 +510,7 @@ REGISTRY_COLUMN_PROFILE_SQL = " UNION ALL ".join(
 
 def registry_exact_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each distinct registry row once (NULL equal to NULL, text compared exactly)."""
-    return establishments(spark, data_dir).select(*REGISTRY_COLUMNS).distinct()
+    return establishments(spark, data_dir, heavy=True).select(*REGISTRY_COLUMNS).distinct()
 
 
 REGISTRY_EXACT_DEDUP_SQL = "SELECT DISTINCT * FROM establishments"
@@ -533,7 +533,7 @@ def latest_per_establishment(df: DataFrame) -> DataFrame:
 
 
 def registry_latest_per_establishment(spark: SparkSession, data_dir: str) -> DataFrame:
-    return latest_per_establishment(establishments(spark, data_dir))
+    return latest_per_establishment(establishments(spark, data_dir, heavy=True))
 
 
 REGISTRY_LATEST_PER_ESTABLISHMENT_SQL = f"""
@@ -557,7 +557,7 @@ def registry_company_status_mix(spark: SparkSession, data_dir: str) -> DataFrame
     Each establishment counts with its current row (`latest_per_establishment`),
     so an establishment re-listed with a newer status counts once, as it is now.
     """
-    current = latest_per_establishment(establishments(spark, data_dir))
+    current = latest_per_establishment(establishments(spark, data_dir, heavy=True))
     status = F.col("SITUACAO_CADASTRAL")
     per_company = current.groupBy("CNPJ_BASICO").agg(
         F.count(F.lit(1)).alias("establishments"),
@@ -585,7 +585,7 @@ def trade_name_search(df: DataFrame, term: str) -> DataFrame:
 
 
 def registry_trade_name_search(spark: SparkSession, data_dir: str, term: str = "sao bentinho") -> DataFrame:
-    return trade_name_search(establishments(spark, data_dir), term)
+    return trade_name_search(establishments(spark, data_dir, heavy=True), term)
 
 
 def registry_typed_table(spark: SparkSession, data_dir: str, table: str = "raw.establishments_typed") -> DataFrame:
