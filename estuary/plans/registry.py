@@ -770,3 +770,13 @@ def upsert_release(spark: SparkSession, table: str, release: DataFrame) -> DataF
     merged = kept.select(*stored.columns).unionByName(incoming.select(*stored.columns))
     tables.replace_contents(spark, table, merged)
     return spark.table(table)
+
+
+# DuckDB approximation of the search folding (lower case instead of full case
+# folding); it agrees with `fold_text` on text without characters such as 'ß'.
+REGISTRY_TRADE_NAME_SEARCH_SQL = """
+SELECT CNPJ_BASICO, CNPJ_ORDEM, CNPJ_DV, Nome_Fantasia, UF, MUNICIPIO
+FROM establishments
+WHERE Nome_Fantasia IS NOT NULL
+  AND contains(trim(regexp_replace(lower(strip_accents(nfc_normalize(Nome_Fantasia))), '\\s+', ' ', 'g')), 'sao bentinho')
+"""
