@@ -3,7 +3,8 @@
 A streaming aggregation in update mode emits, per micro-batch, the keys whose
 totals changed. Each batch's changes are written to their own folder of a
 changelog (`batch_id=N`), overwritten if the batch is replayed after a stop, so
-the changelog is idempotent. The current result is the newest change per key.
+the changelog is idempotent. The current result is the newest change per key,
+read from the latest snapshot plus the batches after it (see `compact`).
 State holds one row per key (states, stages, hours), not per input row.
 """
 
@@ -38,15 +39,73 @@ def run_aggregation(aggregated: DataFrame, *, sink: str, checkpoint: str) -> Non
     query.awaitTermination()
 
 
-def current_totals(spark: SparkSession, sink: str, keys: list[str], schema: T.StructType) -> DataFrame:
-    """The newest change per key across all batches of a changelog."""
+# A snapshot of the totals is written once this many change batches have
+# accumulated since the previous one, so readers never scan more than that many
+# change folders plus one snapshot.
+SNAPSHOT_EVERY = 100
+
+
+def _snapshots(sink: str) -> str:
+    return f"{sink.rstrip('/')}_snapshots"
+
+
+def _snapshot_schema(schema: T.StructType) -> T.StructType:
+    return T.StructType(schema.fields + [T.StructField("n_keys", T.LongType()), T.StructField("upto", T.LongType())])
+
+
+def _latest_snapshot(spark: SparkSession, sink: str, schema: T.StructType) -> int | None:
+    """The newest complete snapshot: one holding as many rows as it says it has."""
+    try:
+        snaps = spark.read.schema(_snapshot_schema(schema)).parquet(_snapshots(sink))
+        complete = snaps.groupBy("upto").agg(F.count(F.lit(1)).alias("n"), F.max("n_keys").alias("want"))
+        return complete.where(F.col("n") == F.col("want")).agg(F.max("upto")).first()[0]
+    except Exception:  # no snapshot folder written yet
+        return None
+
+
+def current_totals(
+    spark: SparkSession, sink: str, keys: list[str], schema: T.StructType, through: int | None = None
+) -> DataFrame:
+    """The newest value per key: the latest snapshot plus the change batches after it.
+
+    With `through`, only batches up to that id count (what a snapshot covers).
+    """
     full = T.StructType(schema.fields + [T.StructField("batch_id", T.LongType())])
-    log = spark.read.schema(full).parquet(sink)
+    changes = spark.read.schema(full).parquet(sink)
+    if through is not None:
+        changes = changes.where(F.col("batch_id") <= through)
+    upto = _latest_snapshot(spark, sink, schema)
+    if upto is not None:
+        snap = spark.read.schema(_snapshot_schema(schema)).parquet(_snapshots(sink)).where(F.col("upto") == upto)
+        snap = snap.drop("n_keys").withColumnRenamed("upto", "batch_id")
+        changes = changes.where(F.col("batch_id") > upto).unionByName(snap)
     values = [f.name for f in schema.fields if f.name not in keys]
-    newest = log.groupBy(*keys).agg(F.max_by(F.struct(*values), "batch_id").alias("v"))
+    newest = changes.groupBy(*keys).agg(F.max_by(F.struct(*values), "batch_id").alias("v"))
     return newest.select(*keys, *[F.col(f"v.{c}").alias(c) for c in values])
 
 
+def compact(spark: SparkSession, sink: str, keys: list[str], schema: T.StructType, every: int = SNAPSHOT_EVERY) -> bool:
+    """Write a snapshot of the totals when `every` batches arrived since the last one.
+
+    The snapshot folder is named after the last batch it covers, and every row
+    carries the snapshot's key count: a snapshot cut short by a stop holds
+    fewer rows than it claims, and readers stay on the previous one. Returns
+    whether a snapshot was written.
+    """
+    full = T.StructType(schema.fields + [T.StructField("batch_id", T.LongType())])
+    upto = _latest_snapshot(spark, sink, schema)
+    changes = spark.read.schema(full).parquet(sink)
+    if upto is not None:
+        changes = changes.where(F.col("batch_id") > upto)
+    newer = changes.agg(F.count_distinct("batch_id"), F.max("batch_id")).first()
+    if not newer[0] or newer[0] < every:
+        return False
+    totals = current_totals(spark, sink, keys, schema, through=newer[1])
+    n_keys = totals.count()
+    totals.withColumn("n_keys", F.lit(n_keys).cast("long")).write.mode("overwrite").parquet(f"{_snapshots(sink)}/upto={newer[1]}")
+    return True
+
+
 # ---------------------------------------------------------------- registry state counts
 
 STATE_COUNTS_SCHEMA = T.StructType(
@@ -65,6 +124,7 @@ def registry_state_counts_stream(spark: SparkSession, source: str, *, sink: str,
     )
     agg = rows.groupBy("UF").agg(F.count(F.lit(1)).alias("rows"), F.count("CNPJ_BASICO").alias("cnpj_count"))
     run_aggregation(agg, sink=sink, checkpoint=checkpoint)
+    compact(spark, sink, ["UF"], STATE_COUNTS_SCHEMA)
     return current_totals(spark, sink, ["UF"], STATE_COUNTS_SCHEMA)
 
 
@@ -96,7 +156,9 @@ def event_log_stage_counts_stream(spark: SparkSession, log_root: str, *, sink: s
         F.sum(F.coalesce(F.col("run_ms"), F.lit(0))).alias("total_run_ms"),
     )
     run_aggregation(agg, sink=sink, checkpoint=checkpoint)
-    return current_totals(spark, sink, ["app_id", "stage_id", "stage_attempt"], STAGE_COUNTS_SCHEMA)
+    keys = ["app_id", "stage_id", "stage_attempt"]
+    compact(spark, sink, keys, STAGE_COUNTS_SCHEMA)
+    return current_totals(spark, sink, keys, STAGE_COUNTS_SCHEMA)
 
 
 # ---------------------------------------------------------------- hourly typed-record counts
@@ -128,4 +190,5 @@ def hourly_counts_stream(spark: SparkSession, source: str, *, sink: str, checkpo
         F.count(F.lit(1)).alias("rows"), F.max("a").alias("max_a")
     )
     run_aggregation(agg, sink=sink, checkpoint=checkpoint)
+    compact(spark, sink, ["window_start"], HOURLY_SCHEMA)
     return current_totals(spark, sink, ["window_start"], HOURLY_SCHEMA)
