@@ -68,6 +68,7 @@ def stage_stats_from_logs(spark: SparkSession, log_root: str | list[str]) -> Dat
 
 
 def event_log_stage_stats(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Task counts, failures, run time and I/O per (app, stage, attempt)."""
     return stage_stats(log_lines(spark, data_dir))
 
 
@@ -125,6 +126,7 @@ def app_summary(lines: DataFrame) -> DataFrame:
 
 
 def event_log_app_summary(spark: SparkSession, data_dir: str) -> DataFrame:
+    """One summary row per application."""
     return app_summary(log_lines(spark, data_dir))
 
 
@@ -381,6 +383,7 @@ def job_durations(lines: DataFrame) -> DataFrame:
 
 
 def event_log_job_durations(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Submission, completion, duration, stage count and result per (app, job)."""
     return job_durations(log_lines(spark, data_dir))
 
 
@@ -522,6 +525,7 @@ def stage_critical_path(lines: DataFrame, max_stages_per_call: int = MAX_STAGES_
 
 
 def event_log_stage_critical_path(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The longest duration-weighted chain of dependent stages per job."""
     return stage_critical_path(log_lines(spark, data_dir))
 
 
@@ -576,6 +580,7 @@ TASK_TABLE_COLUMNS = [
 
 
 def task_rows(lines: DataFrame) -> DataFrame:
+    """Task-end events as rows of the task table."""
     return task_ends(lines).select(*TASK_TABLE_COLUMNS)
 
 

@@ -23,6 +23,7 @@ QUANTILE_ACCURACY = 10_000  # percentile_approx accuracy: rank error <= n / accu
 
 
 def listings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The raw listing export (all text) stored in `data_dir`."""
     return load(spark, data_dir, "listings")
 
 
@@ -35,6 +36,7 @@ def read_listing_export(spark: SparkSession, path: str | list[str], *, infer: bo
 
 
 def with_prices(df: DataFrame) -> DataFrame:
+    """Adds price_low, price_high and parsed from the price text."""
     low, high = price_bounds("price")
     return df.withColumns({"price_low": low, "price_high": high, "parsed": price_parsed("price")})
 
@@ -246,6 +248,7 @@ def seller_offers(df: DataFrame) -> DataFrame:
 
 
 def listings_seller_offers(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Offers per seller: count, listings with an offer, lowest price."""
     return seller_offers(listings(spark, data_dir))
 
 
@@ -378,6 +381,7 @@ def sort_by_name(df: DataFrame) -> DataFrame:
 
 
 def listings_sort_by_name(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every listing, sorted by product name (code points), NULLs first."""
     return sort_by_name(listings(spark, data_dir).select(*LISTING_COLUMNS))
 
 
@@ -398,6 +402,7 @@ def top_k_by_name(df: DataFrame, n: int = 20) -> DataFrame:
 
 
 def listings_top_k_by_name(spark: SparkSession, data_dir: str, n: int = 20) -> DataFrame:
+    """The first n listings in product-name order with a full tie-break, ranked."""
     return top_k_by_name(listings(spark, data_dir), n)
 
 

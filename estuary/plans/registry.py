@@ -24,6 +24,7 @@ ACTIVE = "02"  # registration status code of an active establishment
 
 
 def establishments(spark: SparkSession, data_dir: str, *, heavy: bool = False) -> DataFrame:
+    """The raw establishments table (all text) stored in `data_dir`."""
     return load(spark, data_dir, "establishments", heavy=heavy)
 
 
@@ -61,6 +62,7 @@ FROM establishments WHERE UF = 'SP' GROUP BY UF
 
 
 def state_status_counts(df: DataFrame) -> DataFrame:
+    """Rows and rows with a company id per (state, registration status)."""
     return df.groupBy("UF", "SITUACAO_CADASTRAL").agg(
         F.count(F.lit(1)).alias("rows"), F.count("CNPJ_BASICO").alias("cnpj_count")
     )
@@ -128,6 +130,7 @@ def secondary_activity_counts(df: DataFrame) -> DataFrame:
 
 
 def registry_secondary_activity_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Rows listing each secondary activity code, and all mentions of it."""
     return secondary_activity_counts(establishments(spark, data_dir, heavy=True))
 
 
@@ -495,6 +498,7 @@ def column_profile(df: DataFrame) -> DataFrame:
 
 
 def registry_column_profile(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Filled rows, distinct values and longest value of each of the 30 columns."""
     return column_profile(establishments(spark, data_dir, heavy=True))
 
 
@@ -533,6 +537,7 @@ def latest_per_establishment(df: DataFrame) -> DataFrame:
 
 
 def registry_latest_per_establishment(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The current row of every establishment id (latest usable status date)."""
     return latest_per_establishment(establishments(spark, data_dir, heavy=True))
 
 
@@ -585,6 +590,7 @@ def trade_name_search(df: DataFrame, term: str) -> DataFrame:
 
 
 def registry_trade_name_search(spark: SparkSession, data_dir: str, term: str = "sao bentinho") -> DataFrame:
+    """Establishments whose trade name contains `term`, ignoring case, accents and spacing."""
     return trade_name_search(establishments(spark, data_dir, heavy=True), term)
 
 
@@ -644,6 +650,7 @@ def partitioned_write_counts(df: DataFrame, path: str, partitions: int | None =
 
 
 def registry_state_partitioned_write(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Write the registry partitioned by state into a fresh folder and count each partition read back."""
     return partitioned_write_counts(establishments(spark, data_dir), fresh_path(spark, "estab-by-state"))
 
 

@@ -19,6 +19,7 @@ ARRIVAL_BLOCK = 1 << 20
 
 
 def typed_rows(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The typed records stored in `data_dir`."""
     return load(spark, data_dir, "typed_rows")
 
 
@@ -99,6 +100,7 @@ def late_arrivals(df: DataFrame, block: int = ARRIVAL_BLOCK) -> DataFrame:
 
 
 def typed_rows_late_arrivals(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Records more than a day older than the latest event time seen at a smaller record number."""
     return late_arrivals(typed_rows(spark, data_dir))
 
 
