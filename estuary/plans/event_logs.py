@@ -107,12 +107,16 @@ FROM ({_D_TASKS}) GROUP BY 1, 2, 3
 
 
 def app_summary(lines: DataFrame) -> DataFrame:
-    """One row per application: name, start, end, files, lines, jobs, tasks, failures."""
+    """One row per application: name, start, end, files, lines, jobs, tasks, failures.
+
+    The pass over every line keeps only numeric and boolean aggregates, so it
+    runs as a hash aggregate; the application name, a string, comes from the
+    few application-start events alone and is joined on afterwards.
+    """
     ev = parse_events(lines)
     kind = F.col("ev.Event")
     task_end = kind == "SparkListenerTaskEnd"
-    return ev.groupBy("app_id").agg(
-        F.min(F.when(kind == APP_START, F.col("ev.`App Name`"))).alias("app_name"),
+    counts = ev.groupBy("app_id").agg(
         F.min(F.when(kind == APP_START, F.col("ev.Timestamp"))).alias("start_ms"),
         F.max(F.when(kind == APP_END, F.col("ev.Timestamp"))).alias("end_ms"),
         F.coalesce(F.max(kind == APP_END), F.lit(False)).alias("finished"),
@@ -123,6 +127,11 @@ def app_summary(lines: DataFrame) -> DataFrame:
         F.count_if(task_end).alias("tasks"),
         F.count_if(task_end & F.col("ev.`Task Info`.Failed")).alias("failed_tasks"),
     )
+    names = good_events(lines, [APP_START]).groupBy("app_id").agg(F.min("ev.`App Name`").alias("app_name"))
+    out = join_null_safe(counts, names, ["app_id"], "left")
+    return out.select(
+        "app_id", "app_name", "start_ms", "end_ms", "finished", "files", "lines", "bad_lines", "jobs", "tasks", "failed_tasks"
+    )
 
 
 def event_log_app_summary(spark: SparkSession, data_dir: str) -> DataFrame:

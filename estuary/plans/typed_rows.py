@@ -57,11 +57,15 @@ FROM typed_rows GROUP BY d
 def typed_rows_exact_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
     """One row per record number, values exactly as stored.
 
-    Grouping on `a` alone (not on every column) keeps NaN and -0.0 in b as
-    stored: Spark normalizes floating-point grouping keys, but not the values
-    carried along.
+    Rows equal in `a` are copies, so distinct rows are distinct records. The
+    measurement is compared as its text form: Spark normalizes floating-point
+    grouping keys (-0.0 would come back as 0.0), text keeps NaN and -0.0 and
+    converts back exactly. Only grouping keys are involved, so the plan is a
+    hash aggregate rather than a sort.
     """
-    return typed_rows(spark, data_dir).dropDuplicates(["a"])
+    df = typed_rows(spark, data_dir)
+    distinct = df.select("a", F.col("b").cast("string").alias("b_text"), "c", "d", "e").distinct()
+    return distinct.select("a", F.col("b_text").cast("double").alias("b"), "c", "d", "e")
 
 
 TYPED_ROWS_EXACT_DEDUP_SQL = "SELECT DISTINCT ON (a) a, b, c, d, timezone('UTC', e) AS e FROM typed_rows"

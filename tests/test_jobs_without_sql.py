@@ -207,3 +207,16 @@ def test_partitioned_write_keeps_leading_zero_states(spark, tmp_path):
     df = spark.createDataFrame(rows, schema)
     out = sorted((r["UF"] or "", r["rows"]) for r in registry.partitioned_write_counts(df, str(tmp_path / "p")).collect())
     assert out == [("", 1), ("01", 1), ("SP", 2)]
+
+
+def test_exact_dedup_keeps_negative_zero_and_nan_as_stored(spark):
+    d = data("odd")
+    src = typed_rows.typed_rows(spark, d).dropDuplicates(["a"])
+    out = typed_rows.typed_rows_exact_dedup(spark, d)
+
+    def as_text(df):
+        return df.select("a", F.col("b").cast("string").alias("t"))
+
+    assert out.count() == src.count()
+    assert as_text(src).exceptAll(as_text(out)).count() == 0
+    assert out.where(F.col("b").cast("string") == "-0.0").count() > 0

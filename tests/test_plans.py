@@ -42,3 +42,13 @@ def test_top_k_is_bounded(spark):
     df = spark.read.parquet(os.path.join(data(), "listings.parquet"))
     plan = plan_of(listings.top_k_by_name(df, 20))
     assert "TakeOrderedAndProject" in plan
+
+
+def test_full_pass_aggregates_are_hash_based(spark):
+    from estuary.plans import event_logs
+
+    for df in [event_logs.event_log_app_summary(spark, data()), typed_rows.typed_rows_exact_dedup(spark, data())]:
+        plan = plan_of(df)
+        assert "HashAggregate" in plan
+        # a sort-based aggregate may remain only on the few application-start events
+        assert plan.count("SortAggregate") <= 2
