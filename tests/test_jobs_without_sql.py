@@ -198,6 +198,7 @@ def test_upsert_replaces_matching_ids_and_inserts_new(spark):
 
 
 def test_partitioned_write_keeps_leading_zero_states(spark, tmp_path):
+    # Made-up registry rows: only the state varies, one with a leading zero, one NULL.
     schema = ", ".join(f"{c} string" for c in REGISTRY_COLUMNS)
     base = dict.fromkeys(REGISTRY_COLUMNS)
     rows = []
