@@ -72,7 +72,7 @@ def event_log_stage_stats(spark: SparkSession, data_dir: str) -> DataFrame:
     return stage_stats(log_lines(spark, data_dir))
 
 
-# DuckDB forms of the shared parsing rules, for the reference queries.
+# DuckDB forms of the shared parsing rules, for the queries stating results.
 _D_APP = "nullif(regexp_extract(file_path, 'eventlog_v2_([^/]+)', 1), '')"
 _D_EVENTS = f"""
   SELECT file_path, line_no, line, {_D_APP} AS app_id, line::JSON AS j

@@ -46,7 +46,7 @@ def listings_price_parse(spark: SparkSession, data_dir: str) -> DataFrame:
     return with_prices(listings(spark, data_dir)).select("uniq_id", "price", "price_low", "price_high", "parsed")
 
 
-# DuckDB form of the price grammar, for the reference queries.
+# DuckDB form of the price grammar, for the queries stating results.
 _D_WS = r"[\s\x{00A0}\x{2000}-\x{200A}\x{2028}\x{2029}\x{202F}\x{205F}\x{3000}\x{85}\x{1C}-\x{1F}]"
 _D_AMOUNT = r"(?:[0-9]{1,3}(?:,[0-9]{3})+|[0-9]+)(?:\.[0-9]{1,2})?"
 _D_TRIM = f"regexp_replace(price, '^{_D_WS}+|{_D_WS}+$', '', 'g')"
