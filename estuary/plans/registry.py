@@ -606,7 +606,7 @@ WHERE Nome_Fantasia IS NOT NULL
 
 def registry_typed_table(spark: SparkSession, data_dir: str, table: str = "raw.establishments_typed") -> DataFrame:
     """Create a typed copy: all text kept, the three date columns parsed."""
-    df = establishments(spark, data_dir)
+    df = establishments(spark, data_dir, heavy=True)
     typed = df.select(
         *REGISTRY_COLUMNS,
         usable_date("DATA_SITUACAO_CADASTRAL").alias("status_date"),
@@ -723,7 +723,7 @@ def backfill_status_date(spark: SparkSession, table: str) -> DataFrame:
 def registry_status_date_backfill(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store the registry, print its schema, add and fill the typed status date."""
     name = tables.free_table_name(spark, "raw.establishments")
-    store_registry(establishments(spark, data_dir), name)
+    store_registry(establishments(spark, data_dir, heavy=True), name)
     spark.table(name).printSchema()
     return backfill_status_date(spark, name)
 
