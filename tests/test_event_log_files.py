@@ -116,3 +116,17 @@ def test_exact_median_matches_brute_force_with_null_keys(spark):
     for g in {r[0] for r in rows}:
         vals = sorted(v for k, v in rows if k == g)
         assert got[g] == (len(vals), vals[math.ceil(len(vals) / 2) - 1])
+
+
+def test_zstd_compressed_logs_read_like_plain_ones(spark, tmp_path):
+    import zstandard
+
+    # Made-up task ends, compressed as Spark's event logging writes them by default.
+    d = tmp_path / "eventlog_v2_app-7"
+    d.mkdir()
+    text = "\n".join([task_end(0, 1, 10), task_end(0, 2, 20, failed=True), task_end(1, 3, 5)]) + "\n"
+    (d / "events_1_app-7.zstd").write_bytes(zstandard.ZstdCompressor().compress(text.encode()))
+    lines = read_log_files(spark, str(tmp_path)).collect()
+    assert [r["line_no"] for r in sorted(lines, key=lambda r: r["line_no"])] == [1, 2, 3]
+    out = sorted((r["stage_id"], r["tasks"], r["failed_tasks"], r["total_run_ms"]) for r in event_logs.stage_stats_from_logs(spark, str(tmp_path)).collect())
+    assert out == [(0, 2, 1, 30), (1, 1, 0, 5)]
