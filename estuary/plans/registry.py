@@ -311,6 +311,28 @@ WHERE rank <= 5
 # ---------------------------------------------------------------- validation
 
 
+def registry_municipality_state_conflicts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Municipality codes that occur under more than one state, with the rows per state.
+
+    A municipality code belongs to one state, so a code seen under several
+    states marks rows with a wrong state or municipality. Counts are taken
+    per (municipality, state) first; the window then runs over those pairs,
+    at most one per state for each code.
+    """
+    df = establishments(spark, data_dir).where(F.col("MUNICIPIO").isNotNull() & F.col("UF").isNotNull())
+    pairs = df.groupBy("MUNICIPIO", "UF").agg(F.count(F.lit(1)).alias("rows"))
+    states = F.count(F.lit(1)).over(Window.partitionBy("MUNICIPIO"))
+    return pairs.withColumn("states", states).where(F.col("states") > 1).select("MUNICIPIO", "UF", "rows", "states")
+
+
+REGISTRY_MUNICIPALITY_STATE_CONFLICTS_SQL = """
+WITH p AS (SELECT MUNICIPIO, UF, count(*) AS rows FROM establishments
+           WHERE MUNICIPIO IS NOT NULL AND UF IS NOT NULL GROUP BY 1, 2),
+s AS (SELECT *, count(*) OVER (PARTITION BY MUNICIPIO) AS states FROM p)
+SELECT MUNICIPIO, UF, rows, states FROM s WHERE states > 1
+"""
+
+
 DATE_COLUMNS = ["DATA_SITUACAO_CADASTRAL", "DATA_INICIO_ATIVIDADE", "DATA_DA_SITUACAO_ESPECIAL"]
 
 

@@ -221,3 +221,14 @@ def test_exact_dedup_keeps_negative_zero_and_nan_as_stored(spark):
     assert out.count() == src.count()
     assert as_text(src).exceptAll(as_text(out)).count() == 0
     assert out.where(F.col("b").cast("string") == "-0.0").count() > 0
+
+
+def test_municipality_state_conflicts_flag_codes_under_two_states(spark, tmp_path):
+    # Made-up registry rows: municipality 0001 appears under SP and RS, 0002 only under MG.
+    schema = ", ".join(f"{c} string" for c in REGISTRY_COLUMNS)
+    base = dict.fromkeys(REGISTRY_COLUMNS)
+    rows = [dict(base, MUNICIPIO=m, UF=u) for m, u in [("0001", "SP"), ("0001", "SP"), ("0001", "RS"), ("0002", "MG"), (None, "SP")]]
+    folder = tmp_path / "tables"
+    spark.createDataFrame([tuple(r[c] for c in REGISTRY_COLUMNS) for r in rows], schema).write.parquet(str(folder / "establishments.parquet"))
+    out = sorted(tuple(r) for r in registry.registry_municipality_state_conflicts(spark, str(folder)).collect())
+    assert out == [("0001", "RS", 1, 2), ("0001", "SP", 2, 2)]
