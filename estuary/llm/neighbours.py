@@ -21,7 +21,7 @@ from pyspark.sql.types import DoubleType
 from estuary.llm.common import stored
 
 #: Neighbours of a vector in the graph, and rounds of comparing neighbours.
-DEGREE, DESCENTS = 20, 3
+DEGREE, DESCENTS = 20, 5
 #: Orders of all vectors for the first graph, and vectors compared at once in them.
 ORDERS, BLOCK = 5, 1024
 #: Nearest vectors a query keeps, those it expands in a round, and its most rounds.
