@@ -91,8 +91,9 @@ def _windows(texts: list, hasher: WordHasher, window: int) -> Iterator[tuple]:
 
 
 def repeated_windows(docs: DataFrame, window: int = WINDOW) -> DataFrame:
-    """(row, starts): per text the first words of its windows that occur again, in it or elsewhere.
+    """(row, first, last): the stretches of each text whose windows occur again, in it or elsewhere.
 
+    Each stretch runs from the word numbered `first` to the one before `last`.
     `row` is a hash of doc_id and text. Counts are pre-aggregated by task, so a
     passage in a third of all documents reaches a reducer once per task.
     """
@@ -126,7 +127,19 @@ def repeated_windows(docs: DataFrame, window: int = WINDOW) -> DataFrame:
     candidates = texts.join(small(open_texts, BROADCAST_DOCUMENTS), "row")
     found = stored(candidates.mapInPandas(passages, "row long, start int, passage long"), "passages")
     twice = found.groupBy("passage").agg(F.count("*").alias("n")).where("n > 1").select("passage")
-    return stored(found.join(twice, "passage").groupBy("row").agg(F.collect_set("start").alias("starts")), "repeated-passages")
+    starts = found.join(twice, "passage").groupBy("row").agg(F.collect_list("start").alias("starts"))
+
+    def joined(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for batch in batches:
+            first, last = [], []
+            for starts in batch["starts"]:
+                starts = np.unique(starts)
+                gap = np.flatnonzero(np.diff(starts) > window)
+                first.append(starts[np.r_[0, gap + 1]])
+                last.append(starts[np.r_[gap, len(starts) - 1]] + window)
+            yield pd.DataFrame({"row": batch["row"], "first": first, "last": last})
+
+    return stored(starts.mapInPandas(joined, "row long, first array<int>, last array<int>"), "repeated-passages")
 
 
 def remove_repeated_passages(docs: DataFrame, window: int = WINDOW) -> DataFrame:
@@ -142,20 +155,17 @@ def remove_repeated_passages(docs: DataFrame, window: int = WINDOW) -> DataFrame
     def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
             texts, total, removed = [], [], []
-            for text, starts in zip(batch["text"], batch["starts"], strict=True):
+            for text, first, last in zip(batch["text"], batch["first"], batch["last"], strict=True):
                 words = (text or "").encode("utf-8", "replace").split()
                 total.append(len(words))
-                if starts is not None:
-                    edges = np.zeros(len(words) + 1, np.int32)
-                    starts = np.asarray(starts)
-                    edges[starts] += 1
-                    edges[starts + window] -= 1
-                    words = [words[i] for i in np.flatnonzero(np.cumsum(edges[:-1]) == 0).tolist()]
+                if first is not None:
+                    for a, b in zip(first[::-1].tolist(), last[::-1].tolist(), strict=True):
+                        del words[a:b]
                 removed.append(total[-1] - len(words))
                 texts.append(b" ".join(words).decode())
             yield pd.DataFrame({"doc_id": batch["doc_id"].array, "text": texts, "n_words": total, "n_removed": removed})
 
-    rows = docs.select("doc_id", "text", _ROW.alias("row")).join(repeated, "row", "left").select("doc_id", "text", "starts")
+    rows = docs.select("doc_id", "text", _ROW.alias("row")).join(repeated, "row", "left").select("doc_id", "text", "first", "last")
     return rows.mapInPandas(run, f"doc_id {kind}, text string, n_words long, n_removed long")
 
 
