@@ -30,7 +30,8 @@ MARGIN, LONGEST = 4, 4
 #: Documents with repeated symbols up to which these are broadcast; beyond it texts are shuffled once for them.
 BROADCAST_DOCUMENTS = 300_000
 
-_ROW = F.xxhash64("doc_id", "text")
+def _row() -> F.Column:
+    return F.xxhash64("doc_id", "text").alias("row")
 
 
 def _merge(name: np.ndarray, start: np.ndarray, first: np.ndarray, seed: int) -> tuple[np.ndarray, np.ndarray]:
@@ -97,7 +98,7 @@ def repeated_windows(docs: DataFrame, window: int = WINDOW) -> DataFrame:
     `row` is a hash of doc_id and text. Counts are pre-aggregated by task, so a
     passage in a third of all documents reaches a reducer once per task.
     """
-    texts = docs.select(_ROW.alias("row"), "text")
+    texts = docs.select(_row(), "text")
 
     def contexts(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         hasher = WordHasher()
@@ -165,7 +166,7 @@ def remove_repeated_passages(docs: DataFrame, window: int = WINDOW) -> DataFrame
                 texts.append(b" ".join(words).decode())
             yield pd.DataFrame({"doc_id": batch["doc_id"].array, "text": texts, "n_words": total, "n_removed": removed})
 
-    rows = docs.select("doc_id", "text", _ROW.alias("row")).join(repeated, "row", "left").select("doc_id", "text", "first", "last")
+    rows = docs.select("doc_id", "text", _row()).join(repeated, "row", "left").select("doc_id", "text", "first", "last")
     return rows.mapInPandas(run, f"doc_id {kind}, text string, n_words long, n_removed long")
 
 
