@@ -7,8 +7,8 @@ from pyspark.sql import functions as F
 
 from estuary.functions.text import as_column
 
-# Exactly eight ASCII digits; `\z` so that a trailing line break never matches.
-_EIGHT_DIGITS = r"^[0-9]{8}\z"
+# Exactly eight ASCII digits, from year 1 on; `\z` so that a trailing line break never matches.
+_EIGHT_DIGITS = r"^(?!0000)[0-9]{8}\z"
 
 
 def usable_date(col: Column | str) -> Column:
@@ -20,13 +20,3 @@ def usable_date(col: Column | str) -> Column:
     """
     c = as_column(col)
     return F.when(c.rlike(_EIGHT_DIGITS), F.try_to_date(c, "yyyyMMdd"))
-
-
-def date_state(col: Column | str) -> Column:
-    """Classify a date text as 'null', 'usable' or 'unusable'."""
-    c = as_column(col)
-    return (
-        F.when(c.isNull(), F.lit("null"))
-        .when(usable_date(c).isNotNull(), F.lit("usable"))
-        .otherwise(F.lit("unusable"))
-    )

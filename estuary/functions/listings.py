@@ -29,12 +29,12 @@ def price_bounds(col: Column | str) -> tuple[Column, Column]:
     is_range = t.rlike(PRICE_RANGE)
     low = F.when(is_single, _decimal(single)).when(is_range, _decimal(lo))
     high = F.when(is_single, _decimal(single)).when(is_range, _decimal(hi))
-    return low, high
+    both = low.isNotNull() & high.isNotNull()  # an amount may be too large for the type
+    return F.when(both, low), F.when(both, high)
 
 
 def price_parsed(col: Column | str) -> Column:
-    t = trim_ws(col)
-    return F.coalesce(t.rlike(SINGLE_PRICE) | t.rlike(PRICE_RANGE), F.lit(False))
+    return price_bounds(col)[0].isNotNull()
 
 
 STOCK = rf"^([0-9]+){WS}+(\p{{L}}+)\z"
@@ -64,8 +64,8 @@ def rating(col: Column | str) -> Column:
     return F.when((v >= 0) & (v <= 5), v)
 
 
-# One seller offer: 'name (£amount)'.
-OFFER = rf"^(.+?){WS}*\(£({AMOUNT})\)\z"
+# One seller offer: 'name (£amount)'; a name may hold line breaks.
+OFFER = rf"(?s)^(.+?){WS}+\(£({AMOUNT})\)\z"
 
 
 def offer_parts(item: Column) -> tuple[Column, Column]:

@@ -60,3 +60,11 @@ def fold_text(s: pd.Series) -> pd.Series:
     Python over Arrow batches; everything around it stays in the JVM.
     """
     return s.map(fold_text_value, na_action="ignore")
+
+
+def searchable(col: Column | str) -> Column:
+    """`fold_text_value` of a column; plain ASCII text, most of it, never leaves the JVM."""
+    c = as_column(col)
+    plain = F.coalesce(c.rlike(r"^[\x00-\x7F]*\z"), F.lit(True))
+    folded = F.trim(F.regexp_replace(F.lower(c), r"[\s\x0B\x1C-\x1F]+", " "))
+    return F.when(plain, folded).otherwise(fold_text(F.when(~plain, c)))

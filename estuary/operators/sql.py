@@ -10,13 +10,13 @@ from estuary.operators import tables
 
 
 def run_sql(spark: SparkSession, query: str, *, views: dict[str, DataFrame] | None = None, args: dict[str, Any] | None = None) -> DataFrame:
-    """Run `query`, binding `views` as temporary views and `args` as named parameters.
+    """Run `query`, in which `{name}` stands for the DataFrame `views[name]` and `:name` for the value `args[name]`.
 
-    Names of tables can be parameters too, through `IDENTIFIER(:name)`.
+    No temporary view of the caller is touched. Names of tables can be
+    parameters too, through `IDENTIFIER(:name)`.
     """
-    for view, df in (views or {}).items():
-        df.createOrReplaceTempView(view)
-    return spark.sql(query, args=args or {})
+    result = spark.sql(query, args=args or {}, **(views or {}))
+    return result.select("*")  # builds on the resolved plan, so that it can be stored later
 
 
 def create_table_as_select(

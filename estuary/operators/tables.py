@@ -155,22 +155,54 @@ def update(spark: SparkSession, name: str, assignments: dict[str, Column]) -> st
     return replace_contents(spark, name, changed)
 
 
-def replace_contents(spark: SparkSession, name: str, df: DataFrame) -> str:
-    """Make `df` (which may read the table itself) the table's new contents.
+def fill_column(spark: SparkSession, name: str, column: str, dtype: str, value: Column) -> str:
+    """Set `column` of every row to `value`, adding it as nullable if the table lacks it.
 
-    `df` is written to a fresh sibling folder of the table's location; only
-    after that write succeeds does the table point there. Returns the previous
-    location.
+    The new contents are written before the table changes at all: if that
+    fails, the table keeps its columns and rows. Returns the previous location.
     """
     name = resolve_name(spark, name)
+    have = {f.name.lower(): f.dataType.simpleString() for f in spark.table(name).schema.fields}.get(column.lower())
+    if have not in (None, dtype):
+        raise TypeError(f"{name}.{column} exists as {have}, not {dtype}")
+    filled = spark.table(name).withColumn(column, value.cast(dtype))
+    new = _write_generation(spark, name, filled)
+    add_column(spark, name, column, dtype, if_missing=True)
+    return _move_to(spark, name, new)
+
+
+def _detail(spark: SparkSession, name: str, label: str) -> str:
+    rows = spark.sql(f"DESCRIBE TABLE EXTENDED {quote_name(name)}").where(F.col("col_name") == label).collect()
+    return rows[-1]["data_type"] if rows else ""
+
+
+def _write_generation(spark: SparkSession, name: str, df: DataFrame) -> str:
+    """Write `df` in the table's own format to a fresh sibling folder of its location."""
+    if any(c.isPartition for c in spark.catalog.listColumns(name)):
+        raise ValueError(f"{name} is partitioned; its rows can't be replaced as a whole")
+    new = f"{table_location(spark, name).rstrip('/')}-g{uuid.uuid4().hex[:8]}"
+    df.write.mode("errorifexists").format(_detail(spark, name, "Provider") or "parquet").save(new)
+    return new
+
+
+def _move_to(spark: SparkSession, name: str, new: str) -> str:
     old = table_location(spark, name)
-    new = f"{old.rstrip('/')}-g{uuid.uuid4().hex[:8]}"
-    df.select(*spark.table(name).columns).write.mode("errorifexists").parquet(new)
     spark.sql(f"ALTER TABLE {quote_name(name)} SET LOCATION {_sql_text(new)}")
     spark.catalog.refreshTable(name)
     return old
 
 
+def replace_contents(spark: SparkSession, name: str, df: DataFrame) -> str:
+    """Make `df` (which may read the table itself) the table's new contents.
+
+    `df` is written, in the table's format, to a fresh sibling folder of its
+    location; only after that write succeeds does the table point there.
+    Returns the previous location. A partitioned table is refused unchanged.
+    """
+    name = resolve_name(spark, name)
+    return _move_to(spark, name, _write_generation(spark, name, df.select(*spark.table(name).columns)))
+
+
 def get_property(spark: SparkSession, name: str, key: str) -> str | None:
     """A table property's value, or None when unset."""
     name = resolve_name(spark, name)

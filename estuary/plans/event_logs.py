@@ -37,8 +37,8 @@ RUN_TIME_ACCURACY = 10_000
 
 
 def log_lines(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Event-log lines; every report parses JSON per line, so the input is spread."""
-    return load(spark, data_dir, "event_log_lines", heavy=True)
+    """Event-log lines."""
+    return load(spark, data_dir, "event_log_lines")
 
 
 def _z(c: str):
@@ -190,10 +190,6 @@ FROM ({_D_TASKS}) GROUP BY 1, 2
 """
 
 
-# Run times are bucketed by this many low bits (1024 ms) for the exact median.
-MEDIAN_BUCKET_BITS = 10
-
-
 def join_null_safe(left: DataFrame, right: DataFrame, keys: list[str], how: str = "inner") -> DataFrame:
     """Join on `keys` where NULL matches NULL (a NULL app or stage is still a group)."""
     renamed = right.select(*[F.col(k).alias(f"_r_{k}") for k in keys], *[c for c in right.columns if c not in keys])
@@ -202,43 +198,25 @@ def join_null_safe(left: DataFrame, right: DataFrame, keys: list[str], how: str
     return joined if how in ("left_semi", "left_anti") else joined.drop(*[f"_r_{k}" for k in keys])
 
 
-def exact_lower_median(values: DataFrame, keys: list[str], value: str) -> DataFrame:
-    """Per group: n and the value at 1-based rank ceil(n/2) of its sorted integer values.
+def event_log_stage_skew(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Median and longest successful task run time per stage attempt, and their ratio.
 
-    Exact, with bounded work per group however large a group is. Pass one
-    counts values per (group, bucket of 2^MEDIAN_BUCKET_BITS) and finds the
-    bucket holding the median rank; pass two counts the distinct values of
-    that one bucket only. Both counts aggregate map-side, and every window runs
-    over one group's buckets or one bucket's values, never over raw rows.
+    Task ends are counted per run time first, so the running sums that find the
+    median see each distinct run time of a stage once, not its tasks.
     """
-    bucketed = values.select(*keys, F.col(value).alias("v")).withColumn(
-        "bucket", F.shiftright(F.col("v"), MEDIAN_BUCKET_BITS)
-    )
-    per_bucket = bucketed.groupBy(*keys, "bucket").agg(F.count(F.lit(1)).alias("c"))
-    group = Window.partitionBy(*keys)
-    upto = group.orderBy("bucket").rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    ranked = per_bucket.withColumns({"n": F.sum("c").over(group), "cum": F.sum("c").over(upto)})
-    target = ranked.withColumn("r", F.ceil(F.col("n") / 2)).where(
-        (F.col("cum") >= F.col("r")) & (F.col("cum") - F.col("c") < F.col("r"))
-    ).select(*keys, "bucket", "n", (F.col("r") - (F.col("cum") - F.col("c"))).alias("r_in"))
-    inside = join_null_safe(bucketed, target, [*keys, "bucket"], "left_semi")
-    per_value = inside.groupBy(*keys, "v").agg(F.count(F.lit(1)).alias("c"))
-    upto_v = Window.partitionBy(*keys).orderBy("v").rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    picked = join_null_safe(per_value, target.drop("bucket"), keys).withColumn("cum", F.sum("c").over(upto_v))
-    return picked.where((F.col("cum") >= F.col("r_in")) & (F.col("cum") - F.col("c") < F.col("r_in"))).select(
-        *keys, "n", F.col("v").alias("median")
-    )
-
-
-def event_log_stage_skew(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Median and longest successful task run time per stage attempt, and their ratio."""
     keys = ["app_id", "stage_id", "stage_attempt"]
     t = task_ends(log_lines(spark, data_dir)).where(
         (F.col("failed") == F.lit(False)) & (F.col("killed") == F.lit(False)) & F.col("run_ms").isNotNull()
     )
-    medians = exact_lower_median(t, keys, "run_ms")
-    longest = t.groupBy(*keys).agg(F.max("run_ms").alias("max_run_ms"))
-    out = join_null_safe(medians, longest, keys).select(*keys, "n", F.col("median").alias("median_run_ms"), "max_run_ms")
+    per_value = t.groupBy(*keys, "run_ms").agg(F.count(F.lit(1)).alias("c"))
+    group = Window.partitionBy(*keys)
+    upto = group.orderBy("run_ms").rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    ranked = per_value.withColumns({"n": F.sum("c").over(group), "upto": F.sum("c").over(upto)})
+    out = ranked.groupBy(*keys).agg(
+        F.max("n").alias("n"),
+        F.min(F.when(F.col("upto") >= F.ceil(F.col("n") / 2), F.col("run_ms"))).alias("median_run_ms"),
+        F.max("run_ms").alias("max_run_ms"),
+    )
     ratio = F.when(F.col("median_run_ms") != 0, F.col("max_run_ms").cast("double") / F.col("median_run_ms"))
     return out.withColumn("skew_ratio", ratio)
 
@@ -282,7 +260,7 @@ def event_log_executor_loss(spark: SparkSession, data_dir: str) -> DataFrame:
 EVENT_LOG_EXECUTOR_LOSS_SQL = f"""
 SELECT app_id, count(*) AS lost_task_ends, count(DISTINCT lost_executor) AS lost_executors,
        sum(coalesce(run_ms, 0))::BIGINT AS lost_run_ms
-FROM (SELECT *, j->>'$."Task End Reason"."Executor Id"' AS lost_executor FROM (
+FROM (SELECT *, coalesce(j->>'$."Task End Reason"."Executor ID"', j->>'$."Task End Reason"."Executor Id"') AS lost_executor FROM (
   SELECT app_id, (j->>'$."Task Metrics"."Executor Run Time"')::BIGINT AS run_ms, j
   FROM ({_D_EVENTS}) WHERE j->>'$.Event' = 'SparkListenerTaskEnd'
     AND j->>'$."Task End Reason"."Reason"' = 'ExecutorLostFailure'))
@@ -379,7 +357,7 @@ def job_durations(lines: DataFrame) -> DataFrame:
             F.max("ev.`Job Result`.Result").alias("result"),
         )
     )
-    j = starts.join(ends, ["app_id", "job_id"], "left")
+    j = join_null_safe(starts, ends, ["app_id", "job_id"], "left")
     return j.select(
         "app_id",
         "job_id",
@@ -450,52 +428,13 @@ def _longest_chain(pdf: pd.DataFrame) -> pd.DataFrame:
     )
 
 
-# Jobs with at most this many stages are walked in one pandas call each; the
-# walk of a larger job runs as rounds of DataFrame joins instead.
-MAX_STAGES_PER_CALL = 50_000
-
-
-def _relaxed_longest_paths(stages: DataFrame, scratch: str) -> DataFrame:
-    """Longest chains of large jobs by repeated relaxation over DataFrames.
-
-    Round i gives every stage its best chain of up to i+1 stages ending there:
-    its duration plus the best value among its parents in the same job. Values
-    only grow, so the rounds stop when none changes, at the latest after as
-    many rounds as the largest job has stages. Each round is written below
-    `scratch` and read back, which cuts the lineage.
-    """
-    spark = stages.sparkSession
-    keys = ["app_id", "job_id"]
-    nodes = stages.select(*keys, "stage_id", "duration_ms")
-    edges = stages.select(*keys, F.col("stage_id").alias("child"), F.explode("parents").alias("parent"))
-    edges = join_null_safe(edges, nodes.select(*keys, F.col("stage_id").alias("parent")), [*keys, "parent"], "left_semi")
-    edges = edges.where(F.col("child") != F.col("parent"))
-    best = nodes.select(*keys, "stage_id", F.col("duration_ms").alias("best"))
-    rounds = stages.groupBy(*keys).count().agg(F.max("count")).first()[0] or 0
-    for i in range(rounds):
-        reach = join_null_safe(edges, best.select(*keys, F.col("stage_id").alias("parent"), F.col("best").alias("pb")), [*keys, "parent"])
-        up = reach.groupBy(*keys, F.col("child").alias("stage_id")).agg(F.max("pb").alias("up"))
-        relaxed = join_null_safe(nodes, up, [*keys, "stage_id"], "left").select(
-            *keys, "stage_id", (F.col("duration_ms") + F.coalesce(F.col("up"), F.lit(0))).alias("best")
-        )
-        relaxed.write.parquet(f"{scratch}/round={i}")
-        relaxed = spark.read.parquet(f"{scratch}/round={i}")
-        previous = best.withColumnRenamed("best", "prev")
-        changed = join_null_safe(relaxed, previous, [*keys, "stage_id"]).where(F.col("best") != F.col("prev"))
-        best = relaxed
-        if not changed.limit(1).count():
-            break
-    return best.groupBy(*keys).agg(F.max("best").alias("critical_path_ms"))
-
-
-def stage_critical_path(lines: DataFrame, max_stages_per_call: int = MAX_STAGES_PER_CALL) -> DataFrame:
+def stage_critical_path(lines: DataFrame) -> DataFrame:
     """Per job, the largest summed stage duration along a chain of dependent stages.
 
     Stage durations and parent lists are aggregated per (app, stage) with the
     DataFrame API and written once to the shared folder (one small row per job
-    stage). A job whose stage count is within `max_stages_per_call` is walked
-    by a topological longest-path pass in pandas, one job per call; larger
-    jobs, checked by a count, are walked by `_relaxed_longest_paths`.
+    stage). Each job is then walked by a topological longest-path pass in pandas.
+    Its stage list arrived in one log line, so one job always fits one call.
     """
     spark = lines.sparkSession
     scratch = fresh_path(spark, "critical-path")
@@ -519,15 +458,9 @@ def stage_critical_path(lines: DataFrame, max_stages_per_call: int = MAX_STAGES_
     per_stage.write.parquet(f"{scratch}/job_stages")
     per_stage = spark.read.parquet(f"{scratch}/job_stages")
     with_stage = per_stage.where(F.col("stage_id").isNotNull())
-    sizes = with_stage.groupBy("app_id", "job_id").agg(F.count(F.lit(1)).alias("job_stages"))
-    sized = join_null_safe(with_stage, sizes, ["app_id", "job_id"])
-    small = sized.where(F.col("job_stages") <= max_stages_per_call).drop("job_stages")
-    large = sized.where(F.col("job_stages") > max_stages_per_call).drop("job_stages")
-    paths = small.groupBy("app_id", "job_id").applyInPandas(
+    paths = with_stage.groupBy("app_id", "job_id").applyInPandas(
         _longest_chain, schema="app_id string, job_id bigint, critical_path_ms bigint"
     )
-    if large.limit(1).count():
-        paths = paths.unionByName(_relaxed_longest_paths(large, f"{scratch}/rounds"))
     # Jobs listing no stage still get a row, with an empty path.
     empty = per_stage.groupBy("app_id", "job_id").agg(F.count("stage_id").alias("k")).where("k = 0")
     return paths.unionByName(empty.select("app_id", "job_id", F.lit(0).cast("bigint").alias("critical_path_ms")))
@@ -593,49 +526,38 @@ def task_rows(lines: DataFrame) -> DataFrame:
     return task_ends(lines).select(*TASK_TABLE_COLUMNS)
 
 
-# Table property holding the modification-time cut-off for the next run's
-# file listing, and the margin kept below each run's start for clock skew
-# between the driver and the store.
-READ_FROM = "estuary.logs_modified_after"
-LISTING_MARGIN = dt.timedelta(hours=1)
-
-# Largest number of per-file high-water rows broadcast to every task (~40 MB).
-MAX_BROADCAST_FILES = 200_000
+# Table property naming the stored list of log files, with their lengths, that the table already holds.
+READ_FILES = "estuary.log_files_read"
 
 
 def update_task_table(spark: SparkSession, log_root: str, table: str, *, canonical_root: str | None = None) -> DataFrame:
     """Add the task-end lines of new or grown log files to `table`; create it on first use.
 
-    Each file's stored high-water line number (one small row per file) is
-    joined to the freshly read lines, so only lines past it are parsed and
-    appended. Files only grow at the end, so nothing is stored twice however
-    often the job runs, including after a stop: an append commits as one job.
-    Files untouched since the previous run (less a margin) are not even listed
-    for reading; that cut-off is only an optimization, the high-water marks
-    keep the result exact. With `canonical_root`, paths are stored as
-    `rebase_paths` reports them.
+    A file is read again if its path and length are not in the list kept from
+    the last finished run, whatever its timestamp says, so files that arrive
+    late are found. Of the files read, only lines not stored yet are appended:
+    a run after a stop, even one in the middle of an append, neither loses nor
+    repeats a line. With `canonical_root`, paths are stored as `rebase_paths`
+    reports them.
     """
-    started = dt.datetime.now(dt.timezone.utc)
+    files = spark.read.format("binaryFile").option("recursiveFileLookup", "true").load(log_root).select("path", "length")
+    listing = fresh_path(spark, "log-files")
+    files.write.parquet(listing)
+    files = spark.read.parquet(listing)
     exists = tables.table_exists(spark, table)
-    since = tables.get_property(spark, table, READ_FROM) if exists else None
-    lines = read_log_files(spark, log_root, modified_after=since)
-    if canonical_root is not None:
-        lines = rebase_paths(lines, log_root, canonical_root)
-    if not exists:
-        tables.create_table(task_rows(lines), table, location=fresh_path(spark, "task-table"))
-    else:
-        stored = spark.table(table).groupBy("file_path").agg(F.max("line_no").alias("stored_to"))
-        # One row per log file. Broadcast it when a count proves it small, so
-        # the lines are never shuffled by file (one long-running application's
-        # file can hold a large share of them); beyond that the join is left to
-        # adaptive execution, which splits skewed partitions.
-        if stored.count() <= MAX_BROADCAST_FILES:
-            stored = F.broadcast(stored)
-        fresh = lines.join(stored, "file_path", "left").where(
-            F.col("stored_to").isNull() | (F.col("line_no") > F.col("stored_to"))
-        )
-        tables.append(task_rows(fresh.drop("stored_to")), table)
-    tables.set_property(spark, table, READ_FROM, (started - LISTING_MARGIN).strftime("%Y-%m-%dT%H:%M:%S"))
+    known = tables.get_property(spark, table, READ_FILES) if exists else None
+    changed = files.join(spark.read.parquet(known), ["path", "length"], "left_anti") if known else files
+    paths = [r["path"] for r in changed.select("path").collect()]
+    if paths or not exists:
+        lines = read_log_files(spark, paths or log_root)
+        if canonical_root is not None:
+            lines = rebase_paths(lines, log_root, canonical_root)
+        if not exists:
+            tables.create_table(task_rows(lines), table, location=fresh_path(spark, "task-table"))
+        else:
+            stored = spark.table(table).select("file_path", "line_no")
+            tables.append(task_rows(lines).join(stored, ["file_path", "line_no"], "left_anti").select(*TASK_TABLE_COLUMNS), table)
+    tables.set_property(spark, table, READ_FILES, listing)
     return spark.table(table)
 
 

@@ -471,7 +471,3 @@ def csv_to_raw_table(spark: SparkSession, source: str | list[str], table: str =
         raise tables.TableExistsError(f"table {table} already exists")
     df = read_listing_export(spark, source, infer=True)
     return tables.create_table(df, table, location=fresh_path(spark, "listings-raw"))
-
-
-LISTINGS_TABLE_SQL = "SELECT * FROM listings"
-LISTINGS_ROW_COUNT_SQL = "SELECT count(*) AS row_count FROM listings"

@@ -51,7 +51,7 @@ def today_utc() -> dt.date:
 PHASE_ONE_QUERY = """
 SELECT uniq_id, product_name, manufacturer, price, number_available_in_stock,
        amazon_category_and_sub_category, description, sellers
-FROM listings
+FROM {listings}
 WHERE uniq_id IS NOT NULL AND price IS NOT NULL
   AND description IS NOT NULL AND number_available_in_stock IS NOT NULL
 """
@@ -75,20 +75,13 @@ def append_unpriced(listings: DataFrame, table: str = PRODUCTS, as_of: dt.date |
     return spark.table(table).where(F.col("price").isNull())
 
 
-def phase_two_done(spark: SparkSession, table: str) -> bool:
-    """Whether phase two already appended: some row carries a load date.
-
-    Appends commit as one job, so a stop during one leaves either all its rows
-    or none. The probe reads one column and stops at the first hit.
-    """
-    return bool(spark.table(table).where(F.col(LOAD_DATE).isNotNull()).select(LOAD_DATE).limit(1).count())
-
-
 def two_phase_load(listings: DataFrame, table: str = PRODUCTS, as_of: dt.date | None = None) -> DataFrame:
     """Run the phases `table` still lacks and return the finished table.
 
     Works from any state a stop can leave: no table; phase one only; widened
-    but not appended; or complete. A phase is never applied twice.
+    but not appended; appended in part; or complete. Phase two is done if as many
+    rows carry a load date as are due; if only some do, they are taken back
+    before it runs again.
     """
     spark = listings.sparkSession
     as_of = as_of or today_utc()
@@ -97,8 +90,12 @@ def two_phase_load(listings: DataFrame, table: str = PRODUCTS, as_of: dt.date |
     widened = LOAD_DATE in [c.lower() for c in spark.table(table).columns]
     if not widened:
         tables.add_column(spark, table, LOAD_DATE, "date")
-    if not phase_two_done(spark, table):
-        tables.append(complete_unpriced(listings, as_of), table)
+    due = complete_unpriced(listings, as_of)
+    dated = spark.table(table).where(F.col(LOAD_DATE).isNotNull()).count()
+    if dated != due.count():
+        if dated:
+            tables.replace_contents(spark, table, spark.table(table).where(F.col(LOAD_DATE).isNull()))
+        tables.append(due, table)
     return spark.table(table)
 
 

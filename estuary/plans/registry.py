@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from estuary.functions.dates import usable_date
-from estuary.functions.text import fold_text, fold_text_value, trim_ws
+from estuary.functions.text import searchable, fold_text_value, trim_ws
 from estuary.operators import tables
 from estuary.plans.common import load
 from estuary.schemas import REGISTRY_COLUMNS, REGISTRY_ID, REGISTRY_SCHEMA, TYPED_STATUS_DATE
@@ -23,9 +23,9 @@ from estuary.sources.files import read_delimited
 ACTIVE = "02"  # registration status code of an active establishment
 
 
-def establishments(spark: SparkSession, data_dir: str, *, heavy: bool = False) -> DataFrame:
+def establishments(spark: SparkSession, data_dir: str) -> DataFrame:
     """The raw establishments table (all text) stored in `data_dir`."""
-    return load(spark, data_dir, "establishments", heavy=heavy)
+    return load(spark, data_dir, "establishments")
 
 
 def read_registry_file(spark: SparkSession, path: str | list[str], **options: str) -> DataFrame:
@@ -115,23 +115,17 @@ FROM establishments GROUP BY CNAE_FISCAL_PRINCIPAL
 def secondary_activity_counts(df: DataFrame) -> DataFrame:
     """Per secondary activity code: listing rows (once per row) and all mentions.
 
-    Each row's list is split, trimmed and de-duplicated in place, carrying the
-    in-row occurrence count, so one explode feeds both counts.
+    A mention counts its row if it is the code's first one in the list.
     """
     items = F.filter(F.transform(F.split("CNAE_FISCAL_SECUNDARIO", ","), lambda x: trim_ws(x)), lambda x: x != "")
-    per_code = F.transform(
-        F.array_distinct(items),
-        lambda code: F.struct(code.alias("code"), F.size(F.filter(items, lambda y: y == code)).alias("n")),
-    )
-    exploded = df.select(F.explode(per_code).alias("item"))
-    return exploded.groupBy(F.col("item.code").alias("activity_code")).agg(
-        F.count(F.lit(1)).alias("rows"), F.sum(F.col("item.n").cast("bigint")).alias("mentions")
-    )
+    listed = df.select(items.alias("items")).select("items", F.posexplode("items").alias("pos", "activity_code"))
+    first = F.array_position("items", F.col("activity_code")) == F.col("pos") + 1
+    return listed.groupBy("activity_code").agg(F.count_if(first).alias("rows"), F.count(F.lit(1)).alias("mentions"))
 
 
 def registry_secondary_activity_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rows listing each secondary activity code, and all mentions of it."""
-    return secondary_activity_counts(establishments(spark, data_dir, heavy=True))
+    return secondary_activity_counts(establishments(spark, data_dir))
 
 
 REGISTRY_SECONDARY_ACTIVITY_COUNTS_SQL = """
@@ -521,7 +515,7 @@ def column_profile(df: DataFrame) -> DataFrame:
 
 def registry_column_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     """Filled rows, distinct values and longest value of each of the 30 columns."""
-    return column_profile(establishments(spark, data_dir, heavy=True))
+    return column_profile(establishments(spark, data_dir))
 
 
 REGISTRY_COLUMN_PROFILE_SQL = " UNION ALL ".join(
@@ -536,7 +530,7 @@ REGISTRY_COLUMN_PROFILE_SQL = " UNION ALL ".join(
 
 def registry_exact_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each distinct registry row once (NULL equal to NULL, text compared exactly)."""
-    return establishments(spark, data_dir, heavy=True).select(*REGISTRY_COLUMNS).distinct()
+    return establishments(spark, data_dir).select(*REGISTRY_COLUMNS).distinct()
 
 
 REGISTRY_EXACT_DEDUP_SQL = "SELECT DISTINCT * FROM establishments"
@@ -560,7 +554,7 @@ def latest_per_establishment(df: DataFrame) -> DataFrame:
 
 def registry_latest_per_establishment(spark: SparkSession, data_dir: str) -> DataFrame:
     """The current row of every establishment id (latest usable status date)."""
-    return latest_per_establishment(establishments(spark, data_dir, heavy=True))
+    return latest_per_establishment(establishments(spark, data_dir))
 
 
 REGISTRY_LATEST_PER_ESTABLISHMENT_SQL = f"""
@@ -584,7 +578,7 @@ def registry_company_status_mix(spark: SparkSession, data_dir: str) -> DataFrame
     Each establishment counts with its current row (`latest_per_establishment`),
     so an establishment re-listed with a newer status counts once, as it is now.
     """
-    current = latest_per_establishment(establishments(spark, data_dir, heavy=True))
+    current = latest_per_establishment(establishments(spark, data_dir))
     status = F.col("SITUACAO_CADASTRAL")
     per_company = current.groupBy("CNPJ_BASICO").agg(
         F.count(F.lit(1)).alias("establishments"),
@@ -607,13 +601,13 @@ HAVING count(*) FILTER (WHERE SITUACAO_CADASTRAL = '02') > 0 AND count(*) FILTER
 def trade_name_search(df: DataFrame, term: str) -> DataFrame:
     """Rows whose trade name contains `term`, ignoring case, accents and spacing."""
     needle = fold_text_value(term) or ""
-    hit = F.contains(fold_text(F.col("Nome_Fantasia")), F.lit(needle))
+    hit = F.contains(searchable("Nome_Fantasia"), F.lit(needle))
     return df.where(F.col("Nome_Fantasia").isNotNull() & hit).select(*REGISTRY_ID, "Nome_Fantasia", "UF", "MUNICIPIO")
 
 
 def registry_trade_name_search(spark: SparkSession, data_dir: str, term: str = "sao bentinho") -> DataFrame:
     """Establishments whose trade name contains `term`, ignoring case, accents and spacing."""
-    return trade_name_search(establishments(spark, data_dir, heavy=True), term)
+    return trade_name_search(establishments(spark, data_dir), term)
 
 
 # DuckDB approximation of the search folding (lower case instead of full case
@@ -626,17 +620,20 @@ WHERE Nome_Fantasia IS NOT NULL
 """
 
 
-def registry_typed_table(spark: SparkSession, data_dir: str, table: str = "raw.establishments_typed") -> DataFrame:
-    """Create a typed copy: all text kept, the three date columns parsed."""
-    df = establishments(spark, data_dir, heavy=True)
+def create_typed_registry(df: DataFrame, table: str = "raw.establishments_typed") -> DataFrame:
+    """Store a typed copy as the new table `table`: all text kept, the three date columns parsed; fail if it exists."""
     typed = df.select(
         *REGISTRY_COLUMNS,
         usable_date("DATA_SITUACAO_CADASTRAL").alias("status_date"),
         usable_date("DATA_INICIO_ATIVIDADE").alias("start_date"),
         usable_date("DATA_DA_SITUACAO_ESPECIAL").alias("special_date"),
     )
-    name = tables.free_table_name(spark, table)
-    return tables.create_table(typed, name, location=fresh_path(spark, "estab-typed"))
+    return tables.create_table(typed, table, location=fresh_path(df.sparkSession, "estab-typed"))
+
+
+def registry_typed_table(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Create a typed copy of the registry with its three dates parsed."""
+    return create_typed_registry(establishments(spark, data_dir), tables.free_table_name(spark, "raw.establishments_typed"))
 
 
 REGISTRY_TYPED_TABLE_SQL = f"""
@@ -647,28 +644,19 @@ FROM establishments
 """
 
 
-# Salt values per state for the partitioned write: enough to cut the largest
-# state into many similar ranges, few enough to sample cheaply.
-WRITE_SALTS = 4096
-
-
-def partitioned_write_counts(df: DataFrame, path: str, partitions: int | None = None) -> DataFrame:
+def partitioned_write_counts(df: DataFrame, path: str) -> DataFrame:
     """Write rows partitioned by state folder, replacing `path`, then count each partition read back.
 
-    Rows are range-partitioned on (state, salt) first: each task then holds a
-    contiguous run of one or two states and writes one file per state it
-    holds, so files stay few and large, while the salt lets the state with a
-    third of all rows spread over many tasks instead of one. The read-back
-    passes the schema so folder values stay text ('01' is not read as 1); the
-    NULL state reads back from Spark's default-partition folder as NULL.
+    Folders are named after a key derived from the state, as an empty and a NULL
+    state would share a folder otherwise; UF itself stays a column. The
+    rebalance hint lets adaptive execution size the tasks and split the state
+    that holds a third of all rows.
     """
-    spark = df.sparkSession
-    n = partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
-    salt = F.pmod(F.xxhash64(*[F.col(c) for c in REGISTRY_COLUMNS]), F.lit(WRITE_SALTS))
-    laid_out = df.select(*REGISTRY_COLUMNS).withColumn("_salt", salt).repartitionByRange(n, "UF", "_salt").drop("_salt")
-    laid_out.write.mode("overwrite").partitionBy("UF").parquet(path)
-    back = spark.read.schema(REGISTRY_SCHEMA).parquet(path)
-    return back.groupBy("UF").agg(F.count(F.lit(1)).alias("rows"))
+    key = F.coalesce(F.concat(F.lit("uf-"), F.col("UF")), F.lit("none"))
+    laid_out = df.select(*REGISTRY_COLUMNS, key.alias("state_key")).hint("rebalance", "state_key")
+    laid_out.write.mode("overwrite").partitionBy("state_key").parquet(path)
+    back = df.sparkSession.read.parquet(path)
+    return back.groupBy("state_key").agg(F.first("UF").alias("UF"), F.count(F.lit(1)).alias("rows")).drop("state_key")
 
 
 def registry_state_partitioned_write(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -737,15 +725,14 @@ def backfill_status_date(spark: SparkSession, table: str) -> DataFrame:
     before switching to it, so a failed fill leaves the table as it was.
     Returns three columns of the filled table.
     """
-    tables.add_column(spark, table, TYPED_STATUS_DATE, "date", if_missing=True)
-    tables.update(spark, table, {TYPED_STATUS_DATE: usable_date("DATA_SITUACAO_CADASTRAL")})
+    tables.fill_column(spark, table, TYPED_STATUS_DATE, "date", usable_date("DATA_SITUACAO_CADASTRAL"))
     return spark.table(table).select("CNPJ_BASICO", "DATA_INICIO_ATIVIDADE", TYPED_STATUS_DATE)
 
 
 def registry_status_date_backfill(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store the registry, print its schema, add and fill the typed status date."""
     name = tables.free_table_name(spark, "raw.establishments")
-    store_registry(establishments(spark, data_dir, heavy=True), name)
+    store_registry(establishments(spark, data_dir), name)
     spark.table(name).printSchema()
     return backfill_status_date(spark, name)
 
@@ -792,7 +779,8 @@ def upsert_release(spark: SparkSession, table: str, release: DataFrame) -> DataF
     Per id, the release's current row (latest usable status date, see
     `latest_per_establishment`) replaces every stored row of that id; ids the
     release does not carry keep their stored rows; new ids are inserted. Rows
-    with an incomplete id cannot match and are kept. The merged table is
+    with an incomplete id cannot match: those stored are kept and those of the
+    release are added. The merged table is
     written as a new generation and switched to only when the write succeeded.
     Returns the merged table.
     """
@@ -804,6 +792,7 @@ def upsert_release(spark: SparkSession, table: str, release: DataFrame) -> DataF
     # keys (however many) are not shuffled into one partition.
     kept = stored.where(complete).join(incoming.select(*REGISTRY_ID), REGISTRY_ID, "left_anti")
     kept = kept.unionByName(stored.where(~complete))
+    incoming = incoming.select(*REGISTRY_COLUMNS).unionByName(release.where(~complete).select(*REGISTRY_COLUMNS))
     if typed:
         incoming = incoming.withColumn(TYPED_STATUS_DATE, usable_date("DATA_SITUACAO_CADASTRAL"))
     merged = kept.select(*stored.columns).unionByName(incoming.select(*stored.columns))

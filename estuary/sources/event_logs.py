@@ -51,7 +51,7 @@ EVENT_SCHEMA = T.StructType(
         T.StructField("Stage ID", _L),
         T.StructField("Stage Attempt ID", _L),
         T.StructField("Stage Info", _STAGE_INFO),
-        T.StructField("Task End Reason", T.StructType([T.StructField("Reason", _S), T.StructField("Executor Id", _S)])),
+        T.StructField("Task End Reason", T.MapType(_S, _S)),
         T.StructField(
             "Task Info",
             T.StructType(
@@ -140,6 +140,7 @@ def task_ends(lines: DataFrame) -> DataFrame:
     ev = good_events(lines, [TASK_END])
     info = F.col("ev.`Task Info`")
     metrics = F.col("ev.`Task Metrics`")
+    reason = F.col("ev.`Task End Reason`")
     cols = {
         "stage_id": F.col("ev.`Stage ID`"),
         "stage_attempt": F.col("ev.`Stage Attempt ID`"),
@@ -151,8 +152,9 @@ def task_ends(lines: DataFrame) -> DataFrame:
         "failed": info["Failed"],
         "killed": info["Killed"],
         "speculative": info["Speculative"],
-        "end_reason": F.col("ev.`Task End Reason`.Reason"),
-        "lost_executor": F.col("ev.`Task End Reason`.`Executor Id`"),
+        "end_reason": reason["Reason"],
+        # Spark writes "Executor ID"; some logs spell it "Executor Id".
+        "lost_executor": F.coalesce(reason["Executor ID"], reason["Executor Id"]),
         "run_ms": metrics["Executor Run Time"],
         "bytes_read": metrics["Input Metrics"]["Bytes Read"],
         "shuffle_bytes": metrics["Shuffle Write Metrics"]["Shuffle Bytes Written"],
@@ -177,7 +179,7 @@ def _split_bound(df: DataFrame) -> int:
 
 
 def read_log_files(
-    spark: SparkSession, root: str | list[str], *, with_line_numbers: bool = True, modified_after: str | None = None
+    spark: SparkSession, root: str | list[str], *, with_line_numbers: bool = True
 ) -> DataFrame:
     """Every line of every event-log file below `root`: (file_path, line_no, line).
 
@@ -188,13 +190,9 @@ def read_log_files(
     which a small per-split table (one row per split) provides. That table is
     broadcast when the file listing bounds its size; for folders with more
     splits than that the lines are joined to it by (file, split) instead.
-
-    `modified_after` ('YYYY-MM-DDTHH:mm:ss', UTC) skips files not modified since.
     """
     paths = [root] if isinstance(root, str) else list(root)
     reader = spark.read.option("recursiveFileLookup", "true")
-    if modified_after:
-        reader = reader.option("modifiedAfter", modified_after).option("timeZone", "UTC")
     raw = (
         reader.text(paths)
         .select(

@@ -12,6 +12,7 @@ from __future__ import annotations
 
 from collections.abc import Callable
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -39,6 +40,9 @@ def run_aggregation(aggregated: DataFrame, *, sink: str, checkpoint: str) -> Non
     query.awaitTermination()
 
 
+# Files in a micro-batch at most, so that a backlog is worked off in batches.
+FILES_PER_BATCH = 1000
+
 # A snapshot of the totals is written once this many change batches have
 # accumulated since the previous one, so readers never scan more than that many
 # change folders plus one snapshot.
@@ -53,14 +57,21 @@ def _snapshot_schema(schema: T.StructType) -> T.StructType:
     return T.StructType(schema.fields + [T.StructField("n_keys", T.LongType()), T.StructField("upto", T.LongType())])
 
 
+def _read_written(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
+    """The rows below `path`; none if nothing was written there yet, as for a landing folder still empty."""
+    try:
+        return spark.read.schema(schema).parquet(path)
+    except AnalysisException as error:
+        if error.getCondition() != "PATH_NOT_FOUND":
+            raise
+        return spark.createDataFrame([], schema)
+
+
 def _latest_snapshot(spark: SparkSession, sink: str, schema: T.StructType) -> int | None:
     """The newest complete snapshot: one holding as many rows as it says it has."""
-    try:
-        snaps = spark.read.schema(_snapshot_schema(schema)).parquet(_snapshots(sink))
-        complete = snaps.groupBy("upto").agg(F.count(F.lit(1)).alias("n"), F.max("n_keys").alias("want"))
-        return complete.where(F.col("n") == F.col("want")).agg(F.max("upto")).first()[0]
-    except Exception:  # no snapshot folder written yet
-        return None
+    snaps = _read_written(spark, _snapshots(sink), _snapshot_schema(schema))
+    complete = snaps.groupBy("upto").agg(F.count(F.lit(1)).alias("n"), F.max("n_keys").alias("want"))
+    return complete.where(F.col("n") == F.col("want")).agg(F.max("upto")).first()[0]
 
 
 def current_totals(
@@ -71,7 +82,7 @@ def current_totals(
     With `through`, only batches up to that id count (what a snapshot covers).
     """
     full = T.StructType(schema.fields + [T.StructField("batch_id", T.LongType())])
-    changes = spark.read.schema(full).parquet(sink)
+    changes = _read_written(spark, sink, full)
     if through is not None:
         changes = changes.where(F.col("batch_id") <= through)
     upto = _latest_snapshot(spark, sink, schema)
@@ -94,7 +105,7 @@ def compact(spark: SparkSession, sink: str, keys: list[str], schema: T.StructTyp
     """
     full = T.StructType(schema.fields + [T.StructField("batch_id", T.LongType())])
     upto = _latest_snapshot(spark, sink, schema)
-    changes = spark.read.schema(full).parquet(sink)
+    changes = _read_written(spark, sink, full)
     if upto is not None:
         changes = changes.where(F.col("batch_id") > upto)
     newer = changes.agg(F.count_distinct("batch_id"), F.max("batch_id")).first()
@@ -120,6 +131,7 @@ def registry_state_counts_stream(spark: SparkSession, source: str, *, sink: str,
         .option("sep", ";")
         .option("quote", '"')
         .option("escape", '"')
+        .option("maxFilesPerTrigger", FILES_PER_BATCH)
         .csv(source)
     )
     agg = rows.groupBy("UF").agg(F.count(F.lit(1)).alias("rows"), F.count("CNPJ_BASICO").alias("cnpj_count"))
@@ -143,9 +155,14 @@ STAGE_COUNTS_SCHEMA = T.StructType(
 
 
 def event_log_stage_counts_stream(spark: SparkSession, log_root: str, *, sink: str, checkpoint: str) -> DataFrame:
-    """Update per-stage task counts with the event-log files landed so far below `log_root`."""
+    """Update per-stage task counts with the event-log files landed so far below `log_root`.
+
+    Files must land whole: a file is read once, so lines added to it later
+    would not be counted.
+    """
     lines = (
         spark.readStream.format("text")
+        .option("maxFilesPerTrigger", FILES_PER_BATCH)
         .load(f"{log_root.rstrip('/')}/{LOG_DIR_MARK}*/*")
         .select(F.col("_metadata.file_path").alias("file_path"), F.col("value").alias("line"))
     )
@@ -185,7 +202,8 @@ def hourly_counts_stream(spark: SparkSession, source: str, *, sink: str, checkpo
     their hour, and the state is one row per hour of event time, which the
     time range bounds, not the row count.
     """
-    rows = spark.readStream.schema(TYPED_ROWS_SCHEMA).parquet(source).where(F.col("e").isNotNull())
+    landed = spark.readStream.schema(TYPED_ROWS_SCHEMA).option("maxFilesPerTrigger", FILES_PER_BATCH)
+    rows = landed.parquet(source).where(F.col("e").isNotNull())
     agg = rows.groupBy(F.window("e", "1 hour").start.alias("window_start")).agg(
         F.count(F.lit(1)).alias("rows"), F.max("a").alias("max_a")
     )

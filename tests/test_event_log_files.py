@@ -88,34 +88,51 @@ def test_critical_path_on_a_known_graph(spark):
     )
     out = sorted((r["job_id"], r["critical_path_ms"]) for r in event_logs.stage_critical_path(lines).collect())
     assert out == [(0, 31), (1, 7)]
-    relaxed = event_logs.stage_critical_path(lines, max_stages_per_call=0)
-    assert sorted((r["job_id"], r["critical_path_ms"]) for r in relaxed.collect()) == out
 
 
-def test_both_critical_path_walks_agree_on_the_tables(spark):
+def test_task_table_takes_late_files_and_finishes_a_partial_append(spark, tmp_path):
     import os
 
-    d = os.path.join(os.environ["TEST_DATA_DIR"], "sf0.01")
-    lines = event_logs.log_lines(spark, d)
-    a = sorted(tuple(r) for r in event_logs.stage_critical_path(lines).collect())
-    b = sorted(tuple(r) for r in event_logs.stage_critical_path(lines, max_stages_per_call=0).collect())
-    assert a == b and len(a) > 0
-
-
-def test_exact_median_matches_brute_force_with_null_keys(spark):
-    import math
-    import random
-
-    rng = random.Random(5)
-    rows = []
-    for g, n in [("a", 1), ("b", 2), ("c", 7), (None, 5), ("big", 3000)]:
-        for _ in range(n):
-            rows.append((g, rng.choice([0, 3, 1023, 1024, 5000, rng.randint(0, 100_000)])))
-    df = spark.createDataFrame(rows, "g string, v long")
-    got = {r["g"]: (r["n"], r["median"]) for r in event_logs.exact_lower_median(df, ["g"], "v").collect()}
-    for g in {r[0] for r in rows}:
-        vals = sorted(v for k, v in rows if k == g)
-        assert got[g] == (len(vals), vals[math.ceil(len(vals) / 2) - 1])
+    from estuary.operators import tables
+
+    # Made-up task ends.
+    def land(app, ends):
+        folder = tmp_path / f"eventlog_v2_{app}"
+        folder.mkdir(exist_ok=True)
+        (folder / f"events_1_{app}").write_text("\n".join(ends) + "\n")
+        return folder / f"events_1_{app}"
+
+    name = tables.free_table_name(spark, "logs.tasks")
+    first = land("app-1", [task_end(0, 1, 10), task_end(0, 2, 20)])
+    assert event_logs.update_task_table(spark, str(tmp_path), name).count() == 2
+    late = land("app-2", [task_end(0, 1, 5)])
+    os.utime(late, (1, 1))
+    assert event_logs.update_task_table(spark, str(tmp_path), name).count() == 3
+    # Only the last of two new lines was stored before a stop.
+    land("app-1", [task_end(0, i, 10 * i) for i in (1, 2, 3, 4)])
+    rows = event_logs.task_rows(read_log_files(spark, str(first)))
+    tables.append(rows.where("line_no = 4"), name)
+    assert event_logs.update_task_table(spark, str(tmp_path), name).count() == 5
+    assert event_logs.update_task_table(spark, str(tmp_path), name).count() == 5
+
+
+def log_table(spark, folder, events):
+    rows = [("s3a://h/eventlog_v2_app-9/events_1_app-9", i + 1, json.dumps(e)) for i, e in enumerate(events)]
+    spark.createDataFrame(rows, "file_path string, line_no long, line string").write.parquet(f"{folder}/event_log_lines.parquet")
+    return str(folder)
+
+
+def test_executor_loss_reads_both_spellings_of_the_key(spark, tmp_path):
+    lost = [{"Event": "SparkListenerTaskEnd", "Stage ID": 0, "Stage Attempt ID": 0, "Task Info": {"Task ID": i},
+             "Task End Reason": {"Reason": "ExecutorLostFailure", key: str(i)}} for i, key in enumerate(["Executor ID", "Executor Id"])]
+    got = event_logs.event_log_executor_loss(spark, log_table(spark, tmp_path, lost)).first()
+    assert (got["lost_task_ends"], got["lost_executors"]) == (2, 2)
+
+
+def test_stage_skew_takes_the_lower_median(spark, tmp_path):
+    ends = [json.loads(task_end(s, i, ms)) for s, times in ((0, [5, 1, 9, 3]), (1, [7]), (2, [4, 4, 4, 8, 2])) for i, ms in enumerate(times)]
+    got = event_logs.event_log_stage_skew(spark, log_table(spark, tmp_path, ends)).collect()
+    assert {r["stage_id"]: (r["n"], r["median_run_ms"], r["max_run_ms"]) for r in got} == {0: (4, 3, 9), 1: (1, 7, 7), 2: (5, 4, 8)}
 
 
 def test_zstd_compressed_logs_read_like_plain_ones(spark, tmp_path):

@@ -6,7 +6,7 @@ from decimal import Decimal
 import pytest
 from pyspark.sql import functions as F
 
-from estuary.functions.dates import date_state, usable_date
+from estuary.functions.dates import usable_date
 from estuary.functions.listings import offer_parts, price_bounds, price_parsed, rating, review_count, stock_parts
 from estuary.functions.text import brand_key, fold_text, fold_text_value, squeeze_ws, top_category, trim_ws
 from estuary.sources.event_logs import is_json_object
@@ -18,16 +18,12 @@ def one_col(spark, values, expr, dtype="string"):
 
 
 def test_usable_date_accepts_only_real_eight_digit_dates(spark):
-    values = ["20240229", "0", "00000000", "", "20230229", "202406081", "2024061", "20240608 ", "2024-06-08", None, "20240101\n", "２０２４０１０１"]
+    values = ["20240229", "0", "00000000", "00000101", "", "20230229", "202406081", "2024061", "20240608 ", "2024-06-08", None, "20240101\n", "２０２４０１０１"]
     got = one_col(spark, values, usable_date)
     assert got[0] == dt.date(2024, 2, 29)
     assert got[1:] == [None] * (len(values) - 1)
 
 
-def test_date_state_classifies(spark):
-    assert one_col(spark, [None, "20240101", "x"], date_state) == ["null", "usable", "unusable"]
-
-
 def test_usable_date_never_throws_under_ansi(spark):
     spark.conf.set("spark.sql.ansi.enabled", "true")
     assert one_col(spark, ["20231340", "99999999"], usable_date) == [None, None]
@@ -100,3 +96,21 @@ def test_fold_text_matches_python(spark):
 def test_is_json_object(spark):
     lines = ['{"a":1}', ' {"a":1} ', '{"a":', '[1,2]', '"s"', "null", '{"a":1} x', '{"a":1}{"b":2}', "", "{}", '{"a":1},{"b":2}']
     assert one_col(spark, lines, is_json_object) == [True, True, False, False, False, False, False, False, False, True, False]
+
+
+def test_amount_too_large_for_the_price_type_does_not_parse(spark):
+    df = spark.createDataFrame([("£99999999999999",), ("£1 - £99999999999999",), ("£2",)], "p string")
+    got = [tuple(r) for r in df.select(*price_bounds("p"), price_parsed("p")).collect()]
+    assert got[:2] == [(None, None, False)] * 2 and got[2][2]
+
+
+def test_offer_names_may_hold_line_breaks_and_need_a_blank_before_the_price(spark):
+    df = spark.createDataFrame([("Shop\nTwo (£2.00)",), ("Tight(£2.00)",)], "o string")
+    assert [r[0] for r in df.select(offer_parts(F.col("o"))[0]).collect()] == ["Shop\nTwo", None]
+
+
+def test_searchable_folds_like_the_plain_function(spark):
+    from estuary.functions.text import fold_text_value, searchable
+
+    names = ["  SAO \t Bento ", "São  BENTO", "Straße", "", None, "a\x1cb"]
+    assert one_col(spark, names, searchable) == [fold_text_value(n) for n in names]

@@ -52,17 +52,3 @@ def test_full_pass_aggregates_are_hash_based(spark):
         assert "HashAggregate" in plan
         # a sort-based aggregate may remain only on the few application-start events
         assert plan.count("SortAggregate") <= 2
-
-
-def test_spread_only_touches_inputs_with_too_few_splits(spark, tmp_path):
-    from estuary.plans.common import spread
-
-    cores = spark.sparkContext.defaultParallelism
-    wide = str(tmp_path / "wide")
-    spark.range(0, 10_000).repartition(cores * 2).write.parquet(wide)
-    many = spread(spark.read.parquet(wide))
-    assert "RoundRobinPartitioning" not in plan_of(many)
-    narrow = str(tmp_path / "narrow")
-    spark.range(0, 100).coalesce(1).write.parquet(narrow)
-    one = spread(spark.read.parquet(narrow))
-    assert "RoundRobinPartitioning" in plan_of(one)

@@ -83,3 +83,11 @@ def test_a_cut_short_snapshot_is_ignored(spark, tmp_path):
     assert counts._latest_snapshot(spark, sink, counts.STATE_COUNTS_SCHEMA) is None
     out = counts.current_totals(spark, sink, ["UF"], counts.STATE_COUNTS_SCHEMA)
     assert sorted((r["UF"], r["rows"]) for r in out.collect()) == [("RS", 2), ("SP", 3)]
+
+
+def test_running_counts_of_an_empty_landing_folder_are_empty(spark, tmp_path):
+    from estuary.streaming import counts
+
+    (tmp_path / "landing").mkdir()
+    out = counts.registry_state_counts_stream(spark, str(tmp_path / "landing"), sink=str(tmp_path / "sink"), checkpoint=str(tmp_path / "ck"))
+    assert out.columns == ["UF", "rows", "cnpj_count"] and out.count() == 0

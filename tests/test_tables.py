@@ -92,10 +92,10 @@ def test_sql_with_parameters_and_create_as_select(spark, tmp_path):
     from estuary.operators.sql import create_table_as_select, run_sql
 
     rows = spark.createDataFrame([("SP", "1"), ("RS", "2"), ("SP", None)], "UF string, id string")
-    got = run_sql(spark, "SELECT count(id) AS n FROM regs WHERE UF = :state", views={"regs": rows}, args={"state": "SP"})
+    got = run_sql(spark, "SELECT count(id) AS n FROM {regs} WHERE UF = :state", views={"regs": rows}, args={"state": "SP"})
     assert got.first()["n"] == 1
     name = fresh(spark, "t_ctas.items")
-    out = create_table_as_select(spark, "SELECT * FROM regs WHERE UF = :state", name, views={"regs": rows}, args={"state": "RS"}, location=str(tmp_path / "g0"))
+    out = create_table_as_select(spark, "SELECT * FROM {regs} WHERE UF = :state", name, views={"regs": rows}, args={"state": "RS"}, location=str(tmp_path / "g0"))
     assert [tuple(r) for r in out.collect()] == [("RS", "2")]
     with pytest.raises(tables.TableExistsError):
         create_table_as_select(spark, "SELECT 1 AS x", name)
@@ -134,13 +134,73 @@ def test_local_rows_bind_to_the_declared_schema(spark):
 
     utc = dt.timezone.utc
     rows = [
-        (1, 2.0, "string1", dt.date(2000, 1, 1), dt.datetime(2000, 1, 1, 12, 0, tzinfo=utc)),
-        (2, 3.0, "string2", dt.date(2000, 2, 1), dt.datetime(2000, 1, 2, 12, 0, tzinfo=utc)),
-        (4, 5.0, "string3", dt.date(2000, 3, 1), dt.datetime(2000, 1, 3, 12, 0, tzinfo=utc)),
+        (7, float("nan"), "Grüße\t", dt.date(1999, 12, 31), dt.datetime(2024, 2, 29, 23, 59, 59, 123456, tzinfo=utc)),
+        (-1, None, None, None, None),
     ]
     df = from_rows(spark, rows, TYPED_ROWS_DDL)
-    assert df.count() == 3
     assert df.schema.simpleString() == "struct<a:bigint,b:double,c:string,d:date,e:timestamp>"
-    assert df.where("a = 4").selectExpr("hour(e) AS h").first()["h"] == 12
+    kept = df.where("a = 7").selectExpr("isnan(b)", "c", "d", "date_format(e, 'yyyy-MM-dd HH:mm:ss.SSSSSS')").first()
+    assert tuple(kept) == (True, "Grüße\t", dt.date(1999, 12, 31), "2024-02-29 23:59:59.123456")
+    assert tuple(df.where("a = -1").first())[1:] == (None,) * 4
     with pytest.raises(Exception):
         from_rows(spark, [(1, 2, "x", None, None)], TYPED_ROWS_DDL).collect()
+
+
+def test_update_keeps_the_format_and_refuses_partitioned_tables(spark):
+    rows = spark.createDataFrame([(1, "a"), (2, "b")], "k int, v string")
+    orc = tables.free_table_name(spark, "raw.orc_rows")
+    tables.create_table(rows, orc, provider="orc")
+    tables.update(spark, orc, {"v": F.upper("v")})
+    assert sorted(tuple(r) for r in spark.table(orc).collect()) == [(1, "A"), (2, "B")]
+    parts = tables.free_table_name(spark, "raw.part_rows")
+    tables.create_table(rows, parts, partition_by=["v"])
+    with pytest.raises(ValueError):
+        tables.update(spark, parts, {"k": F.lit(0)})
+    assert sorted(r["k"] for r in spark.table(parts).collect()) == [1, 2]
+
+
+def test_failed_fill_leaves_the_columns_as_they_were(spark):
+    name = tables.free_table_name(spark, "raw.fill_rows")
+    tables.create_table(spark.createDataFrame([("x",)], "v string"), name)
+    with pytest.raises(Exception):
+        tables.fill_column(spark, name, "n", "int", F.raise_error(F.lit("stop")).cast("int"))
+    assert spark.table(name).columns == ["v"]
+    tables.fill_column(spark, name, "n", "int", F.length("v"))
+    assert tuple(spark.table(name).first()) == ("x", 1)
+
+
+def test_products_load_finishes_a_partial_second_phase(spark):
+    import datetime as dt
+
+    from estuary.plans import products
+    from estuary.schemas import LISTING_COLUMNS
+
+    rows = [tuple(str(i) if c != "price" or i < 2 else None for c in LISTING_COLUMNS) for i in range(6)]
+    listings = spark.createDataFrame(rows, ", ".join(f"{c} string" for c in LISTING_COLUMNS))
+    listings.limit(1).createOrReplaceTempView("listings")  # the caller's own view
+    name, day = tables.free_table_name(spark, "raw.partial_products"), dt.date(2024, 1, 2)
+    products.create_products(listings, name)
+    tables.append(products.complete_unpriced(listings, day).limit(1), name, evolve=True)
+    done = products.two_phase_load(listings, name, day)
+    assert sorted(r["uniq_id"] for r in done.collect()) == list("012345")
+    assert spark.table("listings").count() == 1
+
+
+def test_registry_jobs_lose_no_row_with_a_missing_key(spark, tmp_path):
+    from estuary.plans import registry
+    from estuary.schemas import REGISTRY_COLUMNS
+
+    def rows(*values):
+        data = [tuple({"CNPJ_BASICO": b, "CNPJ_ORDEM": "1", "CNPJ_DV": "2", "UF": uf}.get(c) for c in REGISTRY_COLUMNS) for b, uf in values]
+        return spark.createDataFrame(data, ", ".join(f"{c} string" for c in REGISTRY_COLUMNS))
+
+    counts = registry.partitioned_write_counts(rows(("1", ""), ("2", None), ("3", None), ("4", "SP")), str(tmp_path / "by-state"))
+    assert {(r["UF"], r["rows"]) for r in counts.collect()} == {("", 1), (None, 2), ("SP", 1)}
+    name = tables.free_table_name(spark, "raw.merge_rows")
+    registry.store_registry(rows(("1", "SP"), (None, "RJ")), name)
+    merged = registry.upsert_release(spark, name, rows(("1", "RS"), (None, "BA"), ("9", "SP")))
+    assert sorted(r["UF"] for r in merged.collect()) == ["BA", "RJ", "RS", "SP"]
+    taken = tables.free_table_name(spark, "raw.typed_rows")
+    registry.create_typed_registry(rows(("1", "SP")), taken)
+    with pytest.raises(tables.TableExistsError):
+        registry.create_typed_registry(rows(("1", "SP")), taken)
