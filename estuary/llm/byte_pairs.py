@@ -12,6 +12,7 @@ from __future__ import annotations
 import base64
 import os
 import unicodedata
+from array import array
 from collections.abc import Iterator
 
 import numpy as np
@@ -27,7 +28,7 @@ WHITE_SPACE = [*range(0x09, 0x0E), 0x20, 0x85, 0xA0, 0x1680, *range(0x2000, 0x20
 #: Endings that follow an apostrophe as one piece.
 ENDINGS = ("s", "t", "re", "ve", "m", "ll", "d")
 #: Pieces a worker remembers; it forgets all when full, which bounds its memory.
-REMEMBERED = 400_000
+REMEMBERED = 1_000_000
 RANKS_FILE = "byte_bpe_multi_50k.tiktoken"
 
 
@@ -122,7 +123,7 @@ class _Pieces(dict):
     def __missing__(self, piece: str) -> bytes:
         if len(self) >= REMEMBERED:
             self.clear()
-        ids = np.array(merge(piece.encode("utf-8", "replace"), self.ranks), np.int32).tobytes()
+        ids = array("i", merge(piece.encode("utf-8", "replace"), self.ranks)).tobytes()
         if len(piece) <= 64:
             self[piece] = ids
         return ids

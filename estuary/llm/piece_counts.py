@@ -22,7 +22,7 @@ MARK = "▁"
 #: An unknown codepoint scores this much less than the worst piece.
 UNKNOWN = 10.0
 #: Words a worker remembers; it forgets all when full, which bounds its memory.
-REMEMBERED = 400_000
+REMEMBERED = 1_000_000
 MODEL_FILE = "piece_bpe_32k.model"
 
 

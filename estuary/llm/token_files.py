@@ -30,7 +30,7 @@ BLOCK, LANES = 2048, 2048
 #: Slots that remember what followed two ids, and one id.
 SLOTS_2, SLOTS_1 = 1024, 512
 #: Words a worker remembers; it forgets all when full, which bounds its memory.
-REMEMBERED = 400_000
+REMEMBERED = 1_000_000
 BROADCAST_SEGMENTS = 1_000_000
 TOKENIZER_FILE, END_ID = "word_bpe_49k.json", 2
 
