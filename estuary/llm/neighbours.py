@@ -21,11 +21,11 @@ from pyspark.sql.types import DoubleType
 from estuary.llm.common import stored
 
 #: Neighbours of a vector in the graph, and rounds of comparing neighbours.
-DEGREE, DESCENTS = 20, 5
+DEGREE, DESCENTS = 20, 4
 #: Orders of all vectors for the first graph, and vectors compared at once in them.
-ORDERS, BLOCK = 5, 1024
+ORDERS, BLOCK = 8, 2048
 #: Nearest vectors a query keeps, those it expands in a round, and its most rounds.
-BEAM, EXPANDED, ROUNDS = 64, 32, 6
+BEAM, EXPANDED, ROUNDS = 100, 50, 6
 #: Better neighbours that one comparison proposes to a vector.
 PROPOSED = 5
 
