@@ -116,6 +116,27 @@ def test_near_copies_match_brute_force(spark, none):
     assert near_copies.link_near_copies(none).count() == 0
 
 
+def test_near_copies_within_a_family_of_looser_copies_match_brute_force(spark):
+    rng = random.Random(8)
+    base, rows = [f"b{i}" for i in range(120)], []
+    for _ in range(250):
+        copy = list(rng.choice([base, rows[-1][1].split() if rows else base]))
+        for _ in range(rng.randrange(1, 8)):
+            at = rng.randrange(len(copy))
+            copy[at : at + rng.choice([0, 1, 1, 2])] = rng.choice([[], ["new"], [f"n{rng.randrange(40)}"]])
+        rows.append((len(rows), " ".join(copy if len(copy) > 90 else base)))
+    sets = [{tuple(w[i : i + 4]) for i in range(len(w) - 3)} for w in (t.split() for _, t in rows)]
+    expected = list(range(len(rows)))
+    for i, a in enumerate(sets):
+        for j, b in enumerate(sets[:i]):
+            if 100 * len(a & b) >= 85 * len(a | b):
+                low, high = sorted((expected[i], expected[j]))
+                expected = [low if e == high else e for e in expected]
+    assert 20 < len(set(expected)) < 230
+    got = near_copies.link_near_copies(spark.createDataFrame(rows, "doc_id long, text string")).collect()
+    assert {r["doc_id"]: r["component_id"] for r in got} == dict(enumerate(expected))
+
+
 def test_repeated_passages_match_brute_force(spark, none):
     numbers = lambda a, b: " ".join(map(str, range(a, b)))
     texts = [*TEXTS, numbers(0, 100), "q " + numbers(20, 60) + " q", numbers(70, 104), "x y " * 40, numbers(200, 260) + " z " + numbers(210, 250)]
