@@ -25,9 +25,9 @@ DEGREE, DESCENTS = 20, 4
 #: Orders of all vectors for the first graph, and vectors compared at once in them.
 ORDERS, BLOCK = 8, 2048
 #: Nearest vectors a query keeps, those it expands in a round, and its most rounds.
-BEAM, EXPANDED, ROUNDS = 100, 50, 6
+BEAM, EXPANDED, ROUNDS = 250, 60, 8
 #: Better neighbours that one comparison proposes to a vector.
-PROPOSED = 5
+PROPOSED = 8
 
 
 def _matrix(vectors) -> np.ndarray:
