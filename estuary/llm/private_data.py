@@ -175,7 +175,7 @@ def span_report(docs: DataFrame) -> DataFrame:
     """Per document: counts by kind, a digest of the base spans, and all spans as text."""
     rows = find_private(docs, ["doc_id"])
     names = F.array(*[F.lit(k) for k in KINDS])
-    listed = lambda spans: F.array_join(
+    listed = lambda spans: F.array_join(
         F.transform(spans, lambda s: F.concat_ws(":", F.get(names, s["kind"]), s["start"], s["end"])), ","
     )
     base = F.filter("spans", lambda s: s["kind"] < KINDS.index("term"))

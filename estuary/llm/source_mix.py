@@ -59,7 +59,7 @@ def mix_thresholds(sizes: DataFrame) -> DataFrame:
     targets = stored(source_targets(sizes), "source-targets")
     copies = F.when(F.col("source_size") > 0, F.floor(F.col("target") / F.col("source_size"))).otherwise(0).cast("long")
     targets = targets.withColumn("copies", copies).withColumn("rest", F.col("target") - F.col("copies") * F.col("source_size"))
-    same = lambda a, b: a["source"].eqNullSafe(b["source"])
+    same = lambda a, b: a["source"].eqNullSafe(b["source"])
 
     coarse = sizes.groupBy("source", _hash(COARSE).alias("bucket")).agg(F.sum("size").alias("words"))
     upto = Window.partitionBy("source").orderBy("bucket")

@@ -50,7 +50,7 @@ def pairs(docs):
 
 def test_exact_copies_group_texts_equal_but_for_white_space(docs, none):
     rows = pairs(docs)
-    bare = lambda t: re.sub(r"[\x20\x09-\x0D]", "", t)
+    bare = lambda t: re.sub(r"[\x20\x09-\x0D]", "", t)
     groups = collections.defaultdict(list)
     for i, t in rows:
         groups[bare(t)].append((-len(t), -1 if i is None else i))
@@ -138,7 +138,7 @@ def test_near_copies_within_a_family_of_looser_copies_match_brute_force(spark):
 
 
 def test_repeated_passages_match_brute_force(spark, none):
-    numbers = lambda a, b: " ".join(map(str, range(a, b)))
+    numbers = lambda a, b: " ".join(map(str, range(a, b)))
     texts = [*TEXTS, numbers(0, 100), "q " + numbers(20, 60) + " q", numbers(70, 104), "x y " * 40, numbers(200, 260) + " z " + numbers(210, 250)]
     words = [WORD.findall(t or "") for t in texts]
     seen = collections.Counter(tuple(w[i : i + 35]) for w in words for i in range(len(w) - 34))
