@@ -112,11 +112,12 @@ def test_near_copies_match_brute_force(spark, none):
     table = spark.createDataFrame(rows, "doc_id long, text string")
     got = {r["doc_id"]: (r["n_shingles"], r["component_id"]) for r in near_copies.link_near_copies(table).collect()}
     assert got == {i: (len(s), e) for (i, _), s, e in zip(rows, sets, expected, strict=True)}
-    assert near_copies.drop_near_copies(table).count() == len(set(expected))
+    assert near_copies.drop_near_copies(table, 4, 85).count() == len(set(expected))
     assert near_copies.link_near_copies(none).count() == 0
 
 
-def test_near_copies_within_a_family_of_looser_copies_match_brute_force(spark):
+@pytest.mark.parametrize("n, percent", [(4, 85), (5, 80)])
+def test_near_copies_within_a_family_of_looser_copies_match_brute_force(spark, n, percent):
     rng = random.Random(8)
     base, rows = [f"b{i}" for i in range(120)], []
     for _ in range(250):
@@ -125,16 +126,19 @@ def test_near_copies_within_a_family_of_looser_copies_match_brute_force(spark):
             at = rng.randrange(len(copy))
             copy[at : at + rng.choice([0, 1, 1, 2])] = rng.choice([[], ["new"], [f"n{rng.randrange(40)}"]])
         rows.append((len(rows), " ".join(copy if len(copy) > 90 else base)))
-    sets = [{tuple(w[i : i + 4]) for i in range(len(w) - 3)} for w in (t.split() for _, t in rows)]
+    sets = [{tuple(w[i : i + n]) for i in range(len(w) - n + 1)} for w in (t.split() for _, t in rows)]
     expected = list(range(len(rows)))
     for i, a in enumerate(sets):
         for j, b in enumerate(sets[:i]):
-            if 100 * len(a & b) >= 85 * len(a | b):
+            if 100 * len(a & b) >= percent * len(a | b):
                 low, high = sorted((expected[i], expected[j]))
                 expected = [low if e == high else e for e in expected]
     assert 20 < len(set(expected)) < 230
-    got = near_copies.link_near_copies(spark.createDataFrame(rows, "doc_id long, text string")).collect()
+    table = spark.createDataFrame(rows, "doc_id long, text string")
+    got = near_copies.link_near_copies(table, n, percent).collect()
     assert {r["doc_id"]: r["component_id"] for r in got} == dict(enumerate(expected))
+    if (n, percent) == (near_copies.DROP_WORDS, near_copies.DROP_PERCENT):
+        assert {r["doc_id"] for r in near_copies.drop_near_copies(table).collect()} == set(expected)
 
 
 def test_repeated_passages_match_brute_force(spark, none):
@@ -162,6 +166,9 @@ def test_byte_pairs_equal_the_library_and_decode_to_the_text(docs, none):
         assert r["ids"] == library.encode_ordinary(texts[r["doc_id"]])
         assert bytes(r["decoded"]).decode() == texts[r["doc_id"]]
     rng, classes = random.Random(1), byte_pairs.codepoint_classes()
+    pieces = ["".join(rng.choices(" aethlnrs1é漢'😀", k=rng.randrange(64))) for _ in range(3000)]
+    together = byte_pairs.merge_all([p.encode() for p in pieces], ranks, byte_pairs.mergeable_pairs(ranks))
+    assert [np.frombuffer(ids, np.int32).tolist() for ids in together] == [byte_pairs.merge(p.encode(), ranks) if p else [] for p in pieces]
     for _ in range(3000):
         text = "".join(rng.choice(["'", "s", "ll", "re", " ", "\n", "a", "É", "1", "!", "\xa0", "漢"]) for _ in range(rng.randrange(12)))
         cuts = byte_pairs.piece_starts(text, classes)
