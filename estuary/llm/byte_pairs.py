@@ -68,26 +68,66 @@ def piece_starts(text: str, classes: np.ndarray) -> list[int]:
 
 def merge(piece: bytes, ranks: dict[bytes, int]) -> list[int]:
     """Token ids of one piece: the adjacent pair of lowest rank merges first, the leftmost on ties."""
-    if piece in ranks:
-        return [ranks[piece]]
-    if len(piece) > 200:
-        return _merge_long(piece, ranks)
-    parts = [piece[i : i + 1] for i in range(len(piece))]
-    far = len(ranks) + 1
-    pairs = [ranks.get(a + b, far) for a, b in zip(parts, parts[1:], strict=False)]
-    while pairs and (low := min(pairs)) < far:
-        i = pairs.index(low)
-        parts[i : i + 2] = [parts[i] + parts[i + 1]]
-        del pairs[i]
-        if i:
-            pairs[i - 1] = ranks.get(parts[i - 1] + parts[i], far)
-        if i < len(pairs):
-            pairs[i] = ranks.get(parts[i] + parts[i + 1], far)
-    return [ranks[p] for p in parts]
+    return [ranks[piece]] if piece in ranks else _merge_long(piece, ranks)
+
+
+def mergeable_pairs(ranks: dict[bytes, int]) -> tuple[np.ndarray, np.ndarray]:
+    """The pairs of ids that merge, as sorted 64-bit keys, and the id that each becomes."""
+    found = {-1: 0}  # never looked up; a vocabulary of bytes alone has no pairs
+    for token, rank in ranks.items():
+        for i in range(1, len(token)):
+            left, right = ranks.get(token[:i]), ranks.get(token[i:])
+            if left is not None and right is not None:
+                found[left << 32 | right] = rank
+    keys = np.array(sorted(found), np.int64)
+    return keys, np.array([found[k] for k in keys.tolist()], np.int64)
+
+
+def merge_all(pieces: list[bytes], ranks: dict[bytes, int], pairs: tuple[np.ndarray, np.ndarray]) -> list[bytes]:
+    """What `merge` gives for each piece, as packed 32-bit integers.
+
+    All pieces merge in step: each round finds the pair of lowest rank in
+    every piece that still has one.
+    """
+    out = [array("i", (ranks[p],)).tobytes() if p in ranks else b"" for p in pieces]
+    which = np.array([i for i, ids in enumerate(out) if not ids and pieces[i]], np.int64)
+    if not len(which):
+        return out
+    keys, merged = pairs
+    far = 1 << 30  # above every rank
+
+    def rank_at(at: np.ndarray) -> np.ndarray:
+        """The rank, and then the place, of the pairs that start at these parts."""
+        pair = ids[at] << 32 | ids[at + 1]
+        spot = np.minimum(np.searchsorted(keys, pair), len(keys) - 1)
+        return np.where((keys[spot] == pair) & (owner[at] == owner[at + 1]), merged[spot], far)
+
+    single = np.array([ranks[bytes([b])] for b in range(256)], np.int64)
+    ids = np.append(single[np.frombuffer(b"".join([pieces[i] for i in which.tolist()]), np.uint8)], 0)
+    owner = np.append(np.repeat(which, [len(pieces[i]) for i in which.tolist()]), -1)  # a last part that belongs to no piece
+    rank = np.append(rank_at(np.arange(len(ids) - 1)), far)
+    while len(ids) > 1:
+        starts = np.flatnonzero(np.diff(owner[:-1], prepend=-1))
+        low = np.minimum.reduceat(rank[:-1] << 32 | np.arange(len(ids) - 1), starts)
+        at, going = low & 0xFFFFFFFF, low >> 32 < far
+        if not going.all():
+            ends = np.append(starts[1:], len(ids) - 1)
+            packed = ids.astype(np.int32)
+            for i, a, b in zip(owner[starts[~going]].tolist(), starts[~going].tolist(), ends[~going].tolist(), strict=True):
+                out[i] = packed[a:b].tobytes()
+        stay = np.append(np.repeat(going, np.diff(starts, append=len(ids) - 1)), True)
+        at = at[going]
+        ids[at] = rank[at]
+        stay[at + 1] = False
+        at = np.cumsum(stay)[at] - 1
+        ids, owner, rank = ids[stay], owner[stay], rank[stay]
+        before = at[at > 0] - 1
+        rank[at], rank[before] = rank_at(at), rank_at(before)
+    return out
 
 
 def _merge_long(piece: bytes, ranks: dict[bytes, int]) -> list[int]:
-    """The same merges from a heap over linked parts, for pieces such as a line of thousands of letters."""
+    """Merges from a heap over linked parts, which also suits a line of thousands of letters."""
     import heapq
 
     n = len(piece)
@@ -116,17 +156,19 @@ def _merge_long(piece: bytes, ranks: dict[bytes, int]) -> list[int]:
 class _Pieces(dict):
     """Ids of the pieces seen lately, as packed 32-bit integers."""
 
-    def __init__(self, ranks: dict[bytes, int]):
+    def __init__(self, ranks: dict[bytes, int], pairs: tuple[np.ndarray, np.ndarray]):
         super().__init__()
-        self.ranks = ranks
+        self.ranks, self.pairs = ranks, pairs
 
-    def __missing__(self, piece: str) -> bytes:
-        if len(self) >= REMEMBERED:
+    def learn(self, pieces: set[str]) -> None:
+        """Encode those of the pieces that are new, but for long ones, which hardly come again."""
+        if len(self) + len(pieces) > REMEMBERED:
             self.clear()
-        ids = array("i", merge(piece.encode("utf-8", "replace"), self.ranks)).tobytes()
-        if len(piece) <= 64:
-            self[piece] = ids
-        return ids
+        new = [p for p in pieces.difference(self) if len(p) <= 64]
+        self.update(zip(new, merge_all([p.encode("utf-8", "replace") for p in new], self.ranks, self.pairs), strict=True))
+
+    def __missing__(self, piece: str) -> bytes:
+        return array("i", merge(piece.encode("utf-8", "replace"), self.ranks)).tobytes()
 
 
 def read_ranks(path: str) -> dict[bytes, int]:
@@ -142,20 +184,19 @@ def encode(docs: DataFrame, ranks: dict[bytes, int]) -> DataFrame:
     its end last. A null or empty text has no ids. No rows are shuffled; the
     ranks, a vocabulary of fixed size, go to each task.
     """
-    sent = shared(docs.sparkSession, (ranks, codepoint_classes()))
+    sent = shared(docs.sparkSession, (ranks, mergeable_pairs(ranks), codepoint_classes()))
 
     def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        known, classes = kept(sent, lambda data: (_Pieces(data[0]), data[1]))
+        known, classes = kept(sent, lambda data: (_Pieces(*data[:2]), data[2]))
         for batch in batches:
             for first in range(0, len(batch), 500):
                 rows = batch.iloc[first : first + 500]
-                ids, offsets = [], []
-                for text in rows["text"]:
-                    text = text or ""
-                    cuts = piece_starts(text, classes)
-                    pieces = [text[a:b] for a, b in zip(cuts, cuts[1:], strict=False)]
-                    ids.append(np.frombuffer(b"".join([known[p] for p in pieces]), np.int32))
-                    offsets.append(np.array(cuts, np.int32))
+                texts = [text or "" for text in rows["text"]]
+                offsets = [piece_starts(text, classes) for text in texts]
+                pieces = [[text[a:b] for a, b in zip(cuts, cuts[1:], strict=False)] for text, cuts in zip(texts, offsets, strict=True)]
+                known.learn(set().union(*pieces))
+                ids = [np.frombuffer(b"".join(map(known.__getitem__, p)), np.int32) for p in pieces]
+                offsets = [np.array(cuts, np.int32) for cuts in offsets]
                 yield pd.DataFrame({"doc_id": rows["doc_id"].array, "ids": ids, "offsets": offsets})
 
     kind = docs.schema["doc_id"].dataType.simpleString()
