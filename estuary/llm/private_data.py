@@ -5,21 +5,24 @@ such a value can identify it even when the value itself is masked. How
 strongly it does is estimated from the corpus: a term t leaves
 -log2 p(value | t) bits of uncertainty about the value, which is the value's
 information content minus its pointwise mutual information with the term.
-Terms that leave too few bits are removed as well.
+Terms that leave too few bits are removed as well, wherever they stand: in a
+text without the value they still lead to it.
 """
 
 from __future__ import annotations
 
 import hashlib
 import re
+import zlib
 from bisect import bisect_left, bisect_right
 from collections.abc import Iterator
 
+import numpy as np
 import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from estuary.llm.common import documents, small, stored
+from estuary.llm.common import documents, kept, shared, small, stored
 
 #: Kinds of spans, in the order in which they are listed.
 KINDS = ("email", "ip", "card", "phone", "term")
@@ -28,6 +31,10 @@ MOST_BITS, LEAST_CONTEXTS = 1.0, 3
 #: Words on either side of a value that count as its context.
 REACH = 8
 BROADCAST_TERMS = 500_000
+#: Checksums, modulo this, by which tasks pass over words that are surely no disclosing terms.
+SLOTS = 1 << 24
+#: Words of which a task remembers whether it can pass over them.
+REMEMBERED = 1_000_000
 
 LOCAL = frozenset("abcdefghijklmnopqrstuvwxyzABCDEFGHIJKLMNOPQRSTUVWXYZ0123456789._%+-")
 DOMAIN = re.compile(r"[A-Za-z0-9-]+(?:\.[A-Za-z0-9-]+)+")
@@ -38,7 +45,7 @@ PHONE = re.compile(r"\+[0-9][\x20().0-9-]+[0-9]")
 DIGIT = re.compile("[0-9]")
 WORD = re.compile(r"[^\x20\x09-\x0D]+")
 SPANS = "array<struct<kind:int,start:int,end:int>>"
-NEAR = "array<struct<value:string,term:string,start:int,end:int,context:long>>"
+TERMS = "array<struct<term:string,start:int,end:int>>"
 
 
 def _emails(text: str) -> Iterator[tuple[int, int]]:
@@ -75,43 +82,94 @@ def find_values(text: str) -> list[tuple[int, int, int]]:
     return found
 
 
-def _context(text: str, values: list[tuple[int, int, int]]) -> Iterator[tuple[str, str, int, int, int]]:
-    """The words around each value, with a hash of them all."""
-    words = [m.span() for m in WORD.finditer(text)]
-    hidden = sorted((a, b) for _, a, b in values)
-    starts = [a for a, _ in words]
+def _bare(word: str) -> str:
+    """The term that a word stands for."""
+    return word.strip(".,;:!?()\"'").lower()
+
+
+def _covered(starts: list[int], values: list[tuple[int, int, int]]) -> set[int]:
+    """Which of the words that begin at `starts` have a part in a value."""
     covered = set()
-    for a, b in hidden:
+    for _, a, b in values:
         covered.update(range(max(0, bisect_right(starts, a) - 1), bisect_left(starts, b)))
+    return covered
+
+
+def _context(text: str, values: list[tuple[int, int, int]]) -> Iterator[tuple[str, str, int]]:
+    """(value, term, context) for the words around each value, with a hash of them all."""
+    words = [m.span() for m in WORD.finditer(text)]
+    starts = [a for a, _ in words]
+    covered = _covered(starts, values)
     for kind, a, b in values:
         first, last = max(0, bisect_right(starts, a) - 1), bisect_left(starts, b)
         near = [i for i in range(max(0, first - REACH), min(len(words), last + REACH)) if i not in covered]
-        terms = [(text[s:e].strip(".,;:!?()\"'").lower(), s, e) for s, e in (words[i] for i in near)]
+        terms = [_bare(text[s:e]) for s, e in (words[i] for i in near)]
         value = f"{kind}:{text[a:b].lower()}"
-        context = hash_words(" ".join(t for t, _, _ in terms))
-        for term, s, e in terms:
+        context = hash_words(" ".join(terms))
+        for term in terms:
             if term:
-                yield value, term, s, e, context
+                yield value, term, context
 
 
 def hash_words(text: str) -> int:
     return int.from_bytes(hashlib.blake2b(text.encode("utf-8", "replace"), digest_size=8).digest(), "little", signed=True)
 
 
-def _values(docs: DataFrame, keep: list[str]) -> DataFrame:
-    """`keep`, spans and near (terms around them) of every row of `docs`."""
-    kind = f"struct<spans:{SPANS},near:{NEAR}>"
+def _near(docs: DataFrame) -> DataFrame:
+    """(row_id, value, term, context): a row for each term beside a value."""
 
-    @F.pandas_udf(kind)
+    def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for batch in batches:
+            rows = []
+            for row_id, text in zip(batch["row_id"].tolist(), batch["text"], strict=True):
+                if text and (values := find_values(text)):
+                    rows += [(row_id, *t) for t in _context(text, values)]
+            yield pd.DataFrame(rows, columns=["row_id", "value", "term", "context"])
+
+    rows = docs.select(F.monotonically_increasing_id().alias("row_id"), "text")
+    return rows.mapInPandas(run, "row_id long, value string, term string, context long")
+
+
+class _Possible(dict):
+    """Whether a word can be one of the terms whose slots are set."""
+
+    def __init__(self, slots: np.ndarray):
+        super().__init__()
+        self.slots = slots
+
+    def __missing__(self, word: str) -> bool:
+        if len(self) >= REMEMBERED:
+            self.clear()
+        found = bool(self.slots[zlib.crc32(_bare(word).encode("utf-8", "replace")) % SLOTS])
+        if len(word) <= 64:
+            self[word] = found
+        return found
+
+
+def _spans(docs: DataFrame, keep: list[str], terms: DataFrame) -> DataFrame:
+    """`keep`, row_id, spans (of values) and words (outside them that can be one of `terms`) of every row."""
+    slots = np.zeros(SLOTS, bool)
+    slots[terms.select((F.crc32("term") % SLOTS).alias("slot")).distinct().toPandas()["slot"].to_numpy(np.int64)] = True
+    sent = shared(docs.sparkSession, slots)
+
+    def words(text: str, values: list[tuple[int, int, int]], possible: _Possible) -> list[dict]:
+        if not any(map(possible.__getitem__, WORD.findall(text))):
+            return []
+        found = [m.span() for m in WORD.finditer(text)]
+        covered = _covered([a for a, _ in found], values)
+        return [
+            {"term": _bare(text[a:b]), "start": a, "end": b} for i, (a, b) in enumerate(found) if i not in covered and possible[text[a:b]]
+        ]
+
+    @F.pandas_udf(f"struct<spans:{SPANS},words:{TERMS}>")
     def found(batches: Iterator[pd.Series]) -> Iterator[pd.DataFrame]:
+        possible = kept(sent, _Possible)
         for batch in batches:
             spans = [find_values(text or "") for text in batch]
-            near = [list(_context(text, s)) if s else [] for text, s in zip(batch, spans, strict=True)]
-            names = ("value", "term", "start", "end", "context")
             yield pd.DataFrame(
                 {
                     "spans": [[dict(zip(("kind", "start", "end"), s, strict=True)) for s in row] for row in spans],
-                    "near": [[dict(zip(names, t, strict=True)) for t in row] for row in near],
+                    "words": [words(text or "", s, possible) for text, s in zip(batch, spans, strict=True)],
                 }
             )
 
@@ -140,14 +198,14 @@ def find_private(docs: DataFrame, keep: list[str]) -> DataFrame:
     """The columns `keep` of every row, and `spans`: what to remove from its text, by kind and start.
 
     A null text has no spans. Base spans are never dropped; spans of the kind
-    `term` are added for words that disclose the value they stand beside.
+    `term` are added for every word, in any text, that discloses a value.
     """
-    rows = stored(_values(docs, keep), "personal-data")
-    near = rows.where("size(found.near) > 0").select("row_id", F.explode("found.near").alias("t")).select("row_id", "t.*")
-    revealing = disclosing_terms(docs, near)
+    terms = stored(disclosing_terms(docs, _near(docs)).select("term").distinct(), "disclosing-terms")
+    rows = stored(_spans(docs, keep, terms), "personal-data")
+    words = rows.where("size(found.words) > 0").select("row_id", F.explode("found.words").alias("w")).select("row_id", "w.*")
     kind = F.lit(KINDS.index("term"))
-    added = near.join(revealing, ["value", "term"]).groupBy("row_id").agg(
-        F.array_sort(F.collect_set(F.struct(kind.alias("kind"), "start", "end"))).alias("added")
+    added = words.join(small(terms, BROADCAST_TERMS), "term", "left_semi").groupBy("row_id").agg(
+        F.array_sort(F.collect_list(F.struct(kind.alias("kind"), "start", "end"))).alias("added")
     )
     spans = F.concat("found.spans", F.coalesce("added", F.array().cast(SPANS)))
     return rows.join(added, "row_id", "left").select(*keep, spans.alias("spans"))

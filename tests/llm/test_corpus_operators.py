@@ -234,6 +234,18 @@ def test_private_data_and_terms_that_disclose_it(spark, docs, none):
     assert private_data.span_report(none).count() == 0
 
 
+def test_disclosing_terms_are_removed_wherever_they_stand(spark):
+    # Made up for the test: a project name beside an address in six texts, far from it in one, without it in three.
+    texts = [f"{a} zorblax owner ann@example.com {b} the end" for a, b in ("ab", "cd", "ef", "gh", "ij", "kl")]
+    texts[0] += " of" * 20 + " Zorblax."
+    texts += ["we met about (Zorblax) and zorblax again", "zorblax", "no value, but zorblax"] + ["the owner of the end"] * 9
+    table = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    found = {r["doc_id"]: r["text"] for r in private_data.sanitise(table).collect()}
+    assert found[0] == "a [term] owner [email] b the end" + " of" * 20 + " [term]"
+    assert [found[i] for i in (6, 7, 8)] == ["we met about [term] and [term] again", "[term]", "no value, but [term]"]
+    assert found[9] == texts[9]
+
+
 def test_neighbours_find_nearly_all_and_skip_unusable_vectors(spark):
     rng = np.random.default_rng(2)
     x = rng.normal(size=(3000, 16)).round(3)
