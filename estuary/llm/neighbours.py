@@ -2,9 +2,9 @@
 
 The graph starts from comparisons inside small blocks of vectors that random
 planes put together. Rounds of joins then compare the neighbours of each
-vector with one another, as neighbours of a neighbour are likely neighbours.
-A query walks the graph greedily: it expands the nearest vectors found so far
-until no unexpanded one is near enough.
+vector with one another, as neighbours of a neighbour are likely neighbours,
+until few change. A query walks the graph greedily: it expands the nearest
+vectors found so far until no unexpanded one is near enough.
 """
 
 from __future__ import annotations
@@ -20,14 +20,12 @@ from pyspark.sql.types import DoubleType
 
 from estuary.llm.common import stored
 
-#: Neighbours of a vector in the graph, and rounds of comparing neighbours.
-DEGREE, DESCENTS = 20, 4
-#: Orders of all vectors for the first graph, and vectors compared at once in them.
+#: Neighbours of a vector in the graph, and the share of them that may still change when it is done.
+DEGREE, SETTLED = 20, 0.001
+#: Orders of a table of one block for the first graph, and vectors compared at once in them.
 ORDERS, BLOCK = 8, 2048
-#: Nearest vectors a query keeps, those it expands in a round, and its most rounds.
-BEAM, EXPANDED, ROUNDS = 250, 60, 8
-#: Better neighbours that one comparison proposes to a vector.
-PROPOSED = 8
+#: Nearest vectors a query keeps, and those it expands in a round.
+BEAM, EXPANDED = 250, 60
 
 
 def _matrix(vectors) -> np.ndarray:
@@ -57,13 +55,18 @@ def _nearest(edges: DataFrame, k: int) -> DataFrame:
 
 
 def _first_graph(packed: DataFrame, n: int) -> DataFrame:
-    """Edges between vectors that stand in one block of a random order."""
+    """Edges between vectors that stand in one block of a random order.
+
+    Each doubling of the table adds a plane that can part two neighbours, and
+    an order in which they can meet again.
+    """
     bits = max(0, int(math.log2(max(1, n / BLOCK))))
+    orders = ORDERS + bits
 
     @F.pandas_udf("array<struct<turn:int,cell:long,along:float>>")
     def places(vectors: pd.Series) -> pd.Series:
         x, out = _matrix(vectors), []
-        for turn in range(ORDERS):
+        for turn in range(orders):
             planes = np.random.default_rng(turn).normal(size=(x.shape[1], bits + 1)).astype(np.float32)
             side = x @ planes
             cell = ((side[:, :bits] > 0) * (1 << np.arange(bits, dtype=np.int64))).sum(1)
@@ -102,7 +105,11 @@ def _first_graph(packed: DataFrame, n: int) -> DataFrame:
 
 
 def _descend(graph: DataFrame, packed: DataFrame) -> DataFrame:
-    """One round: the neighbours of each vector, in either direction, are compared with one another."""
+    """One round: the neighbours of each vector, in either direction, are compared with one another.
+
+    Every pair nearer than the farthest neighbour so far is proposed, so a
+    round that changes little has little left to find.
+    """
     back = graph.select(F.col("v").alias("u"), F.col("u").alias("v"), "score")
     around = graph.unionByName(_nearest(back, DEGREE)).select("u", "v").distinct()
     bar = graph.groupBy("u").agg(F.min("score").alias("bar"), F.count("*").alias("n"))
@@ -120,11 +127,8 @@ def _descend(graph: DataFrame, packed: DataFrame) -> DataFrame:
                 x = _matrix(vec)
                 score = x @ x.T
                 np.fill_diagonal(score, -np.inf)
-                k = min(PROPOSED, len(v) - 1)
-                near = np.argpartition(-score, k - 1, axis=1)[:, :k]
-                found = np.take_along_axis(score, near, 1)
-                at = np.nonzero(found > np.asarray(bar)[:, None] + 1e-6)
-                out.append((v[at[0]], v[near[at]], found[at]))
+                a, b = np.nonzero(score > np.asarray(bar)[:, None] + 1e-6)
+                out.append((v[a], v[b], score[a, b]))
             if out:
                 u, v, score = (np.concatenate(c) for c in zip(*out, strict=True))
                 yield pd.DataFrame({"u": u, "v": v, "score": score.astype(float)})
@@ -134,9 +138,11 @@ def _descend(graph: DataFrame, packed: DataFrame) -> DataFrame:
 
 def build_graph(packed: DataFrame) -> DataFrame:
     """(u, v, score): DEGREE near neighbours v of each vector u in (node, vec)."""
-    graph = stored(_first_graph(packed, packed.count()), "first-graph")
-    for _ in range(DESCENTS):
-        graph = stored(_descend(graph, packed), "neighbour-graph")
+    n = packed.count()
+    graph, changed = stored(_first_graph(packed, n), "first-graph"), math.inf
+    while changed > SETTLED * DEGREE * n:
+        before, graph = graph, stored(_descend(graph, packed), "neighbour-graph")
+        changed = graph.join(before, ["u", "v"], "left_anti").count()
     return graph
 
 
@@ -146,7 +152,7 @@ def walk(starts: DataFrame, graph: DataFrame, packed: DataFrame) -> DataFrame:
     beam = stored(own, "beam")
     best = Window.partitionBy("q").orderBy(F.desc("score"), "node")
     edges = graph.select(F.col("u").alias("node"), "v")
-    for _ in range(ROUNDS):
+    while not beam.where("NOT done").isEmpty():
         open_rows = beam.where("NOT done").withColumn("r", F.row_number().over(best)).where(F.col("r") <= EXPANDED).select("q", "node")
         reached = open_rows.join(edges, "node").select("q", F.col("v").alias("node")).distinct()
         reached = reached.join(beam.select("q", "node"), ["q", "node"], "left_anti")
@@ -156,8 +162,6 @@ def walk(starts: DataFrame, graph: DataFrame, packed: DataFrame) -> DataFrame:
         expanded = expanded.select("q", "node", "score", (F.col("done") | F.coalesce("now", F.lit(False))).alias("done"))
         both = expanded.unionByName(scored).withColumn("r", F.row_number().over(best)).where(F.col("r") <= BEAM)
         beam = stored(both.drop("r"), "beam")
-        if beam.where("NOT done").isEmpty():
-            break
     return beam.select("q", "node", "score")
 
 

@@ -264,3 +264,10 @@ def test_neighbours_find_nearly_all_and_skip_unusable_vectors(spark):
         hits += len(set(found.values()) & set(np.lexsort((np.arange(3000), -score))[:20].tolist()))
     assert hits / (20 * len(got)) >= 0.9
     assert neighbours.nearest_neighbours(table.where("false"), table).count() == 0
+
+
+def test_a_walk_goes_on_until_nothing_near_is_left(spark):
+    chain = spark.range(12).selectExpr("id AS u", "id + 1 AS v")
+    packed = spark.createDataFrame([(i, bytes(8)) for i in range(13)], "node long, vec binary")
+    starts = packed.where("node = 0").withColumnRenamed("node", "q")
+    assert sorted(r["node"] for r in neighbours.walk(starts, chain, packed).collect()) == list(range(13))
