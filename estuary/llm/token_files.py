@@ -207,6 +207,8 @@ class _Words(dict):
     def __init__(self, tokenizer: Tokenizer):
         super().__init__()
         self.tokenizer = tokenizer
+        # The names of special tokens in a text are ordinary text. Pickling a tokenizer drops this option.
+        tokenizer.encode_special_tokens = True
 
     def __missing__(self, word: bytes) -> bytes:
         if len(self) >= REMEMBERED:
@@ -227,7 +229,6 @@ def write_tokens(docs: DataFrame, tokenizer: Tokenizer, end_id: int, path: str)
     can be encoded on their own, and have ids below 65536. A null text is an
     empty one. Texts are shuffled once, by ranges of doc_id.
     """
-    tokenizer.encode_special_tokens = True  # their names in a text are ordinary text
     sent = shared(docs.sparkSession, tokenizer)
     end = np.array([end_id], np.uint16).tobytes()
 

@@ -8,7 +8,9 @@ import re
 import zlib
 
 import numpy as np
+import pandas as pd
 import pytest
+from pyspark.sql import functions as F
 
 from estuary.llm import (
     byte_pairs,
@@ -193,6 +195,9 @@ def test_token_files_round_trip(spark, docs, none, tmp_path):
     from tokenizers import Tokenizer
 
     library = Tokenizer.from_file(os.path.join(os.environ["TOKENIZER_DIR"], token_files.TOKENIZER_FILE))
+    library.encode_special_tokens = True
+    special = docs.where("doc_id = 3").withColumns({"doc_id": F.lit(100), "text": F.lit("an <|endoftext|> and<|startoftext|>")})
+    docs = docs.union(special)
     back = token_files.write_and_read(docs, library, 2, str(tmp_path / "tokens")).collect()
     texts, start = dict(pairs(docs)), 0
     assert len(back) == docs.count()
