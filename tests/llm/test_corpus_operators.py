@@ -24,6 +24,7 @@ from estuary.llm import (
     source_mix,
     token_files,
 )
+from estuary.llm.words import WordHasher
 
 WORD = re.compile(r"[^\x20\x09-\x0D]+")
 LONG = " ".join(f"w{i}" for i in range(30_000))
@@ -143,6 +144,16 @@ def test_near_copies_within_a_family_of_looser_copies_match_brute_force(spark, n
         assert {r["doc_id"] for r in near_copies.drop_near_copies(table).collect()} == set(expected)
 
 
+def test_lists_are_chosen_among_rare_ngrams_first(spark):
+    text = " ".join(f"w{i}" for i in range(60))
+    grams = next(near_copies.ngram_sets([text], WordHasher(lower=True))).astype(np.int64)
+    often = set(grams[::2].tolist())
+    common = pd.DataFrame({"gram": grams[::2], "often": 100})
+    docs = spark.createDataFrame([(text,)], "text string")
+    chosen = {r["key"] for r in near_copies._keys(docs, common, near_copies.WORDS, near_copies.PERCENT).collect()}
+    assert chosen and not chosen & often
+
+
 def test_repeated_passages_match_brute_force(spark, none):
     numbers = lambda a, b: " ".join(map(str, range(a, b)))
     texts = [*TEXTS, numbers(0, 100), "q " + numbers(20, 60) + " q", numbers(70, 104), "x y " * 40, numbers(200, 260) + " z " + numbers(210, 250)]
