@@ -30,7 +30,7 @@ BEAM, EXPANDED = 250, 60
 
 def _matrix(vectors) -> np.ndarray:
     """Packed vectors, all of one length, as rows."""
-    return np.frombuffer(b"".join(vectors), np.float16).reshape(len(vectors), -1).astype(np.float32)
+    return np.frombuffer(b"".join(vectors), np.float32).reshape(len(vectors), -1)
 
 
 @F.pandas_udf(DoubleType())
@@ -176,7 +176,9 @@ def nearest_neighbours(vectors: DataFrame, queries: DataFrame, k: int = 20) -> D
     ranking can use.
     """
     rows = stored(usable(vectors), "usable-vectors")
-    packed_type = F.pandas_udf(lambda s: pd.Series([np.asarray(x, np.float16).tobytes() for x in s]), "binary")
+    # Divided by the largest component, which keeps every ranking, vectors of any scale fit in single precision.
+    largest = rows.agg(F.max(F.array_max(F.transform("embedding", F.abs)))).first()[0]
+    packed_type = F.pandas_udf(lambda s: pd.Series([(np.asarray(x) / largest).astype(np.float32).tobytes() for x in s]), "binary")
     nodes = stored(rows.groupBy("embedding").agg(F.min("vec_id").alias("node")), "distinct-vectors")
     packed = stored(nodes.select("node", packed_type("embedding").alias("vec")), "packed-vectors")
     named = stored(rows.join(nodes, "embedding").select("vec_id", "node"), "vector-nodes")

@@ -287,3 +287,13 @@ def test_a_walk_goes_on_until_nothing_near_is_left(spark):
     packed = spark.createDataFrame([(i, bytes(8)) for i in range(13)], "node long, vec binary")
     starts = packed.where("node = 0").withColumnRenamed("node", "q")
     assert sorted(r["node"] for r in neighbours.walk(starts, chain, packed).collect()) == list(range(13))
+
+
+@pytest.mark.parametrize("scale", [1e6, 1e-10])
+def test_neighbours_of_vectors_of_any_scale(spark, scale):
+    x = np.random.default_rng(3).normal(size=(600, 8)) * scale
+    table = spark.createDataFrame([(i, v.tolist()) for i, v in enumerate(x)], "vec_id long, embedding array<double>")
+    got = neighbours.nearest_neighbours(table, table.where("vec_id = 7"), 5).orderBy("rank").collect()
+    score = x @ x[7]
+    score[7] = -np.inf
+    assert [r["vec_id"] for r in got] == np.argsort(-score)[:5].tolist()
