@@ -535,28 +535,28 @@ def update_task_table(spark: SparkSession, log_root: str, table: str, *, canonic
 
     A file is read again if its path and length are not in the list kept from
     the last finished run, whatever its timestamp says, so files that arrive
-    late are found. Of the files read, only lines not stored yet are appended:
+    late are found. Of these files, only lines not stored yet are appended:
     a run after a stop, even one in the middle of an append, neither loses nor
     repeats a line. With `canonical_root`, paths are stored as `rebase_paths`
     reports them.
     """
-    files = spark.read.format("binaryFile").option("recursiveFileLookup", "true").load(log_root).select("path", "length")
+    files = spark.read.format("binaryFile").option("recursiveFileLookup", "true").load(log_root)
     listing = fresh_path(spark, "log-files")
-    files.write.parquet(listing)
-    files = spark.read.parquet(listing)
-    exists = tables.table_exists(spark, table)
-    known = tables.get_property(spark, table, READ_FILES) if exists else None
-    changed = files.join(spark.read.parquet(known), ["path", "length"], "left_anti") if known else files
-    paths = [r["path"] for r in changed.select("path").collect()]
-    if paths or not exists:
-        lines = read_log_files(spark, paths or log_root)
-        if canonical_root is not None:
-            lines = rebase_paths(lines, log_root, canonical_root)
-        if not exists:
-            tables.create_table(task_rows(lines), table, location=fresh_path(spark, "task-table"))
-        else:
-            stored = spark.table(table).select("file_path", "line_no")
-            tables.append(task_rows(lines).join(stored, ["file_path", "line_no"], "left_anti").select(*TASK_TABLE_COLUMNS), table)
+    files.select("path", "length", F.col("_metadata.file_path").alias("file_path")).write.parquet(listing)
+    canonical = (lambda df: df) if canonical_root is None else (lambda df: rebase_paths(df, log_root, canonical_root))
+    if not tables.table_exists(spark, table):
+        lines = canonical(read_log_files(spark, log_root))
+        tables.create_table(task_rows(lines), table, location=fresh_path(spark, "task-table"))
+    else:
+        changed = spark.read.parquet(listing)
+        if known := tables.get_property(spark, table, READ_FILES):
+            changed = changed.join(spark.read.parquet(known), ["path", "length"], "left_anti")
+        changed = canonical(changed).collect()  # what is new since the last run
+        if changed:
+            lines = canonical(read_log_files(spark, [r["path"] for r in changed]))
+            held = spark.table(table).where(F.col("file_path").isin([r["file_path"] for r in changed]))
+            new = task_rows(lines).join(held.select("file_path", "line_no"), ["file_path", "line_no"], "left_anti")
+            tables.append(new.select(*TASK_TABLE_COLUMNS), table)
     tables.set_property(spark, table, READ_FILES, listing)
     return spark.table(table)
 

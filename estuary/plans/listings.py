@@ -461,6 +461,16 @@ def csv_to_parquet(spark: SparkSession, source: str | list[str], target: str) ->
     return read_parquet(spark, target).agg(F.count(F.lit(1)).alias("row_count"))
 
 
+def positional_csv_to_parquet(spark: SparkSession, source: str | list[str], target: str) -> DataFrame:
+    """Store the CSV export in `target` as it stands, replacing what was there, and read it back.
+
+    No record is taken as a header and no type is inferred: columns are _c0,
+    _c1 and so on, all text, and the record that holds the names is a row.
+    """
+    write_parquet(read_delimited(spark, source, **QUOTED_TEXT), target)
+    return read_parquet(spark, target)
+
+
 def csv_to_raw_table(spark: SparkSession, source: str | list[str], table: str = "raw.listings_raw") -> DataFrame:
     """Load the CSV export (names from the header, inferred types) into a new table.
 

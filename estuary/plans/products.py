@@ -30,11 +30,6 @@ def _present(cols: list[str]):
     return cond
 
 
-def complete_priced(listings: DataFrame) -> DataFrame:
-    """Phase-one rows: every required column and the price present (values unchecked)."""
-    return listings.where(_present(PRODUCT_REQUIRED) & F.col("price").isNotNull()).select(*PRODUCT_COLUMNS)
-
-
 def complete_unpriced(listings: DataFrame, as_of: dt.date) -> DataFrame:
     """Phase-two rows: required columns present, price missing, stamped with `as_of`."""
     return listings.where(_present(PRODUCT_REQUIRED) & F.col("price").isNull()).select(

@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from estuary.functions.dates import usable_date
 from estuary.functions.text import searchable, fold_text_value, trim_ws
-from estuary.operators import tables
+from estuary.operators import tables, upkeep
 from estuary.plans.common import load
 from estuary.schemas import REGISTRY_COLUMNS, REGISTRY_ID, REGISTRY_SCHEMA, TYPED_STATUS_DATE
 from estuary.session import fresh_path
@@ -779,10 +779,11 @@ def upsert_release(spark: SparkSession, table: str, release: DataFrame) -> DataF
     Per id, the release's current row (latest usable status date, see
     `latest_per_establishment`) replaces every stored row of that id; ids the
     release does not carry keep their stored rows; new ids are inserted. Rows
-    with an incomplete id cannot match: those stored are kept and those of the
-    release are added. The merged table is
-    written as a new generation and switched to only when the write succeeded.
-    Returns the merged table.
+    with an incomplete id cannot match: those stored are kept, and of the
+    release those are added that the table doesn't hold yet as often, so
+    merging a release again changes nothing. The merged table is written as a
+    new generation and switched to only when the write succeeded. Returns the
+    merged table.
     """
     stored = spark.table(table)
     typed = TYPED_STATUS_DATE in stored.columns
@@ -792,10 +793,36 @@ def upsert_release(spark: SparkSession, table: str, release: DataFrame) -> DataF
     # keys (however many) are not shuffled into one partition.
     kept = stored.where(complete).join(incoming.select(*REGISTRY_ID), REGISTRY_ID, "left_anti")
     kept = kept.unionByName(stored.where(~complete))
-    incoming = incoming.select(*REGISTRY_COLUMNS).unionByName(release.where(~complete).select(*REGISTRY_COLUMNS))
+    unmatched = release.where(~complete).select(*REGISTRY_COLUMNS)
+    incoming = incoming.select(*REGISTRY_COLUMNS).unionByName(unmatched.exceptAll(stored.where(~complete).select(*REGISTRY_COLUMNS)))
     if typed:
         incoming = incoming.withColumn(TYPED_STATUS_DATE, usable_date("DATA_SITUACAO_CADASTRAL"))
     merged = kept.select(*stored.columns).unionByName(incoming.select(*stored.columns))
     tables.replace_contents(spark, table, merged)
     return spark.table(table)
 
+
+
+# A release is refused if it has fewer rows than this share of the stored table, or a larger share of incomplete ids.
+LEAST_SHARE, MOST_INCOMPLETE = 0.9, 0.01
+
+
+def publish_release(spark: SparkSession, table: str, release: DataFrame) -> str | None:
+    """Replace the stored registry by a newer release of it, if the whole release passes its checks.
+
+    The release is stored apart from the table and checked there. A delivery
+    cut short or with too many incomplete ids is refused: the table stays as it
+    is, and the reason is returned. Readers see all old or all new rows.
+    """
+    before = spark.table(table).count()
+
+    def problem(stored: DataFrame) -> str | None:
+        incomplete = F.col("CNPJ_BASICO").isNull() | F.col("CNPJ_ORDEM").isNull() | F.col("CNPJ_DV").isNull()
+        rows, bad = stored.agg(F.count(F.lit(1)), F.count_if(incomplete)).first()
+        if rows < LEAST_SHARE * before:
+            return f"the release has {rows} rows, the table {before}"
+        if bad > MOST_INCOMPLETE * rows:
+            return f"{bad} of {rows} rows have an incomplete id"
+        return None
+
+    return upkeep.switch_if(spark, table, release, problem)

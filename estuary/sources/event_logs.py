@@ -21,6 +21,7 @@ STAGE_SUBMITTED = "SparkListenerStageSubmitted"
 STAGE_COMPLETED = "SparkListenerStageCompleted"
 APP_START = "SparkListenerApplicationStart"
 APP_END = "SparkListenerApplicationEnd"
+ENVIRONMENT = "SparkListenerEnvironmentUpdate"
 
 _L = T.LongType()
 _S = T.StringType()
@@ -43,6 +44,7 @@ EVENT_SCHEMA = T.StructType(
         T.StructField("Event", _S),
         T.StructField("App Name", _S),
         T.StructField("Timestamp", _L),
+        T.StructField("Spark Properties", T.MapType(_S, _S)),
         T.StructField("Job ID", _L),
         T.StructField("Submission Time", _L),
         T.StructField("Completion Time", _L),
@@ -57,6 +59,7 @@ EVENT_SCHEMA = T.StructType(
             T.StructType(
                 [
                     T.StructField("Task ID", _L),
+                    T.StructField("Index", _L),
                     T.StructField("Attempt", _L),
                     T.StructField("Executor ID", _S),
                     T.StructField("Launch Time", _L),
@@ -145,6 +148,7 @@ def task_ends(lines: DataFrame) -> DataFrame:
         "stage_id": F.col("ev.`Stage ID`"),
         "stage_attempt": F.col("ev.`Stage Attempt ID`"),
         "task_id": info["Task ID"],
+        "task_index": info["Index"],
         "task_attempt": info["Attempt"],
         "executor_id": info["Executor ID"],
         "launch_ms": info["Launch Time"],

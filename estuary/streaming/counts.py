@@ -1,17 +1,13 @@
 """Running aggregates over landing folders, kept exactly across restarts.
 
-A streaming aggregation in update mode emits, per micro-batch, the keys whose
-totals changed. Each batch's changes are written to their own folder of a
-changelog (`batch_id=N`), overwritten if the batch is replayed after a stop, so
-the changelog is idempotent. The current result is the newest change per key,
-read from the latest snapshot plus the batches after it (see `compact`).
-State holds one row per key (states, stages, hours), not per input row.
+Spark's state store holds the totals, one row per key (states, stages, hours),
+and gives all of them after each micro-batch. Every batch writes them to a
+folder of its own, overwritten if the batch is repeated after a stop, and then
+a mark that they are complete; readers take the newest marked batch.
 """
 
 from __future__ import annotations
 
-from collections.abc import Callable
-
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -20,110 +16,45 @@ from pyspark.sql import types as T
 from estuary.schemas import REGISTRY_SCHEMA
 from estuary.sources.event_logs import LOG_DIR_MARK, task_ends
 
-
-def _changelog_writer(sink: str) -> Callable[[DataFrame, int], None]:
-    def write(batch: DataFrame, batch_id: int) -> None:
-        batch.write.mode("overwrite").parquet(f"{sink}/batch_id={batch_id}")
-
-    return write
-
-
-def run_aggregation(aggregated: DataFrame, *, sink: str, checkpoint: str) -> None:
-    """Run a streaming aggregate over everything available, appending changes to `sink`."""
-    query = (
-        aggregated.writeStream.outputMode("update")
-        .option("checkpointLocation", checkpoint)
-        .foreachBatch(_changelog_writer(sink))
-        .trigger(availableNow=True)
-        .start()
-    )
-    query.awaitTermination()
-
-
 # Files in a micro-batch at most, so that a backlog is worked off in batches.
 FILES_PER_BATCH = 1000
 
-# A snapshot of the totals is written once this many change batches have
-# accumulated since the previous one, so readers never scan more than that many
-# change folders plus one snapshot.
-SNAPSHOT_EVERY = 100
-
 
-def _snapshots(sink: str) -> str:
-    return f"{sink.rstrip('/')}_snapshots"
+def _write_totals(sink: str):
+    def write(totals: DataFrame, batch_id: int) -> None:
+        totals.write.mode("overwrite").parquet(f"{sink}/totals/{batch_id}")
+        done = totals.sparkSession.range(batch_id, batch_id + 1, 1, 1)
+        done.write.mode("overwrite").parquet(f"{sink}/complete/{batch_id}")
 
-
-def _snapshot_schema(schema: T.StructType) -> T.StructType:
-    return T.StructType(schema.fields + [T.StructField("n_keys", T.LongType()), T.StructField("upto", T.LongType())])
+    return write
 
 
-def _read_written(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
-    """The rows below `path`; none if nothing was written there yet, as for a landing folder still empty."""
+def current_totals(spark: SparkSession, sink: str, schema: T.StructType) -> DataFrame:
+    """The totals of the newest complete batch; no rows if there is none yet."""
     try:
-        return spark.read.schema(schema).parquet(path)
+        newest = spark.read.schema("id long").parquet(f"{sink}/complete/*").agg(F.max("id")).first()[0]
     except AnalysisException as error:
         if error.getCondition() != "PATH_NOT_FOUND":
             raise
-        return spark.createDataFrame([], schema)
-
-
-def _latest_snapshot(spark: SparkSession, sink: str, schema: T.StructType) -> int | None:
-    """The newest complete snapshot: one holding as many rows as it says it has."""
-    snaps = _read_written(spark, _snapshots(sink), _snapshot_schema(schema))
-    complete = snaps.groupBy("upto").agg(F.count(F.lit(1)).alias("n"), F.max("n_keys").alias("want"))
-    return complete.where(F.col("n") == F.col("want")).agg(F.max("upto")).first()[0]
+        newest = None
+    return spark.createDataFrame([], schema) if newest is None else spark.read.schema(schema).parquet(f"{sink}/totals/{newest}")
 
 
-def current_totals(
-    spark: SparkSession, sink: str, keys: list[str], schema: T.StructType, through: int | None = None
-) -> DataFrame:
-    """The newest value per key: the latest snapshot plus the change batches after it.
-
-    With `through`, only batches up to that id count (what a snapshot covers).
-    """
-    full = T.StructType(schema.fields + [T.StructField("batch_id", T.LongType())])
-    changes = _read_written(spark, sink, full)
-    if through is not None:
-        changes = changes.where(F.col("batch_id") <= through)
-    upto = _latest_snapshot(spark, sink, schema)
-    if upto is not None:
-        snap = spark.read.schema(_snapshot_schema(schema)).parquet(_snapshots(sink)).where(F.col("upto") == upto)
-        snap = snap.drop("n_keys").withColumnRenamed("upto", "batch_id")
-        changes = changes.where(F.col("batch_id") > upto).unionByName(snap)
-    values = [f.name for f in schema.fields if f.name not in keys]
-    newest = changes.groupBy(*keys).agg(F.max_by(F.struct(*values), "batch_id").alias("v"))
-    return newest.select(*keys, *[F.col(f"v.{c}").alias(c) for c in values])
-
-
-def compact(spark: SparkSession, sink: str, keys: list[str], schema: T.StructType, every: int = SNAPSHOT_EVERY) -> bool:
-    """Write a snapshot of the totals when `every` batches arrived since the last one.
-
-    The snapshot folder is named after the last batch it covers, and every row
-    carries the snapshot's key count: a snapshot cut short by a stop holds
-    fewer rows than it claims, and readers stay on the previous one. Returns
-    whether a snapshot was written.
-    """
-    full = T.StructType(schema.fields + [T.StructField("batch_id", T.LongType())])
-    upto = _latest_snapshot(spark, sink, schema)
-    changes = _read_written(spark, sink, full)
-    if upto is not None:
-        changes = changes.where(F.col("batch_id") > upto)
-    newer = changes.agg(F.count_distinct("batch_id"), F.max("batch_id")).first()
-    if not newer[0] or newer[0] < every:
-        return False
-    totals = current_totals(spark, sink, keys, schema, through=newer[1])
-    n_keys = totals.count()
-    totals.withColumn("n_keys", F.lit(n_keys).cast("long")).write.mode("overwrite").parquet(f"{_snapshots(sink)}/upto={newer[1]}")
-    return True
+def run_aggregation(aggregated: DataFrame, *, sink: str, checkpoint: str) -> DataFrame:
+    """Bring the totals up to date with everything that has landed, and return them."""
+    query = (
+        aggregated.writeStream.outputMode("complete")
+        .option("checkpointLocation", checkpoint)
+        .foreachBatch(_write_totals(sink))
+        .trigger(availableNow=True)
+        .start()
+    )
+    query.awaitTermination()
+    return current_totals(aggregated.sparkSession, sink, aggregated.schema)
 
 
 # ---------------------------------------------------------------- registry state counts
 
-STATE_COUNTS_SCHEMA = T.StructType(
-    [T.StructField("UF", T.StringType()), T.StructField("rows", T.LongType()), T.StructField("cnpj_count", T.LongType())]
-)
-
-
 def registry_state_counts_stream(spark: SparkSession, source: str, *, sink: str, checkpoint: str) -> DataFrame:
     """Update per-state row and company-id counts with the registry files landed so far."""
     rows = (
@@ -135,25 +66,11 @@ def registry_state_counts_stream(spark: SparkSession, source: str, *, sink: str,
         .csv(source)
     )
     agg = rows.groupBy("UF").agg(F.count(F.lit(1)).alias("rows"), F.count("CNPJ_BASICO").alias("cnpj_count"))
-    run_aggregation(agg, sink=sink, checkpoint=checkpoint)
-    compact(spark, sink, ["UF"], STATE_COUNTS_SCHEMA)
-    return current_totals(spark, sink, ["UF"], STATE_COUNTS_SCHEMA)
+    return run_aggregation(agg, sink=sink, checkpoint=checkpoint)
 
 
 # ---------------------------------------------------------------- event-log stage counts
 
-STAGE_COUNTS_SCHEMA = T.StructType(
-    [
-        T.StructField("app_id", T.StringType()),
-        T.StructField("stage_id", T.LongType()),
-        T.StructField("stage_attempt", T.LongType()),
-        T.StructField("tasks", T.LongType()),
-        T.StructField("failed_tasks", T.LongType()),
-        T.StructField("total_run_ms", T.LongType()),
-    ]
-)
-
-
 def event_log_stage_counts_stream(spark: SparkSession, log_root: str, *, sink: str, checkpoint: str) -> DataFrame:
     """Update per-stage task counts with the event-log files landed so far below `log_root`.
 
@@ -172,18 +89,11 @@ def event_log_stage_counts_stream(spark: SparkSession, log_root: str, *, sink: s
         F.count_if(F.col("failed")).alias("failed_tasks"),
         F.sum(F.coalesce(F.col("run_ms"), F.lit(0))).alias("total_run_ms"),
     )
-    run_aggregation(agg, sink=sink, checkpoint=checkpoint)
-    keys = ["app_id", "stage_id", "stage_attempt"]
-    compact(spark, sink, keys, STAGE_COUNTS_SCHEMA)
-    return current_totals(spark, sink, keys, STAGE_COUNTS_SCHEMA)
+    return run_aggregation(agg, sink=sink, checkpoint=checkpoint)
 
 
 # ---------------------------------------------------------------- hourly typed-record counts
 
-HOURLY_SCHEMA = T.StructType(
-    [T.StructField("window_start", T.TimestampType()), T.StructField("rows", T.LongType()), T.StructField("max_a", T.LongType())]
-)
-
 TYPED_ROWS_SCHEMA = T.StructType(
     [
         T.StructField("a", T.LongType()),
@@ -207,6 +117,4 @@ def hourly_counts_stream(spark: SparkSession, source: str, *, sink: str, checkpo
     agg = rows.groupBy(F.window("e", "1 hour").start.alias("window_start")).agg(
         F.count(F.lit(1)).alias("rows"), F.max("a").alias("max_a")
     )
-    run_aggregation(agg, sink=sink, checkpoint=checkpoint)
-    compact(spark, sink, ["window_start"], HOURLY_SCHEMA)
-    return current_totals(spark, sink, ["window_start"], HOURLY_SCHEMA)
+    return run_aggregation(agg, sink=sink, checkpoint=checkpoint)

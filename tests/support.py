@@ -10,7 +10,7 @@ import os
 import duckdb
 from pyspark.sql import DataFrame
 
-TABLES = ["establishments", "listings", "typed_rows", "event_log_lines"]
+TABLES = ["establishments", "listings", "typed_rows", "event_log_lines", "speculation_log_lines", "establishments_next"]
 
 
 def duck(data_dir: str) -> duckdb.DuckDBPyConnection:

@@ -4,10 +4,10 @@ import os
 
 import pytest
 
-from estuary.plans import event_logs, listings, products, registry, typed_rows
+from estuary.plans import event_log_runs, event_logs, listings, products, registry, registry_contacts, registry_versions, typed_rows
 from tests.support import assert_same
 
-MODULES = [event_logs, listings, products, registry, typed_rows]
+MODULES = [event_log_runs, event_logs, listings, products, registry, registry_contacts, registry_versions, typed_rows]
 
 CASES = []
 for module in MODULES:

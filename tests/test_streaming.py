@@ -60,34 +60,19 @@ def test_event_log_stage_counts_stream(spark, tmp_path):
     assert got == [("app-1", 0, 2, 15), ("app-2", 3, 1, 1)]
 
 
-def test_snapshots_bound_what_readers_scan(spark, tmp_path):
-    landing, sink, ck = str(tmp_path / "in"), str(tmp_path / "sink"), str(tmp_path / "ck")
-    expected = {}
-    for i, uf in enumerate(["SP", "RS", "SP", "MG"]):
-        write_delimited(registry_rows(spark, 2 + i, uf), landing, sep=";", mode="append")
-        counts.registry_state_counts_stream(spark, landing, sink=sink, checkpoint=ck)
-        expected[uf] = expected.get(uf, 0) + 2 + i
-        assert counts.compact(spark, sink, ["UF"], counts.STATE_COUNTS_SCHEMA, every=2) in (True, False)
-    out = counts.current_totals(spark, sink, ["UF"], counts.STATE_COUNTS_SCHEMA)
-    assert {r["UF"]: r["rows"] for r in out.collect()} == expected
-    assert counts._latest_snapshot(spark, sink, counts.STATE_COUNTS_SCHEMA) is not None
-
-
-def test_a_cut_short_snapshot_is_ignored(spark, tmp_path):
+def test_totals_of_a_stopped_batch_are_not_read(spark, tmp_path):
     landing, sink, ck = str(tmp_path / "in"), str(tmp_path / "sink"), str(tmp_path / "ck")
     write_delimited(registry_rows(spark, 3, "SP").union(registry_rows(spark, 2, "RS")), landing, sep=";", mode="append")
-    counts.registry_state_counts_stream(spark, landing, sink=sink, checkpoint=ck)
-    # A snapshot claiming two keys but holding one, as a stop mid-write would leave.
-    partial = spark.createDataFrame([("SP", 99, 99, 2)], "UF string, rows long, cnpj_count long, n_keys long")
-    partial.write.parquet(f"{sink}_snapshots/upto=999")
-    assert counts._latest_snapshot(spark, sink, counts.STATE_COUNTS_SCHEMA) is None
-    out = counts.current_totals(spark, sink, ["UF"], counts.STATE_COUNTS_SCHEMA)
-    assert sorted((r["UF"], r["rows"]) for r in out.collect()) == [("RS", 2), ("SP", 3)]
+    out = counts.registry_state_counts_stream(spark, landing, sink=sink, checkpoint=ck)
+    # Totals without the mark that they are complete, as a stop in the middle of a batch leaves them.
+    spark.createDataFrame([("SP", 99, 99)], out.schema).write.parquet(f"{sink}/totals/1")
+    assert sorted((r["UF"], r["rows"]) for r in counts.current_totals(spark, sink, out.schema).collect()) == [("RS", 2), ("SP", 3)]
+    write_delimited(registry_rows(spark, 4, "RS"), landing, sep=";", mode="append")
+    out = counts.registry_state_counts_stream(spark, landing, sink=sink, checkpoint=ck)
+    assert sorted((r["UF"], r["rows"]) for r in out.collect()) == [("RS", 6), ("SP", 3)]
 
 
 def test_running_counts_of_an_empty_landing_folder_are_empty(spark, tmp_path):
-    from estuary.streaming import counts
-
     (tmp_path / "landing").mkdir()
     out = counts.registry_state_counts_stream(spark, str(tmp_path / "landing"), sink=str(tmp_path / "sink"), checkpoint=str(tmp_path / "ck"))
     assert out.columns == ["UF", "rows", "cnpj_count"] and out.count() == 0
