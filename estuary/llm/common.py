@@ -2,8 +2,9 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
 
+import pandas as pd
 from pyspark import Broadcast
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -27,6 +28,17 @@ def small(df: DataFrame, max_rows: int) -> DataFrame:
     return F.broadcast(df) if df.limit(max_rows + 1).count() <= max_rows else df
 
 
+def item_blocks(items: DataFrame, most: int = 16 << 20) -> Iterator[pd.DataFrame]:
+    """The items (item_id, text) in blocks of about `most` bytes of text, each small enough to send to every task."""
+    rows = items.where("text IS NOT NULL").select("item_id", "text")
+    size = rows.agg(F.sum(F.octet_length("text"))).first()[0] or 0
+    blocks = 1 + size // most
+    for block in range(blocks):
+        part = rows.where(F.pmod(F.xxhash64("item_id", "text"), F.lit(blocks)) == block).collect()
+        if part:
+            yield pd.DataFrame(part, columns=["item_id", "text"], dtype=object)
+
+
 def components(links: DataFrame, max_rounds: int = 60) -> DataFrame:
     """Connected components of the links (a, b): one row (node, component) per linked node.
 

@@ -229,6 +229,10 @@ def sanitise(docs: DataFrame) -> DataFrame:
     return find_private(docs, ["doc_id", "text"]).select("doc_id", masked("text", "spans").alias("text"))
 
 
+def _is_kind(kind: int):
+    return lambda span: span["kind"] == kind
+
+
 def span_report(docs: DataFrame) -> DataFrame:
     """Per document: counts by kind, a digest of the base spans, and all spans as text."""
     rows = find_private(docs, ["doc_id"])
@@ -237,9 +241,7 @@ def span_report(docs: DataFrame) -> DataFrame:
         F.transform(spans, lambda s: F.concat_ws(":", F.get(names, s["kind"]), s["start"], s["end"])), ","
     )
     base = F.filter("spans", lambda s: s["kind"] < KINDS.index("term"))
-    counts = [
-        F.size(F.filter("spans", lambda s, k=k: s["kind"] == k)).cast("long").alias(f"n_{KINDS[k]}") for k in range(4)
-    ]
+    counts = [F.size(F.filter("spans", _is_kind(k))).cast("long").alias(f"n_{KINDS[k]}") for k in range(4)]
     return rows.select("doc_id", *counts, F.sha2(listed(base), 256).alias("base_sha256"), listed(F.col("spans")).alias("spans"))
 
 

@@ -72,6 +72,16 @@ class WordHasher:
         return words, np.searchsorted(starts, texts)
 
 
+class TermHasher(WordHasher):
+    """The same for terms: runs of ASCII letters and digits and of all characters beyond ASCII, A-Z as a-z."""
+
+    def __init__(self):
+        super().__init__(lower=True)
+        self.white[:128] = True
+        for first, last in ("09", "AZ", "az"):
+            self.white[ord(first) : ord(last) + 1] = False
+
+
 def sequences(words: np.ndarray, n: int) -> np.ndarray:
     """Hashes of the n words from each word on; the last n - 1 words of `words` start none."""
     if len(words) < n:
