@@ -9,20 +9,13 @@ from pyspark import Broadcast
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from estuary.session import fresh_path
+from estuary.session import scratch_tables, stored
 
 
 def documents(spark: SparkSession, data_dir: str) -> DataFrame:
     return spark.read.parquet(f"{data_dir.rstrip('/')}/documents.parquet")
 
 
-def stored(df: DataFrame, label: str) -> DataFrame:
-    """Write `df` as a table in the shared folder and read it back: cuts the lineage, survives lost executors."""
-    path = fresh_path(df.sparkSession, label)
-    df.write.parquet(path)
-    return df.sparkSession.read.parquet(path)
-
-
 def small(df: DataFrame, max_rows: int) -> DataFrame:
     """Mark a stored table for broadcasting if it has at most `max_rows` rows; beyond that Spark shuffles the join."""
     return F.broadcast(df) if df.limit(max_rows + 1).count() <= max_rows else df
@@ -46,24 +39,27 @@ def components(links: DataFrame, max_rounds: int = 60) -> DataFrame:
     steps, each a group minimum joined back to the links, halve the distance
     to it; a round that changes nothing ends them.
     """
-    edges = stored(links.where("a <> b").select(F.greatest("a", "b").alias("u"), F.least("a", "b").alias("v")).distinct(), "links")
-    seen = None
-    for _ in range(max_rounds):
-        both = edges.unionByName(edges.select(F.col("v").alias("u"), F.col("u").alias("v")))
-        low = both.groupBy("u").agg(F.least(F.min("v"), F.col("u")).alias("m"))
-        large = both.join(low, "u").where("v > u").select(F.col("v").alias("u"), F.col("m").alias("v")).where("u <> v").distinct()
-        large = stored(large, "large-star")
-        low = large.groupBy("u").agg(F.min("v").alias("m"))
-        small_star = large.join(low, "u").select(F.col("v").alias("u"), F.col("m").alias("v")).where("u <> v")
-        edges = stored(small_star.unionByName(low.select("u", F.col("m").alias("v"))).distinct(), "small-star")
-        state = edges.agg(F.count("*"), F.sum(F.xxhash64("u", "v").cast("decimal(38,0)"))).first()
-        if state == seen:
-            break
-        seen = state
-    else:
-        raise RuntimeError(f"components did not settle in {max_rounds} rounds")
-    nodes = edges.select(F.col("u").alias("node"), F.col("v").alias("component"))
-    return nodes.unionByName(edges.select(F.col("v").alias("node"), F.col("v").alias("component")).distinct())
+    with scratch_tables(links.sparkSession) as store:
+        edges = store(links.where("a <> b").select(F.greatest("a", "b").alias("u"), F.least("a", "b").alias("v")).distinct(), "links")
+        seen = None
+        for _ in range(max_rounds):
+            both = edges.unionByName(edges.select(F.col("v").alias("u"), F.col("u").alias("v")))
+            low = both.groupBy("u").agg(F.least(F.min("v"), F.col("u")).alias("m"))
+            large = both.join(low, "u").where("v > u").select(F.col("v").alias("u"), F.col("m").alias("v")).where("u <> v").distinct()
+            large = store(large, "large-star")
+            low = large.groupBy("u").agg(F.min("v").alias("m"))
+            small_star = large.join(low, "u").select(F.col("v").alias("u"), F.col("m").alias("v")).where("u <> v")
+            store.drop(edges)
+            edges = store(small_star.unionByName(low.select("u", F.col("m").alias("v"))).distinct(), "small-star")
+            store.drop(large)
+            state = edges.agg(F.count("*"), F.sum(F.xxhash64("u", "v").cast("decimal(38,0)"))).first()
+            if state == seen:
+                break
+            seen = state
+        else:
+            raise RuntimeError(f"components did not settle in {max_rounds} rounds")
+        nodes = edges.select(F.col("u").alias("node"), F.col("v").alias("component"))
+        return stored(nodes.unionByName(edges.select(F.col("v").alias("node"), F.col("v").alias("component")).distinct()), "components")
 
 
 def shared(spark: SparkSession, data) -> Broadcast:
