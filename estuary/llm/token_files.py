@@ -26,7 +26,7 @@ from estuary.llm.common import documents, kept, shared, small, stored
 from estuary.session import fresh_path
 
 #: Ids in a block, and blocks coded in step.
-BLOCK, LANES = 2048, 2048
+BLOCK, LANES = 2048, 1024
 #: Slots that remember what followed two ids, and one id.
 SLOTS_2, SLOTS_1 = 1024, 512
 #: Words a worker remembers; it forgets all when full, which bounds its memory.
@@ -273,25 +273,22 @@ def read_tokens(spark: SparkSession, path: str) -> DataFrame:
     files = spark.read.parquet(path)
     kind = files.schema["doc_ids"].dataType.elementType.simpleString()
 
-    def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        for batch in batches:
-            for row in batch.itertuples():
-                if [zlib.crc32(b) for b in row.blocks] != list(row.checksums):
-                    raise ValueError(f"damaged block in shard {row.shard}, segment {row.segment}")
-                ids = decode_blocks(list(row.blocks), row.n_tokens).astype(np.int32)
-                ends = np.cumsum(row.lengths)
-                starts = ends - row.lengths
-                for i in range(0, len(ends), 2000):
-                    part = slice(i, i + 2000)
-                    yield pd.DataFrame(
-                        {
-                            "shard": row.shard,
-                            "segment": row.segment,
-                            "doc_id": pd.Series(row.doc_ids[part]).array,
-                            "inside": starts[part],
-                            "ids": [ids[a:b] for a, b in zip(starts[part], ends[part], strict=True)],
-                        }
-                    )
+    def decoded(segment: pd.DataFrame) -> pd.DataFrame:
+        row = segment.iloc[0]
+        if [zlib.crc32(b) for b in row["blocks"]] != list(row["checksums"]):
+            raise ValueError(f"damaged block in shard {row['shard']}, segment {row['segment']}")
+        ids = decode_blocks(list(row["blocks"]), int(row["n_tokens"])).astype(np.int32)
+        ends = np.cumsum(row["lengths"])
+        starts = ends - row["lengths"]
+        return pd.DataFrame(
+            {
+                "shard": row["shard"],
+                "segment": row["segment"],
+                "doc_id": pd.Series(row["doc_ids"]).array,
+                "inside": starts,
+                "ids": [ids[a:b] for a, b in zip(starts, ends, strict=True)],
+            }
+        )
 
     # One row per segment, summed per shard first: running sums never see documents.
     segments = files.select("shard", "segment", "n_tokens")
@@ -300,7 +297,8 @@ def read_tokens(spark: SparkSession, path: str) -> DataFrame:
     own = F.sum("n_tokens").over(Window.partitionBy("shard").orderBy("segment")) - F.col("n_tokens")
     offsets = segments.withColumn("own", own).join(shards, "shard")
     offsets = small(stored(offsets.select("shard", "segment", (F.col("own") + F.col("before")).alias("offset")), "segment-offsets"), BROADCAST_SEGMENTS)
-    rows = files.mapInPandas(run, f"shard int, segment int, doc_id {kind}, inside long, ids array<int>")
+    # As groups, segments reach a task one at a time, so it never holds more than one.
+    rows = files.groupBy("shard", "segment").applyInPandas(decoded, f"shard int, segment int, doc_id {kind}, inside long, ids array<int>")
     return rows.join(offsets, ["shard", "segment"]).select("doc_id", (F.col("offset") + F.col("inside")).alias("start"), "ids")
 
 
