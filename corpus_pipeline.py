@@ -1,12 +1,15 @@
 """From raw documents to token ids: the stages of corpus preparation, in order.
 
 Each stage takes (spark, docs, data_dir) and works on all that the one before
-kept. All but the last return the columns of documents.
+kept. All but the last return the columns of documents, others than the named
+ones included. Null and empty texts go with the first stage; of repeated rows
+one is left; ties go to the smaller doc_id.
 """
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from estuary.llm import byte_pairs, exact_copies, language_id, near_copies, source_mix
 from estuary.llm.common import documents, stored
@@ -33,8 +36,10 @@ def mixed_sources(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFr
 
 
 def token_ids(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """The token ids of each text."""
-    return byte_pairs.encode(docs, byte_pairs.default_ranks()).select("doc_id", "ids")
+    """The token ids of each text, and a digest of the bytes they decode to; a null text has none."""
+    ranks = byte_pairs.default_ranks()
+    back = byte_pairs.decode(byte_pairs.encode(docs, ranks).select("doc_id", "ids"), ranks)
+    return back.select("doc_id", "ids", F.sha2("decoded", 256).alias("decoded_sha256"))
 
 
 STAGES = [
