@@ -31,7 +31,7 @@ AT_ONCE = 1 << 21
 
 
 def build_index(docs: DataFrame) -> DataFrame:
-    """The postings of all terms of all documents, one row per segment of about two million characters.
+    """The postings of all terms of all documents, one row per segment of about half a million characters.
 
     doc_ids and sizes list the segment's documents and their numbers of words.
     terms are 64-bit hashes in ascending order, counts the lengths of their
