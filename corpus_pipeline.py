@@ -38,7 +38,8 @@ def mixed_sources(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFr
 def token_ids(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """The token ids of each text, and a digest of the bytes they decode to; a null text has none."""
     ranks = byte_pairs.default_ranks()
-    back = byte_pairs.decode(byte_pairs.encode(docs, ranks).select("doc_id", "ids"), ranks)
+    encoded = stored(byte_pairs.encode(docs, ranks).select("doc_id", "ids"), "token-ids")
+    back = byte_pairs.decode(encoded, ranks)
     return back.select("doc_id", "ids", F.sha2("decoded", 256).alias("decoded_sha256"))
 
 
