@@ -71,6 +71,13 @@ class WordHasher:
         texts = np.cumsum([1] + [len(p) + 1 for p in part])
         return words, np.searchsorted(starts, texts)
 
+    def spans(self, words: np.ndarray, first: np.ndarray, last: np.ndarray) -> np.ndarray:
+        """Hashes of the words from each `first` to the one before `last`, unrelated to those of `sequences`."""
+        self._reach(len(words) + 1)
+        sums = np.zeros(len(words) + 1, np.uint64)
+        np.cumsum(words * self.up[: len(words)], out=sums[1:])
+        return mix((sums[last] - sums[first]) * self.down[first])
+
 
 class TermHasher(WordHasher):
     """The same for terms: runs of ASCII letters and digits and of all characters beyond ASCII, A-Z as a-z."""

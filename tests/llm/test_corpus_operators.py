@@ -157,9 +157,14 @@ def test_lists_are_chosen_among_rare_ngrams_first(spark):
 def test_repeated_passages_match_brute_force(spark, none):
     numbers = lambda a, b: " ".join(map(str, range(a, b)))
     texts = [*TEXTS, numbers(0, 100), "q " + numbers(20, 60) + " q", numbers(70, 104), "x y " * 40, numbers(200, 260) + " z " + numbers(210, 250)]
+    rng = random.Random(5)
+    for _ in range(150):
+        first = rng.randrange(1000, 2000)
+        texts.append(f"{rng.random()} {numbers(first, first + rng.randrange(20, 400))} {rng.choice(['', 'b ' * rng.randrange(60), numbers(1200, 1234)])}")
+    texts += texts[-3:]
     words = [WORD.findall(t or "") for t in texts]
     seen = collections.Counter(tuple(w[i : i + 35]) for w in words for i in range(len(w) - 34))
-    table = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    table = spark.createDataFrame([(i, t, i, i, "x") for i, t in enumerate(texts)], "doc_id long, text string, row int, span int, key string")
     got = {r["doc_id"]: r for r in repeated_passages.remove_repeated_passages(table).collect()}
     for i, w in enumerate(words):
         gone = {j for s in range(len(w) - 34) if seen[tuple(w[s : s + 35])] > 1 for j in range(s, s + 35)}
@@ -168,6 +173,23 @@ def test_repeated_passages_match_brute_force(spark, none):
     assert repeated_passages.remove_repeated_passages(none).count() == 0
 
 
+def test_repeated_rows_lose_what_they_share(spark):
+    text = " ".join(map(str, range(50)))
+    got = repeated_passages.remove_repeated_passages(spark.createDataFrame([(1, text), (1, text), (None, text), (2, "x " + text[:60])], "doc_id int, text string"))
+    assert sorted((r["doc_id"] or 0, r["n_words"], r["n_removed"]) for r in got.collect()) == [(0, 50, 50), (1, 50, 50), (1, 50, 50), (2, len(text[:60].split()) + 1, 0)]
+
+
+def test_equal_passages_share_their_inner_high_symbols():
+    rng = np.random.default_rng(1)
+    passage = rng.integers(0, 2**63, 3000).astype(np.uint64)
+    inner = []
+    for before in (7, 400):
+        words = np.concatenate([rng.integers(0, 2**63, before).astype(np.uint64), passage])
+        name, start = repeated_passages.high_symbols(words, np.zeros(len(words), int))
+        inner.append(set(zip(name.tolist(), (start - before).tolist())))
+    assert len(inner[0] & inner[1]) > 0.8 * 3000 / 25 and len(inner[0]) < 3000 / 10
+
+
 def test_byte_pairs_equal_the_library_and_decode_to_the_text(docs, none):
     import tiktoken
 
