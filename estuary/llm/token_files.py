@@ -29,8 +29,10 @@ from estuary.session import fresh_path
 BLOCK, LANES = 2048, 1024
 #: Slots that remember what followed two ids, and one id.
 SLOTS_2, SLOTS_1 = 1024, 512
-#: Words a worker remembers; it forgets all when full, which bounds its memory.
-REMEMBERED = 1_000_000
+#: Words a worker remembers, each up to so many bytes; it forgets all when full, which bounds its memory.
+REMEMBERED, LONGEST_WORD = 600_000, 64
+#: Bytes of text whose new words are encoded together.
+TOGETHER = 1 << 20
 BROADCAST_SEGMENTS = 1_000_000
 TOKENIZER_FILE, END_ID = "word_bpe_49k.json", 2
 
@@ -211,13 +213,31 @@ class _Words(dict):
         tokenizer.encode_special_tokens = True
 
     def __missing__(self, word: bytes) -> bytes:
+        """Words too long to remember."""
+        return np.array(self.tokenizer.encode(word.decode("utf-8", "replace"), add_special_tokens=False).ids, np.uint16).tobytes()
+
+    def _learn(self, words: set[bytes]) -> None:
         if len(self) >= REMEMBERED:
             self.clear()
-        text = word.decode("utf-8", "replace")
-        ids = np.array(self.tokenizer.encode(text, add_special_tokens=False).ids, np.uint16).tobytes()
-        if len(word) <= 64:
-            self[word] = ids
-        return ids
+        new = [w for w in words.difference(self) if len(w) <= LONGEST_WORD]
+        if new:
+            found = self.tokenizer.encode([w.decode("utf-8", "replace") for w in new], is_pretokenized=True, add_special_tokens=False)
+            ids = np.array(found.ids, np.uint16).tobytes()
+            ends = np.cumsum(np.bincount(np.array(found.word_ids, np.int64), minlength=len(new))) * 2
+            self.update(zip(new, map(ids.__getitem__, map(slice, [0, *ends[:-1].tolist()], ends.tolist())), strict=True))
+
+    def encode(self, texts: pd.Series) -> Iterator[bytes]:
+        """The packed ids of each text. New words of several texts are encoded in one call, which costs far less than one each."""
+        part, size = [], 0
+        for i, text in enumerate(texts, 1):
+            data = (text or "").encode("utf-8", "replace")
+            part.append(data.split())
+            size += len(data)
+            if size >= TOGETHER or i == len(texts):
+                self._learn(set().union(*part))
+                for words in part:
+                    yield b"".join([self[w] for w in words])
+                part, size = [], 0
 
 
 def write_tokens(docs: DataFrame, tokenizer: Tokenizer, end_id: int, path: str) -> None:
@@ -249,9 +269,9 @@ def write_tokens(docs: DataFrame, tokenizer: Tokenizer, end_id: int, path: str)
     def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         known, number, names, parts, size = kept(sent, _Words), 0, [], [], 0
         for batch in batches:
-            for name, text in zip(batch["doc_id"].tolist(), batch["text"], strict=True):
+            for name, ids in zip(batch["doc_id"].tolist(), known.encode(batch["text"]), strict=True):
                 names.append(None if pd.isna(name) else name)
-                parts.append(b"".join([known[w] for w in (text or "").encode("utf-8", "replace").split()]) + end)
+                parts.append(ids + end)
                 size += len(parts[-1]) // 2
                 if size >= BLOCK * LANES:
                     yield segment(number, names, parts)
