@@ -2,6 +2,7 @@
 
 import collections
 import hashlib
+import math
 import os
 import random
 import re
@@ -247,6 +248,40 @@ def test_coded_blocks_decode_to_the_same_ids(ids):
     assert (token_files.decode_blocks(token_files.encode_blocks(ids), len(ids)) == ids).all()
 
 
+def test_code_lengths_equal_a_plain_coder(spark, monkeypatch):
+    monkeypatch.setattr(language_id, "CHUNK", 50)  # so that texts are looked up in several parts
+    rng = random.Random(5)
+    texts = [(lang, " ".join(rng.choice(words) for _ in range(120))) for lang, words in (("a", ["the", "then", "été"]), ("b", ["der", "the", "漢字"])) for _ in range(3)]
+    texts += [texts[0], ("a", ""), ("b", "x")]
+    model = language_id.CodeLengths(language_id.count_strings(spark.createDataFrame(texts, "lang string, text string")).toPandas())
+    trees = {lang: collections.defaultdict(collections.Counter) for lang in "ab"}
+    for lang, text in texts:
+        data = text.encode()
+        for i, byte in enumerate(data):
+            for depth in range(min(i, language_id.ORDER) + 1):
+                trees[lang][data[i - depth : i]][byte] += 1
+
+    def plain(tree, data):
+        bits = 0.0
+        for i, byte in enumerate([*data, None]):
+            for depth in range(min(i, language_id.ORDER), -1, -1):
+                follow = tree.get(data[i - depth : i], {})
+                total, kinds = sum(follow.values()), len(follow)
+                if not total or depth > 1 and total < language_id.SEEN:
+                    continue
+                if byte in follow:
+                    bits -= math.log2(follow[byte] / (total + kinds))
+                    break
+                bits -= math.log2(kinds / (total + kinds))
+            else:
+                bits += 8 if byte is not None else 0
+        return bits
+
+    for text in ("", "t", "the then", texts[0][1], texts[4][1] + " zebra", "漢 été" * 40, "\0\0q"):
+        data = text.encode()
+        assert model.of(np.frombuffer(data, np.uint8)) == pytest.approx([plain(trees[lang], data) for lang in "ab"], abs=1e-2)
+
+
 def test_language_is_learned_from_other_documents(spark, docs, none):
     rng = random.Random(5)
     letters = {"xx": "abcde", "yy": "vwxyz"}
