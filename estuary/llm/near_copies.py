@@ -145,21 +145,36 @@ def _shared_keys(entries: DataFrame) -> DataFrame:
     return ends.where("head <> tail").select("key", "subset", "node").distinct()
 
 
+def _needed(nodes: DataFrame, percent: int) -> DataFrame:
+    """(node, needed): the lists that each node has in common with any linked one, at least."""
+    smallest = F.ceil(percent * F.col("size") / 100)
+    return nodes.select("node", (1 + F.floor(F.floor((100 - percent) * smallest / 100) / 2)).alias("needed"))
+
+
 def _linkable(shared: DataFrame, nodes: DataFrame, percent: int) -> DataFrame:
-    """The entries by which each node can find all its partners, with the length n of their lists.
+    """The entries of nodes that share as many lists as any partner needs; the others have none.
 
-    A node that shares fewer lists than any partner needs has none. Otherwise
-    all but that many of its lists, the shortest first, are enough, and one
-    more: the shortest list that two linked nodes share is then left to both. So
-    the long list of a passage that many texts hold is given up by texts that
-    share more than it. Subsets always stay, as one in common can be enough.
+    A node that stays keeps all its lists, so linked nodes have as many in
+    common as before. Subsets always stay, as one in common can be enough.
+    """
+    counted = shared.withColumn("lists", F.count("*").over(Window.partitionBy("node", "subset")))
+    counted = counted.join(_needed(nodes, percent), "node")
+    return counted.where(F.col("subset") | (F.col("lists") >= F.col("needed"))).select("key", "subset", "node")
+
+
+def _shortest_lists(shared: DataFrame, nodes: DataFrame, percent: int) -> DataFrame:
+    """The entries by which each node can find all its partners.
+
+    All but as many of its lists as a partner needs, the shortest first, are
+    enough, and one more: the shortest list that two linked nodes share is then
+    left to both. So the long list of a passage that many texts hold is given up
+    by texts that share more than it. Linked nodes may have only that one list
+    in common afterwards, so nothing that counts lists may follow.
     """
-    smallest = F.ceil(percent * F.col("size") / 100)
-    needed = 1 + F.floor(F.floor((100 - percent) * smallest / 100) / 2)
     own = Window.partitionBy("node", "subset")
     ranked = shared.withColumn("n", F.count("*").over(Window.partitionBy("key")))
     ranked = ranked.withColumns({"lists": F.count("*").over(own), "place": F.row_number().over(own.orderBy("n", "key"))})
-    ranked = ranked.join(nodes.select("node", needed.alias("needed")), "node")
+    ranked = ranked.join(_needed(nodes, percent), "node")
     return ranked.where(F.col("subset") | (F.col("place") <= F.col("lists") - F.col("needed") + 1)).select("key", "subset", "node")
 
 
@@ -261,7 +276,7 @@ def link_near_copies(docs: DataFrame, n: int = WORDS, percent: int = PERCENT) ->
 
         all_shared = store(_shared_keys(_keys(docs, common, n, percent)), "shared-keys")
         still_shared = store(_shared_keys(_linkable(all_shared, nodes, percent)), "keys-of-candidates")
-        shared = store(_with_heads(_linkable(still_shared, nodes, percent)), "keys-with-heads")
+        shared = store(_with_heads(_shortest_lists(still_shared, nodes, percent)), "keys-with-heads")
         store.drop(all_shared, still_shared)
 
         involved = shared.select("node").distinct().join(nodes, "node")

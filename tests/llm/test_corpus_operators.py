@@ -145,6 +145,13 @@ def test_near_copies_within_a_family_of_looser_copies_match_brute_force(spark, n
         assert {r["doc_id"] for r in near_copies.drop_near_copies(table).collect()} == set(expected)
 
 
+def test_near_copies_that_share_few_ngram_lists_are_linked(spark):
+    texts = [" ".join(f"p{pair}w{i}" for i in range(words)) for pair in range(150) for words in (17, 19)]
+    table = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    got = {r["doc_id"]: r["component_id"] for r in near_copies.link_near_copies(table).collect()}
+    assert got == {i: i - i % 2 for i in range(len(texts))}
+
+
 def test_lists_are_chosen_among_rare_ngrams_first(spark):
     text = " ".join(f"w{i}" for i in range(60))
     grams = next(near_copies.ngram_sets([text], WordHasher(lower=True))).astype(np.int64)
