@@ -11,7 +11,10 @@ blocks of a segment are coded in step, one array element per block.
 from __future__ import annotations
 
 import os
+import re
+import string
 import zlib
+from array import array
 from collections.abc import Iterator
 
 import numpy as np
@@ -27,8 +30,10 @@ from estuary.session import fresh_path
 
 #: Ids in a block, and blocks coded in step.
 BLOCK, LANES = 2048, 1024
-#: Slots that remember what followed two ids, and one id.
+#: Slots that remember what followed two ids, and one id; powers of two.
 SLOTS_2, SLOTS_1 = 1024, 512
+#: The bit lengths of ids share so many units, a power of two.
+LENGTH_UNITS = 4096
 #: Words a worker remembers, each up to so many bytes; it forgets all when full, which bounds its memory.
 REMEMBERED, LONGEST_WORD = 600_000, 64
 #: Bytes of text whose new words are encoded together.
@@ -38,151 +43,157 @@ TOKENIZER_FILE, END_ID = "word_bpe_49k.json", 2
 
 
 class _Model:
-    """Predictions for one id in each of `lanes` blocks."""
+    """Predictions for one id in each of `lanes` blocks.
+
+    A slot holds the id that followed last, and above it how far that is trusted.
+    """
 
     def __init__(self, lanes: int):
-        self.lane = np.arange(lanes)
-        self.last, self.previous = np.zeros(lanes, np.int64), np.zeros(lanes, np.int64)
-        self.next_2, self.next_1 = np.zeros(lanes * SLOTS_2, np.uint16), np.zeros(lanes * SLOTS_1, np.uint16)
-        self.trust_2, self.trust_1 = np.zeros(lanes * SLOTS_2, np.uint8), np.zeros(lanes * SLOTS_1, np.uint8)
-        self.hit_2, self.hit_1 = np.full(lanes * 32, 16384, np.int64), np.full(lanes * 32, 16384, np.int64)
-        self.lengths = np.ones((lanes, 17), np.int64)
+        lane = np.arange(lanes)
+        self.from_2, self.from_1, self.from_state = lane * SLOTS_2, lane * SLOTS_1, lane * 32
+        self.last, self.previous = np.zeros(lanes, np.int32), np.zeros(lanes, np.int32)
+        self.slots_2, self.slots_1 = np.zeros(lanes * SLOTS_2, np.int32), np.zeros(lanes * SLOTS_1, np.int32)
+        self.hit_2, self.hit_1 = np.full(lanes * 32, 8192, np.int32), np.full(lanes * 32, 8192, np.int32)
+        # Cumulative shares of the bit lengths 0 to 16, of LENGTH_UNITS in all; one column per block.
+        self.lengths = np.repeat((np.arange(18) * LENGTH_UNITS // 17).astype(np.int16)[:, None], lanes, axis=1)
+        self.lane, self.lanes = lane, lanes
 
     def predict(self) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
         """Both predicted ids, and their shares of 65536; the rest is order 0's."""
-        self.at_2 = self.lane * SLOTS_2 + ((self.last * 40503 + self.previous * 30011) >> 5) % SLOTS_2
-        self.at_1 = self.lane * SLOTS_1 + self.last % SLOTS_1
-        self.two, self.one = self.next_2[self.at_2], self.next_1[self.at_1]
-        same = self.two == self.one
-        self.state = self.lane * 32 + self.trust_2[self.at_2] * 8 + self.trust_1[self.at_1] * 2 + same
-        share_2 = (self.hit_2[self.state] * 65408 >> 16) + 64
-        share_1 = np.where(same, 0, ((65534 - share_2) * self.hit_1[self.state] >> 16) + 1)
+        self.at_2 = self.from_2 + ((self.last * 20261 + self.previous * 12007) >> 5 & SLOTS_2 - 1).astype(np.int64)
+        self.at_1 = self.from_1 + (self.last & SLOTS_1 - 1).astype(np.int64)
+        slot_2, slot_1 = self.slots_2.take(self.at_2), self.slots_1.take(self.at_1)
+        self.two, self.one, self.trust_2, self.trust_1 = slot_2 & 65535, slot_1 & 65535, slot_2 >> 16, slot_1 >> 16
+        apart = (self.two != self.one).astype(np.int32)
+        self.state = self.from_state + (self.trust_2 * 8 + self.trust_1 * 2 + apart).astype(np.int64)
+        self.rate_2, self.rate_1 = self.hit_2.take(self.state), self.hit_1.take(self.state)
+        share_2 = (self.rate_2 * 65408 >> 15) + 64
+        share_1 = (((65534 - share_2) * self.rate_1 >> 15) + 1) * apart
         return self.two, self.one, share_2, share_1
 
-    def learn(self, ids: np.ndarray) -> None:
-        two, one = self.two == ids, self.one == ids
-        rate = self.hit_2[self.state]
-        self.hit_2[self.state] = rate + (((two * 65535) - rate) >> 4)
-        rate = self.hit_1[self.state]
-        self.hit_1[self.state] = np.where(two, rate, rate + (((one * 65535) - rate) >> 4))
-        for hit, at, trust, following in ((two, self.at_2, self.trust_2, self.next_2), (one, self.at_1, self.trust_1, self.next_1)):
-            trust[at] = np.where(hit, np.minimum(trust[at] + 1, 3), 0)
-            following[at] = ids
-        self.previous, self.last = self.last, ids.astype(np.int64)
-
-    def spread(self, lanes: np.ndarray) -> np.ndarray:
-        """Cumulative frequencies of the bit lengths 0 to 16 in these blocks, with a zero in front."""
-        sums = np.zeros((len(lanes), 18), np.uint64)
-        np.cumsum(self.lengths[lanes], axis=1, out=sums[:, 1:], dtype=np.uint64)
-        return sums
-
-    def learn_length(self, lanes: np.ndarray, length: np.ndarray) -> None:
-        self.lengths[lanes, length] += 24
-
-
-_LENGTHS = np.array([i.bit_length() for i in range(1 << 16)], np.int64)
-_SIXTEEN, _THIRTY_TWO, _LOW = np.uint64(16), np.uint64(32), np.uint64(0xFFFFFFFF)
-_FULL, _LEAST = np.uint64(1 << 48), np.uint64(1 << 32)
-
-
-class _Writer:
-    """Range coders side by side: 48-bit intervals that shift out 16 bits at a time."""
-
-    def __init__(self, lanes: int, steps: int):
-        self.low, self.width = np.zeros(lanes, np.uint64), np.full(lanes, _FULL)
-        self.words, self.used = np.zeros((lanes, 3 * steps + 4), np.uint32), np.ones(lanes, np.int64)
-
-    def put(self, lanes, unit: np.ndarray, start: np.ndarray, share: np.ndarray) -> None:
-        """Narrow the intervals to `share` units from `start`."""
-        low, width = self.low[lanes] + unit * start, unit * share
-        over = low >= _FULL
-        if over.any():  # a carry; it settles when the words are packed
-            at = lanes[over]
-            self.words[at, self.used[at] - 1] += 1
-            low[over] -= _FULL
-        short = width < _LEAST
-        at = lanes[short]
-        self.words[at, self.used[at]] = low[short] >> _THIRTY_TWO
-        self.used[at] += 1
-        self.low[lanes] = np.where(short, (low & _LOW) << _SIXTEEN, low)
-        self.width[lanes] = np.where(short, width << _SIXTEEN, width)
-
-    def close(self) -> list[bytes]:
-        for shift in (32, 16, 0):
-            self.words[np.arange(len(self.low)), self.used] = (self.low >> np.uint64(shift)) & np.uint64(0xFFFF)
-            self.used += 1
-        for i in range(int(self.used.max()) - 1, 0, -1):
-            self.words[:, i - 1] += self.words[:, i] >> 16
-        packed = (self.words & 0xFFFF).astype(">u2")
-        return [row[1:n].tobytes() for row, n in zip(packed, self.used.tolist(), strict=True)]
+    def length_shares(self, length: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """Where the share of each block's bit length starts, and its size."""
+        at = length * self.lanes + self.lane
+        start = self.lengths.take(at).astype(np.int32)
+        return start, self.lengths.take(at + self.lanes) - start
+
+    def learn(self, ids: np.ndarray, length: np.ndarray) -> None:
+        two, one = (self.two == ids).astype(np.int32), (self.one == ids).astype(np.int32)
+        self.hit_2[self.state] = self.rate_2 + ((two * 32767 - self.rate_2) >> 4)
+        self.hit_1[self.state] = self.rate_1 + ((one * 32767 - self.rate_1) >> 4) * (1 - two)
+        self.slots_2[self.at_2] = ids + (np.minimum(self.trust_2 + 1, 3) * two << 16)
+        self.slots_1[self.at_1] = ids + (np.minimum(self.trust_1 + 1, 3) * one << 16)
+        # Each share moves towards all or nothing, but keeps one unit.
+        aim = length.astype(np.int16) - _BOUNDS
+        aim >>= 15  # all bits of the bounds above this length
+        aim &= LENGTH_UNITS - 17
+        aim += _BOUNDS
+        aim -= self.lengths
+        aim >>= 5
+        self.lengths += aim
+        self.previous, self.last = self.last, ids
+
+
+_LENGTHS = np.array([i.bit_length() for i in range(1 << 16)])
+_LEADING = np.array([0] + [1 << i for i in range(16)])  # the least id of each bit length
+_LOWER_BITS = np.maximum(np.arange(17) - 1, 0)
+_BOUNDS = np.arange(18, dtype=np.int16)[:, None]
+# Intervals have 48 bits and shift out 16 at a time, so that double precision divides them exactly.
+_FULL, _LEAST, _LOW = 1 << 48, 1 << 32, (1 << 32) - 1
+_UNITS = 16 + LENGTH_UNITS.bit_length() - 1  # bits of a share: 16 of the orders, the rest of the lengths
+
+
+def _intervals(by_2, by_1, share_2, share_1, length_start, length_share) -> tuple[np.ndarray, np.ndarray]:
+    """Start and size of what is coded: order 2's id, else order 1's, else a bit length by order 0."""
+    both = share_2 + share_1
+    rest = 65536 - both
+    first = share_2 * LENGTH_UNITS
+    start = np.where(by_1, first, both * LENGTH_UNITS + rest * length_start)
+    share = np.where(by_1, share_1 * LENGTH_UNITS, rest * length_share)
+    start[by_2] = 0
+    return start.astype(np.int64), np.where(by_2, first, share).astype(np.int64)
 
 
 def _encode_lanes(ids: np.ndarray) -> list[bytes]:
     lanes, steps = ids.shape
-    model, coder, every = _Model(lanes), _Writer(lanes, steps), np.arange(lanes)
-    for step in range(steps):
-        now = ids[:, step]
+    model = _Model(lanes)
+    low, width = np.zeros(lanes, np.int64), np.full(lanes, _FULL)
+    # One column per block. Words can exceed 16 bits by a carry, which settles when they are packed.
+    words = np.zeros((3 * steps + 4, lanes), np.uint32)
+    flat, used = words.reshape(-1), lanes + np.arange(lanes)
+
+    def shift_out() -> None:
+        at = np.flatnonzero(width < _LEAST)
+        while len(at):
+            value, place, narrow = low[at], used[at], width[at] << 16
+            flat[place] = value >> 32
+            used[at] = place + lanes
+            low[at] = (value & _LOW) << 16
+            width[at] = narrow
+            at = at[narrow < _LEAST]
+
+    for column in ids.T.copy():
+        now = column.astype(np.int32)
         two, one, share_2, share_1 = model.predict()
-        by_2, by_1 = now == two, now == one
-        start = np.where(by_2, 0, np.where(by_1, share_2, share_2 + share_1))
-        share = np.where(by_2, share_2, np.where(by_1, share_1, 65536 - share_2 - share_1))
-        coder.put(every, coder.width >> _SIXTEEN, start.astype(np.uint64), share.astype(np.uint64))
-        rest = np.flatnonzero(~(by_2 | by_1))
-        if len(rest):
-            length, sums, row = _LENGTHS[now[rest]], model.spread(rest), np.arange(len(rest))
-            start = sums[row, length]
-            coder.put(rest, coder.width[rest] // sums[:, 17], start, sums[row, length + 1] - start)
-            model.learn_length(rest, length)
-            bits = np.maximum(length - 1, 0)
-            low = now[rest].astype(np.int64) & ((1 << bits) - 1)
-            coder.put(rest, coder.width[rest] >> bits.astype(np.uint64), low.astype(np.uint64), np.uint64(1))
-        model.learn(now)
-    return coder.close()
+        by_2, by_1, length = now == two, now == one, _LENGTHS.take(now)
+        start, share = _intervals(by_2, by_1, share_2, share_1, *model.length_shares(length))
+        width >>= _UNITS
+        low += width * start
+        width *= share
+        shift_out()
+        bits = _LOWER_BITS.take(length) * ~(by_2 | by_1)
+        width >>= bits
+        low += width * (now & ((1 << bits) - 1))
+        shift_out()
+        model.learn(now, length)
+    flat[used] = (low + _LOW) >> 32  # the one number of 16 bits inside the last interval
+    used //= lanes
+    for i in range(int(used.max()), 0, -1):
+        words[i - 1] += words[i] >> 16
+    packed = words[1 : used.max() + 1].astype(">u2").T.copy()
+    return [row[:n].tobytes() for row, n in zip(packed, used.tolist(), strict=True)]
 
 
 def _decode_lanes(blocks: list[bytes], steps: int) -> np.ndarray:
     lanes = len(blocks)
-    words = np.zeros((lanes, max(map(len, blocks)) // 2 + 4), np.uint64)
-    for row, block in zip(words, blocks, strict=True):
+    rows = np.zeros((lanes, max(map(len, blocks)) // 2 + 4), np.uint16)
+    for row, block in zip(rows, blocks, strict=True):
         row[: len(block) // 2] = np.frombuffer(block, ">u2")
-    model, every = _Model(lanes), np.arange(lanes)
-    code = (words[:, 0] << _THIRTY_TWO) | (words[:, 1] << _SIXTEEN) | words[:, 2]
-    width, used, ids = np.full(lanes, _FULL), np.full(lanes, 3), np.zeros((lanes, steps), np.uint16)
-
-    def take(at, unit, start, share):
-        rest, narrow = code[at] - unit * start, unit * share
-        short = narrow < _LEAST
-        more = at[short]
-        rest[short] = (rest[short] << _SIXTEEN) | words[more, used[more]]
-        used[more] += 1
-        code[at], width[at] = rest, np.where(short, narrow << _SIXTEEN, narrow)
+    words = rows.T.copy()
+    model, flat, used = _Model(lanes), words.reshape(-1), 3 * lanes + np.arange(lanes)
+    code = words[0].astype(np.int64) << 32 | words[1].astype(np.int64) << 16 | words[2]
+    width, ids = np.full(lanes, _FULL), np.zeros((steps, lanes), np.uint16)
+
+    def shift_in() -> None:
+        at = np.flatnonzero(width < _LEAST)
+        while len(at):
+            place, narrow = used[at], width[at] << 16
+            code[at] = code[at] << 16 | flat[place]
+            used[at] = place + lanes
+            width[at] = narrow
+            at = at[narrow < _LEAST]
 
     for step in range(steps):
         two, one, share_2, share_1 = model.predict()
-        unit = width >> _SIXTEEN
-        value = np.minimum(code // unit, np.uint64(65535)).astype(np.int64)
-        by_2, by_1 = value < share_2, value < share_2 + share_1
-        now = np.where(by_2, two, one)
-        start = np.where(by_2, 0, np.where(by_1, share_2, share_2 + share_1))
-        share = np.where(by_2, share_2, np.where(by_1, share_1, 65536 - share_2 - share_1))
-        take(every, unit, start.astype(np.uint64), share.astype(np.uint64))
-        rest = np.flatnonzero(~by_1)
-        if len(rest):
-            sums, row = model.spread(rest), np.arange(len(rest))
-            unit = width[rest] // sums[:, 17]
-            value = np.minimum(code[rest] // unit, sums[:, 17] - np.uint64(1))
-            length = (sums[:, 1:] <= value[:, None]).sum(1)
-            start = sums[row, length]
-            take(rest, unit, start, sums[row, length + 1] - start)
-            model.learn_length(rest, length)
-            bits = np.maximum(length - 1, 0).astype(np.uint64)
-            unit = width[rest] >> bits
-            low = np.minimum(code[rest] // unit, (np.uint64(1) << bits) - np.uint64(1))
-            take(rest, unit, low, np.uint64(1))
-            now[rest] = np.where(length > 0, (np.uint64(1) << bits) + low, 0)
-        ids[:, step] = now
-        model.learn(now)
-    return ids
+        width >>= _UNITS
+        value = (code / width).astype(np.int32)
+        both = share_2 + share_1
+        by_2, known = value < share_2 * LENGTH_UNITS, value < both * LENGTH_UNITS
+        place = ((value - both * LENGTH_UNITS) / (65536 - both)).astype(np.int16)
+        length = np.add.reduce(model.lengths[1:17] <= place, axis=0, dtype=np.int8).astype(np.int64)
+        start, share = _intervals(by_2, known, share_2, share_1, *model.length_shares(length))
+        code -= width * start
+        width *= share
+        shift_in()
+        bits = _LOWER_BITS.take(length) * ~known
+        width >>= bits
+        lower = (code / width).astype(np.int64)
+        code -= width * lower
+        shift_in()
+        now = np.where(known, np.where(by_2, two, one), (_LEADING.take(length) + lower).astype(np.int32))
+        ids[step] = now
+        model.learn(now, _LENGTHS.take(now))
+    return ids.T
 
 
 def encode_blocks(ids: np.ndarray) -> list[bytes]:
@@ -203,23 +214,54 @@ def decode_blocks(blocks: list[bytes], n: int) -> np.ndarray:
     return np.concatenate(lanes).reshape(-1)[:n]
 
 
+#: ASCII punctuation that ends a word; an apostrophe can belong to it.
+_MARKS = re.sub("[a-zA-Z0-9'\\s]", "", string.printable)
+_LETTERS = re.compile(rb"[a-z]+").fullmatch
+#: Lower-case words, apart from marks that end them, and whatever else stands between white space.
+_PARTS = re.compile(rf"[a-z]++(?=[{re.escape(_MARKS)}]*+(?:\s|\Z))|\S++".encode())
+
+
 class _Words(dict):
-    """Ids of the words seen lately, as packed 16-bit integers."""
+    """Ids of the words seen lately, as packed 16-bit integers.
+
+    The fewer different words there are, the less there is to encode: if the
+    tokenizer ignores case and parts words from marks, so does this.
+    """
 
     def __init__(self, tokenizer: Tokenizer):
         super().__init__()
         self.tokenizer = tokenizer
         # The names of special tokens in a text are ordinary text. Pickling a tokenizer drops this option.
         tokenizer.encode_special_tokens = True
+        small, large = string.ascii_lowercase, string.ascii_uppercase
+        change, part = tokenizer.normalizer, tokenizer.pre_tokenizer
+        if not all(t.special for t in tokenizer.get_added_tokens_decoder().values()):
+            change = part = None  # an added token can hold marks and capitals
+        self.ignores_case = change is not None and change.normalize_str(large) == small
+        self.parts_marks = part is not None and all(len(part.pre_tokenize_str("a" + m)) == 2 for m in _MARKS)
+        # Then a word of these letters reaches the tokenizer's model as it is.
+        self.keeps_letters = self.ignores_case and self.parts_marks and [w for w, _ in part.pre_tokenize_str(small)] == [small]
 
     def __missing__(self, word: bytes) -> bytes:
         """Words too long to remember."""
         return np.array(self.tokenizer.encode(word.decode("utf-8", "replace"), add_special_tokens=False).ids, np.uint16).tobytes()
 
+    def _split(self, data: bytes) -> list[bytes]:
+        # Some letters have an accented form in lower case only, so accents that follow as characters of their own need the case.
+        if self.ignores_case and b"\xcc" not in data:
+            data = data.lower()
+        return _PARTS.findall(data) if self.parts_marks else data.split()
+
     def _learn(self, words: set[bytes]) -> None:
         if len(self) >= REMEMBERED:
             self.clear()
         new = [w for w in words.difference(self) if len(w) <= LONGEST_WORD]
+        if self.keeps_letters:
+            tokenize = self.tokenizer.model.tokenize
+            for word in new:
+                if _LETTERS(word):
+                    self[word] = array("H", [t.id for t in tokenize(word.decode())]).tobytes()
+            new = [w for w in new if w not in self]
         if new:
             found = self.tokenizer.encode([w.decode("utf-8", "replace") for w in new], is_pretokenized=True, add_special_tokens=False)
             ids = np.array(found.ids, np.uint16).tobytes()
@@ -231,12 +273,12 @@ class _Words(dict):
         part, size = [], 0
         for i, text in enumerate(texts, 1):
             data = (text or "").encode("utf-8", "replace")
-            part.append(data.split())
+            part.append(self._split(data))
             size += len(data)
             if size >= TOGETHER or i == len(texts):
                 self._learn(set().union(*part))
                 for words in part:
-                    yield b"".join([self[w] for w in words])
+                    yield b"".join(map(self.__getitem__, words))
                 part, size = [], 0
 
 

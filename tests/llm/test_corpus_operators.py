@@ -249,6 +249,42 @@ def test_token_files_round_trip(spark, docs, none, tmp_path):
     assert token_files.write_and_read(none, library, 2, str(tmp_path / "empty")).count() == 0
 
 
+def test_words_that_differ_in_case_or_marks_are_encoded_once():
+    from tokenizers import Tokenizer
+
+    library = Tokenizer.from_file(os.path.join(os.environ["TOKENIZER_DIR"], token_files.TOKENIZER_FILE))
+    known = token_files._Words(library)
+    text = "Tree tree, TREE. (tree) tree... tree,"
+    assert next(known.encode(pd.Series([text]))) == np.array(library.encode(text, add_special_tokens=False).ids, np.uint16).tobytes()
+    assert set(known) == {b"tree", b",", b".", b"(tree)", b"..."}
+
+
+@pytest.mark.parametrize("own", [None, "whole", "added"])
+def test_words_equal_the_library(own):
+    from tokenizers import Tokenizer, models, normalizers, pre_tokenizers
+
+    if own:  # one that minds case and keeps marks, and one with a token of its own
+        words = {w: i for i, w in enumerate(["?", "ab", "AB", "ab,", "x", ",", "ab.", "."])}
+        library = Tokenizer(models.WordLevel(words, unk_token="?"))
+        library.pre_tokenizer = pre_tokenizers.WhitespaceSplit()
+        if own == "added":
+            library.normalizer, library.pre_tokenizer = normalizers.Lowercase(), pre_tokenizers.Whitespace()
+            library.add_tokens(["ab."])
+    else:
+        library = Tokenizer.from_file(os.path.join(os.environ["TOKENIZER_DIR"], token_files.TOKENIZER_FILE))
+    # Letters with accents of their own, some of which join only letters in lower case, and marks in odd places; made up.
+    texts = ["J\u030c j\u030c, H\u0331. T\u0308 E\u0301", "AB ab, ab. AB. x", "Don't, 'tis 's. it's, I'LL ''s rock'n'roll", "a_b c... (d). e1, 12.5 \x00f. g\x1cH", *filter(None, TEXTS)]
+    got = list(token_files._Words(library).encode(pd.Series(texts)))
+    assert got == [np.array(library.encode(t, add_special_tokens=False).ids, np.uint16).tobytes() for t in texts]
+
+
+def test_coded_blocks_are_smaller_than_their_ids():
+    ids = np.minimum(np.random.default_rng(3).zipf(1.2, 100_000), 65535).astype(np.uint16)
+    blocks = token_files.encode_blocks(ids)
+    assert sum(map(len, blocks)) < 0.6 * ids.nbytes
+    assert (token_files.decode_blocks(blocks, len(ids)) == ids).all()
+
+
 @pytest.mark.parametrize("ids", [[], [7], [65535] * 5000, list(range(0, 65536, 3)), [0, 1] * 3000])
 def test_coded_blocks_decode_to_the_same_ids(ids):
     ids = np.array(ids, np.uint16)
