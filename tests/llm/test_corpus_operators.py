@@ -259,6 +259,34 @@ def test_words_that_differ_in_case_or_marks_are_encoded_once():
     assert set(known) == {b"tree", b",", b".", b"(tree)", b"..."}
 
 
+def test_repeated_words_are_looked_up_once():
+    from tokenizers import Tokenizer
+
+    looked_up = []
+
+    class Words(token_files._Words):
+        def __getitem__(self, word):
+            looked_up.append(word)
+            return super().__getitem__(word)
+
+    library = Tokenizer.from_file(os.path.join(os.environ["TOKENIZER_DIR"], token_files.TOKENIZER_FILE))
+    texts = ["tree \xe9t\xe9 Tree\n" * 100, None, "\xe9t\xe9 tree " * 100]
+    got = list(Words(library).encode(pd.Series(texts)))
+    assert got == [np.array(library.encode(t or "", add_special_tokens=False).ids, np.uint16).tobytes() for t in texts]
+    assert sorted(filter(None, looked_up)) == [b"tree", "\xe9t\xe9".encode()]
+
+
+def test_letters_and_marks_in_any_order_equal_the_library():
+    from tokenizers import Tokenizer
+
+    library = Tokenizer.from_file(os.path.join(os.environ["TOKENIZER_DIR"], token_files.TOKENIZER_FILE))
+    rng = random.Random(4)
+    parts = [*token_files._SMALL, *".,;-_'()", "'s", "\xc9", "\u030c", "\xd7", "\xb5", "7", "the", " ", " ", "\n"]  # made-up text
+    texts = ["".join(rng.choices(parts, k=60)) for _ in range(500)]
+    got = list(token_files._Words(library).encode(pd.Series(texts)))
+    assert got == [np.array(library.encode(t, add_special_tokens=False).ids, np.uint16).tobytes() for t in texts]
+
+
 @pytest.mark.parametrize("own", [None, "whole", "added"])
 def test_words_equal_the_library(own):
     from tokenizers import Tokenizer, models, normalizers, pre_tokenizers
